@@ -21,7 +21,7 @@ def status_histogram(detail: DataFrame) -> DataFrame:
     )
 
 
-def _with_total(counts: DataFrame, keys: list[str]) -> DataFrame:
+def with_totals(counts: DataFrame, keys: list[str]) -> DataFrame:
     """Per-label counts plus total rows (label null, ``is_total`` true).
 
     Totals are summed from the small per-label table. With no grouping key
@@ -39,13 +39,13 @@ def _with_total(counts: DataFrame, keys: list[str]) -> DataFrame:
 def status_statistics(index: DataFrame) -> DataFrame:
     """Rows of the status index per label, plus a total row."""
     counts = index.groupBy("status_name").agg(F.count("*").alias("n"))
-    return _with_total(counts, [])
+    return with_totals(counts, [])
 
 
 def feed_status_statistics(index_with_feed: DataFrame) -> DataFrame:
     """Status index rows per feed and label, plus a total row per feed."""
     counts = index_with_feed.groupBy("feed", "status_name").agg(F.count("*").alias("n"))
-    return _with_total(counts, ["feed"])
+    return with_totals(counts, ["feed"])
 
 
 def rank_statuses(index: DataFrame) -> DataFrame:
