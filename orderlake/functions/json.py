@@ -16,9 +16,12 @@ _INTEGRAL = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
 def parse_object(text: Column) -> Column:
-    """VARIANT of ``text`` when it parses as a JSON object, else NULL."""
-    doc = F.try_parse_json(text)
-    return F.when(F.try_variant_get(doc, "$", "struct<>").isNotNull(), doc)
+    """VARIANT of ``text`` when it parses as a JSON object, else NULL.
+
+    A JSON text that parses is an object exactly when its first non-blank
+    character is '{', so the text is parsed once, and only then.
+    """
+    return F.when(text.rlike(r"^[ \t\r\n]*\{"), F.try_parse_json(text))
 
 
 def get(v: Column, path: str, type_: str) -> Column:

@@ -23,11 +23,28 @@ def read_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "page_captures")
 
 
+def spread(captures: DataFrame) -> DataFrame:
+    """Capture entries spread over every task slot before decoding.
+
+    A landed file whose bodies sit in one row group scans as one partition,
+    and decoding is CPU-bound, so entries are hash-partitioned on their
+    unique (run_file, entry_pos) key when the scan yields fewer partitions
+    than the cluster has task slots. Large inputs already scan as many
+    partitions and are left as they are; streams are left to their source.
+    """
+    if captures.isStreaming:
+        return captures
+    slots = captures.sparkSession.sparkContext.defaultParallelism
+    if captures.rdd.getNumPartitions() >= slots:
+        return captures
+    return captures.repartition(slots, "run_file", "entry_pos")
+
+
 def parse_pages(captures: DataFrame) -> DataFrame:
     """Capture entries with ``doc`` (the body as a JSON object, else null) and
     ``row_list`` (``data.rowList`` as an array of VARIANT, else null)."""
     return (
-        captures.withColumn("doc", J.parse_object(F.col("body")))
+        spread(captures).withColumn("doc", J.parse_object(F.col("body")))
         .withColumn("row_list", J.get(F.col("doc"), "$.data.rowList", "array<variant>"))
     )
 
@@ -39,10 +56,10 @@ def order_elements(captures: DataFrame, require_page: bool = True) -> DataFrame:
     which is what the order tables are built from; response-level scans pass
     False to see every parsed list.
     """
-    pages = parse_pages(captures).where(F.col("row_list").isNotNull())
-    if require_page:
-        pages = pages.where(F.col("page").isNotNull())
-    return pages.select(
+    pages = captures.where(F.col("page").isNotNull()) if require_page else captures
+    # posexplode gives no rows for a null list, so no filter on the parsed
+    # list is needed (one would be pushed below the spread and parse twice).
+    return parse_pages(pages).select(
         *PAGE_COLUMNS, "doc", F.posexplode("row_list").alias("row_pos", "element")
     )
 
@@ -137,21 +154,27 @@ def _slim_product(p: Column) -> Column:
     )
 
 
-def decode_orders(elements: DataFrame) -> DataFrame:
-    """Order elements with their type check and typed fields.
+_BUILT: dict = {}
 
-    Adds ``is_object`` (the element is a JSON object), ``is_order`` (its
-    ``orderInfo`` is an object), ``wrong_type`` (a consumed field has the
-    wrong JSON type), ``raw_order_id`` (orderId as text, null when absent) and
-    the slim fields, with '' for absent text and 0 for absent money, plus
-    ``products`` (typed, slim defaults) and raw values needed elsewhere.
+
+def _once(name: str, build):
+    """Columns built once per Spark context and reused.
+
+    The decoder is a large expression tree, and building it costs thousands
+    of calls into the JVM; the trees refer to columns by name only, so one
+    copy serves every DataFrame of the same context.
     """
-    staged = elements.withColumn("order", J.fields(F.col("element"), S.ORDER_SHAPE)).withColumn(
-        "info", J.fields(F.col("order.orderInfo"), S.ORDER_INFO_SHAPE)
-    )
+    from pyspark import SparkContext
+
+    key = (name, id(SparkContext._active_spark_context))
+    if key not in _BUILT:
+        _BUILT[key] = build()
+    return _BUILT[key]
+
+
+def _stage_columns() -> list[Column]:
     info = F.col("info")
-    staged = staged.select(
-        "*",
+    return [
         J.fields(info["status"], S.ENUM_SHAPE).alias("status"),
         J.fields(info["orderType"], S.ENUM_SHAPE).alias("order_type"),
         J.fields(info["deliverPattern"], S.ENUM_SHAPE).alias("deliver_pattern"),
@@ -161,13 +184,17 @@ def decode_orders(elements: DataFrame) -> DataFrame:
                     lambda p: J.fields(p, S.PRODUCT_SHAPE)).alias("product_fields"),
         F.transform(J.as_array(F.col("order.activeActions")),
                     lambda a: J.fields(a, S.ACTION_SHAPE)).alias("action_fields"),
-    )
+    ]
+
+
+def _decoded_columns() -> list[Column]:
+    info = F.col("info")
     zero = F.lit(0).cast("decimal(18,2)")
 
     def text_or_blank(c: Column) -> Column:
         return F.coalesce(_text(c), F.lit(""))
 
-    return staged.select(
+    return [
         *PAGE_COLUMNS, "row_pos", "element",
         F.col("order").isNotNull().alias("is_object"),
         info.isNotNull().alias("is_order"),
@@ -191,4 +218,20 @@ def decode_orders(elements: DataFrame) -> DataFrame:
         _text(F.col("buyer.id")).alias("buyer_id"),
         _text(F.col("seller.id")).alias("seller_id"),
         F.transform("product_fields", _slim_product).alias("products"),
+    ]
+
+
+def decode_orders(elements: DataFrame) -> DataFrame:
+    """Order elements with their type check and typed fields.
+
+    Adds ``is_object`` (the element is a JSON object), ``is_order`` (its
+    ``orderInfo`` is an object), ``wrong_type`` (a consumed field has the
+    wrong JSON type), ``raw_order_id`` (orderId as text, null when absent) and
+    the slim fields, with '' for absent text and 0 for absent money, plus
+    ``products`` (typed, slim defaults) and raw values needed elsewhere.
+    """
+    staged = elements.withColumn("order", J.fields(F.col("element"), S.ORDER_SHAPE)).withColumn(
+        "info", J.fields(F.col("order.orderInfo"), S.ORDER_INFO_SHAPE)
     )
+    staged = staged.select("*", *_once("stage", _stage_columns))
+    return staged.select(*_once("decoded", _decoded_columns))

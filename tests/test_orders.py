@@ -156,9 +156,11 @@ def test_no_python_udfs_in_decoding(spark):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_decoding_needs_no_shuffle(spark):
+def test_decoding_shuffles_only_to_spread_entries(spark):
     plan = T.order_slim(spark, tables_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
-    assert "Exchange" not in plan
+    exchanges = [line for line in plan.splitlines() if "Exchange" in line]
+    assert all("REPARTITION_BY_NUM" in line for line in exchanges)
+    assert len(exchanges) <= 1
 
 
 def test_status_histogram_sums_to_detail_rows(spark):
