@@ -26,6 +26,7 @@ from orderlake.operators import pages as P
 from orderlake.operators import quality as Q
 from orderlake.operators import reports as R
 from orderlake.operators import statuses as ST
+from orderlake.operators import walk as W
 from orderlake.operators.display import order_display as _order_display
 from orderlake.operators.display import product_display as _product_display
 from orderlake.plans import jobs
@@ -185,6 +186,10 @@ def keyset_page(spark: SparkSession, tables_dir: str, last_id: str | None = None
         F.col("rank").cast("int").alias("rank"), "order_id", *S.ARRIVAL)
 
 
+def keyset_walk(spark: SparkSession, tables_dir: str, limit: int = X.API_PAGE_LIMIT) -> DataFrame:
+    return W.keyset_walk(_slim(spark, tables_dir), limit)
+
+
 def order_browser_view(spark: SparkSession, tables_dir: str, label: str | None = None,
                        term: str | None = None, page: str | None = None, p: int = 1,
                        size: int = X.DISPLAY_PAGE_SIZE, tz: str = DEFAULT_TZ) -> DataFrame:
