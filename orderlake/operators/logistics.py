@@ -21,6 +21,17 @@ AWAITING_RECEIPT = "待买家收货"
 DEFAULT_LOOKUP_TEMPLATE = '{"orderId":"","expressNumber":"","expressCompany":""}'
 
 
+# DuckDB SQL stating what latest_logistics returns.
+LATEST_LOGISTICS_SQL = """
+select coalesce(order_id, '') as order_id,
+       max(pos) as pos,
+       arg_max(coalesce(express_no, ''), pos) as express_no,
+       arg_max(coalesce(company_name, ''), pos) as company_name
+from logistics_results
+group by coalesce(order_id, '')
+"""
+
+
 def latest_logistics(logistics: DataFrame) -> DataFrame:
     """One row per order ID: the row with the largest ``pos``, even when blank."""
     latest = logistics.groupBy("order_id").agg(

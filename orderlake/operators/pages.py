@@ -14,6 +14,50 @@ from orderlake.functions import json as J
 from orderlake.operators.sequence import number_rows
 from orderlake.sources.captures import parse_pages
 
+# DuckDB SQL over the landed tables stating what merge_pages returns.
+MERGE_PAGES_SQL = """
+select run_file, entry_pos, page, body
+from page_captures
+where page is not null or body is not null
+"""
+
+# DuckDB SQL stating what capture_merge returns.
+CAPTURE_MERGE_SQL = """
+select run_file, feed, entry_pos, page, fetched_at, http_status, body
+from page_captures
+where page is not null or body is not null
+"""
+
+# DuckDB SQL stating what page_cursors returns with a limit of 30.
+PAGE_CURSORS_SQL = """
+with parsed as (
+  select run_file, entry_pos, page,
+         case when json_valid(body) then body::json end as doc
+  from page_captures
+), pages as (
+  select run_file, entry_pos, page, json_extract(doc, '$.data.rowList') as list
+  from parsed
+  where json_type(doc) = 'OBJECT' and json_type(doc, '$.data.rowList') = 'ARRAY'
+), elements as (
+  select run_file, entry_pos, unnest(range(json_array_length(list)::bigint)) as i, list
+  from pages
+), ids as (
+  select run_file, entry_pos, i,
+         case when json_type(list, '$[' || i || ']') = 'OBJECT'
+                   and json_type(list, '$[' || i || '].orderInfo') = 'OBJECT'
+                   and coalesce(json_type(list, '$[' || i || '].orderInfo.orderId'), 'NULL') <> 'NULL'
+              then json_extract_string(list, '$[' || i || '].orderInfo.orderId') end as id
+  from elements
+)
+select p.run_file, p.entry_pos, p.page,
+       cast(count(ids.id) as integer) as id_count,
+       arg_max(ids.id, ids.i) filter (where ids.id is not null) as last_id,
+       count(ids.id) < 30 as is_final
+from pages p left join ids on p.run_file = ids.run_file and p.entry_pos = ids.entry_pos
+group by p.run_file, p.entry_pos, p.page
+"""
+
+
 API_PAGE_LIMIT = 30
 
 

@@ -13,6 +13,18 @@ API_PAGE_LIMIT = 30
 STATUS_DOCUMENT_ORDER = "pos bigint, orderId string, statusName string"
 
 
+# DuckDB SQL stating what scan_progress returns with a limit of 30.
+SCAN_PROGRESS_SQL = """
+select feed,
+       cast(len(arg_max(order_ids, saved_at)) as bigint) as id_count,
+       arg_max(last_id, saved_at) as last_id,
+       cast(len(arg_max(order_ids, saved_at)) // 30 + 1 as bigint) as next_page,
+       len(arg_max(order_ids, saved_at)) > 0 as resume
+from fetch_progress
+group by feed
+"""
+
+
 def read_fetch_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "fetch_progress")
 

@@ -10,6 +10,14 @@ from orderlake.functions import json as J
 from orderlake.sources.tables import read_optional_table, read_table
 
 
+# DuckDB SQL stating what scan_logistics returns.
+SCAN_LOGISTICS_SQL = """
+select pos, coalesce(order_id, '') as order_id, coalesce(express_no, '') as express_no,
+       coalesce(company_name, '') as company_name
+from logistics_results
+"""
+
+
 def read_tracking_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "tracking_replies")
 
