@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlake.plans.workspace import shared_root
+
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:
     if partitions:
@@ -23,24 +25,33 @@ def number_rows(df: DataFrame, order: list[str | Column], name: str = "seq",
                 start: int = 1, partitions: int | None = None) -> DataFrame:
     """``df`` with ``name`` = ``start`` + the row's 0-based position in ``order``.
 
-    ``order`` must identify rows uniquely, so that numbering is deterministic
-    and survives recomputation of lost partitions.
+    Rows are range-partitioned and sorted on ``order`` once, each row takes
+    its position inside its range, and the result is checkpointed to the
+    shared checkpoint folder, so the range sizes and the numbering read the
+    same partitions and a lost executor recomputes nothing upstream.
+    ``order`` must identify rows uniquely, so that the numbering is
+    deterministic.
     """
+    shared_root(df.sparkSession)
     keys = [F.col(k) if isinstance(k, str) else k for k in order]
-    ranged = df.repartitionByRange(_partitions(df, partitions), *keys).withColumn(
-        "_range", F.spark_partition_id()
-    )
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_range").orderBy(*keys))
+    ranged = (
+        df.repartitionByRange(_partitions(df, partitions), *keys)
+        .sortWithinPartitions(*keys)
+        .withColumn("_range", F.spark_partition_id())
+        # Inside a sorted partition the generated id counts rows in order;
+        # the partition index sits in its upper bits.
+        .withColumn("_local", F.monotonically_increasing_id()
+                    - F.col("_range").cast("bigint") * F.lit(1 << 33))
+        .checkpoint(eager=True)
     )
-    sizes = local.groupBy("_range").agg(F.max("_local").alias("_size"))
+    sizes = ranged.groupBy("_range").agg(F.count("*").alias("_size"))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
         "_range", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset")
     )
     return (
-        local.join(F.broadcast(offsets), "_range")
-        .withColumn(name, (F.col("_offset") + F.col("_local") + F.lit(start - 1)).cast("bigint"))
+        ranged.join(F.broadcast(offsets), "_range")
+        .withColumn(name, (F.col("_offset") + F.col("_local") + F.lit(start)).cast("bigint"))
         .drop("_range", "_local", "_offset")
     )
 
