@@ -17,6 +17,157 @@ from orderlake.operators.sequence import number_rows
 from orderlake.sources.captures import decode_orders, order_elements
 
 
+# DuckDB SQL over the landed tables stating the decoded-order rules: one row
+# per order-list element of an entry with a page, with its kind and JSON type
+# check. The queries below select from it.
+_TEXT = "('VARCHAR','NULL')"
+_NUMBER = "('UBIGINT','BIGINT','HUGEINT','DOUBLE','NULL')"
+_INTEGER = "('UBIGINT','BIGINT','NULL')"
+_OBJECT = "('OBJECT','NULL')"
+_ARRAY = "('ARRAY','NULL')"
+
+
+def _kind_in(json: str, path: str, kinds: str) -> str:
+    return f"coalesce(json_type({json}, '{path}'), 'NULL') in {kinds}"
+
+
+def _objects_ok(json: str, path: str, var: str, item_ok) -> str:
+    """SQL: the value at ``path`` is absent, null, or an array of objects (or
+    nulls), each satisfying ``item_ok(var)``."""
+    each = f"coalesce(json_type({var}), 'NULL') in {_OBJECT} and ({item_ok(var)})"
+    return (f"({_kind_in(json, path, _ARRAY)} and coalesce(list_bool_and(list_transform("
+            f"json_extract({json}, '{path}[*]'), lambda {var}: {each})), true))")
+
+
+def _all_kinds(json: str, fields: list[str], kinds: str) -> str:
+    return " and ".join(_kind_in(json, f"$.{k}", kinds) for k in fields)
+
+
+def _product_ok_sql(p: str) -> str:
+    return " and ".join([
+        _all_kinds(p, ["productId", "productName", "description", "cover", "whiteBgPng"], _TEXT),
+        _all_kinds(p, ["uintPrice", "price"], _NUMBER),
+        _kind_in(p, "$.amount", _INTEGER),
+        _objects_ok(p, "$.specValues", "sv", lambda sv: _all_kinds(
+            sv, ["id", "name", "value", "color", "labelColor"], _TEXT)),
+    ])
+
+
+def _types_ok_sql() -> str:
+    info = "$.orderInfo"
+    checks = [
+        _kind_in("e", "$.productNum", _TEXT),
+        _all_kinds("e", [f"orderInfo.{k}" for k in [
+            "orderId", "createdAt", "paidAt", "expiredAt", "receiver", "receiverPhone", "address",
+            "receiverProvince", "receiverCity", "receiverDistrict", "relatedId", "relatedType"]],
+            _TEXT),
+        _all_kinds("e", [f"orderInfo.{k}" for k in [
+            "orderPrice", "expressPrice", "paidPrice", "orderOriginalPrice", "afterDiscountPrice"]],
+            _NUMBER),
+    ]
+    for obj, fields in [("status", ["name", "key"]), ("orderType", ["name", "key"]),
+                        ("deliverPattern", ["name", "key"]), ("buyer", ["id", "name", "phone"]),
+                        ("seller", ["id", "name", "phone"])]:
+        checks.append(_kind_in("e", f"{info}.{obj}", _OBJECT))
+        checks.append(_all_kinds("e", [f"orderInfo.{obj}.{f}" for f in fields], _TEXT))
+    checks.append(_objects_ok("e", "$.products", "p", _product_ok_sql))
+    checks.append(_objects_ok("e", "$.activeActions", "a",
+                              lambda a: _all_kinds(a, ["action", "actionName"], _TEXT)))
+    return "\n      and ".join(checks)
+
+
+DECODED_ORDERS_SQL = f"""
+with parsed as (
+  select run_file, feed, entry_pos, page, fetched_at,
+         case when json_valid(body) and json_type(body::json) = 'OBJECT' then body::json end as doc
+  from page_captures
+  where page is not null
+), lists as (
+  select run_file, feed, entry_pos, page, fetched_at, json_extract(doc, '$.data.rowList') as list
+  from parsed
+  where json_type(doc, '$.data.rowList') = 'ARRAY'
+), elements as (
+  select run_file, feed, entry_pos, page, fetched_at, cast(i as integer) as row_pos,
+         json_extract(list, '$[' || i || ']') as e
+  from (select *, unnest(range(json_array_length(list)::bigint)) as i from lists)
+), decoded as (
+  select *, json_type(e) = 'OBJECT' as is_object,
+         coalesce(json_type(e, '$.orderInfo') = 'OBJECT', false) as is_order,
+         coalesce(json_type(e, '$.orderInfo') = 'OBJECT', false) and not (
+      {_types_ok_sql()}) as wrong_type
+  from elements
+), good as (
+  select * from decoded where is_order and not wrong_type
+)
+"""
+
+
+def _money_sql(path: str) -> str:
+    return f"coalesce(cast(json_extract_string(e, '{path}') as decimal(18,2)), 0.00::decimal(18,2))"
+
+
+def _text_sql(path: str) -> str:
+    return f"coalesce(json_extract_string(e, '{path}'), '')"
+
+
+# DuckDB SQL stating what order_slim returns.
+ORDER_SLIM_SQL = DECODED_ORDERS_SQL + f"""
+select run_file, entry_pos, row_pos, page,
+       {_text_sql('$.orderInfo.orderId')} as order_id,
+       {_text_sql('$.orderInfo.status.name')} as status_name,
+       {_text_sql('$.orderInfo.status.key')} as status_key,
+       {_text_sql('$.orderInfo.createdAt')} as created_at,
+       {_text_sql('$.orderInfo.buyer.name')} as buyer_name,
+       {_text_sql('$.orderInfo.buyer.phone')} as buyer_phone,
+       {_text_sql('$.orderInfo.seller.name')} as seller_name,
+       {_text_sql('$.orderInfo.receiver')} as receiver,
+       {_text_sql('$.orderInfo.address')} as address,
+       {_money_sql('$.orderInfo.orderPrice')} as order_price,
+       {_money_sql('$.orderInfo.paidPrice')} as paid_price,
+       {_money_sql('$.orderInfo.expressPrice')} as express_price
+from good
+"""
+
+# DuckDB SQL stating what products_slim returns, without the spec lists.
+PRODUCTS_SLIM_SQL = DECODED_ORDERS_SQL + """
+, products as (
+  select run_file, entry_pos, row_pos, cast(j as integer) as line_pos,
+         json_extract(e, '$.products[' || j || ']') as p
+  from (select *, unnest(range(coalesce(json_array_length(e, '$.products'), 0)::bigint)) as j
+        from good where json_type(e, '$.products') = 'ARRAY')
+)
+select run_file, entry_pos, row_pos, line_pos,
+       coalesce(json_extract_string(p, '$.productName'), '') as product_name,
+       coalesce(json_extract_string(p, '$.cover'), '') as cover,
+       coalesce(json_extract_string(p, '$.whiteBgPng'), '') as white_bg_png,
+       coalesce(cast(json_extract_string(p, '$.price') as decimal(18,2)), 0.00::decimal(18,2)) as price,
+       coalesce(cast(json_extract_string(p, '$.amount') as integer), 1) as amount,
+       coalesce(json_extract_string(p, '$.description'), '') as description
+from products
+"""
+
+# DuckDB SQL stating what order_ids returns.
+ORDER_IDS_SQL = DECODED_ORDERS_SQL + """
+select run_file, entry_pos, row_pos, json_extract_string(e, '$.orderInfo.orderId') as order_id
+from decoded
+where is_order and coalesce(json_type(e, '$.orderInfo.orderId'), 'NULL') <> 'NULL'
+"""
+
+# DuckDB SQL stating what status_index returns.
+STATUS_INDEX_SQL = DECODED_ORDERS_SQL + """
+, statuses as (
+  select *, json_extract(e, '$.orderInfo.status') as s from good
+)
+select run_file, entry_pos, row_pos, json_extract_string(e, '$.orderInfo.orderId') as order_id,
+       coalesce(json_extract_string(s, '$.name'), '未知状态') as status_name
+from statuses
+where coalesce(json_extract_string(e, '$.orderInfo.orderId'), '') <> ''
+  and json_type(s) = 'OBJECT'
+  and coalesce(list_bool_or(list_transform(json_keys(s),
+        lambda k: json_type(s, '$."' || k || '"') <> 'NULL')), false)
+"""
+
+
 def decoded_orders(captures: DataFrame) -> DataFrame:
     """Every order element of every captured page, decoded and type-checked."""
     return decode_orders(order_elements(captures))

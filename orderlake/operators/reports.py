@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from orderlake import schemas as S
 from orderlake.functions.times import DEFAULT_TZ, epoch_text_to_local
 from orderlake.operators.logistics import enrich_logistics
+from orderlake.operators.orders import DECODED_ORDERS_SQL
 
 LINE_COLUMNS = [
     "run_file", "entry_pos", "row_pos", "line_pos", "order_id", "order_time", "status",
@@ -23,6 +24,45 @@ LINE_COLUMNS = [
 REPORT_HEADERS = ["订单编号", "下单日期", "状态", "快递单号", "快递公司", "商品名称", "数量", "单价", "金额"]
 
 
+# DuckDB SQL stating what order_lines returns in the default zone.
+ORDER_LINES_SQL = DECODED_ORDERS_SQL + """
+, latest as (
+  select coalesce(order_id, '') as order_id,
+         arg_max(coalesce(express_no, ''), pos) as express_no,
+         arg_max(coalesce(company_name, ''), pos) as company_name
+  from logistics_results
+  group by coalesce(order_id, '')
+), orders as (
+  select run_file, entry_pos, row_pos, e,
+         coalesce(json_extract_string(e, '$.orderInfo.orderId'), '') as order_id,
+         coalesce(json_extract_string(e, '$.orderInfo.createdAt'), '') as created_at,
+         coalesce(json_extract_string(e, '$.orderInfo.status.name'), '') as status
+  from good
+), timed as (
+  select *, case when regexp_full_match(created_at, '[0-9]+')
+                      and try_cast(created_at as bigint) <= 253402387199
+                 then timezone('Asia/Shanghai', to_timestamp(try_cast(created_at as bigint))) end as local
+  from orders
+), lines as (
+  select t.*, cast(j as integer) as line_pos, json_extract(e, '$.products[' || j || ']') as p
+  from (select *, unnest(range(coalesce(json_array_length(e, '$.products'), 0)::bigint)) as j
+        from timed where json_type(e, '$.products') = 'ARRAY') t
+), priced as (
+  select *, coalesce(cast(json_extract_string(p, '$.price') as decimal(18,2)), 0.00::decimal(18,2)) as price,
+         coalesce(cast(json_extract_string(p, '$.amount') as integer), 1) as amount
+  from lines
+)
+select l.run_file, l.entry_pos, l.row_pos, l.line_pos, l.order_id,
+       case when year(l.local) between 1 and 9999 then strftime(l.local, '%Y-%m-%d %H:%M:%S')
+            else l.created_at end as order_time,
+       l.status, coalesce(g.express_no, '') as express_no, coalesce(g.company_name, '') as company_name,
+       coalesce(json_extract_string(l.p, '$.productName'), '') as product_name,
+       l.amount as quantity, l.price as unit_price,
+       cast(l.price * l.amount as decimal(28,2)) as line_amount
+from priced l left join latest g on l.order_id = g.order_id
+"""
+
+
 def order_lines(orders: DataFrame, latest: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     """One report line per purchased product; orders without products give none.
 

@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from conftest import tables_dir
-from orderlake.operators import logistics, pages, quality
+from orderlake.operators import logistics, orders, pages, quality, reports
 from orderlake.plans import from_tables as T
 from orderlake.sources import progress, tracking
 
@@ -21,6 +21,10 @@ CASES = [
     ("latest_logistics", logistics.LATEST_LOGISTICS_SQL),
     ("scan_progress", progress.SCAN_PROGRESS_SQL),
     ("classify_responses", quality.CLASSIFY_RESPONSES_SQL),
+    ("order_slim", orders.ORDER_SLIM_SQL),
+    ("order_ids", orders.ORDER_IDS_SQL),
+    ("status_index", orders.STATUS_INDEX_SQL),
+    ("order_lines", reports.ORDER_LINES_SQL),
 ]
 
 
@@ -37,3 +41,10 @@ def test_query_matches_sql(spark, folder, name, sql):
     want = sorted(map(tuple, _duck(folder).execute(sql).fetchall()), key=repr)
     got = sorted(map(tuple, getattr(T, name)(spark, tables_dir(folder)).collect()), key=repr)
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_products_match_sql(spark, folder):
+    want = sorted(map(tuple, _duck(folder).execute(orders.PRODUCTS_SLIM_SQL).fetchall()), key=repr)
+    got = T.products_slim(spark, tables_dir(folder)).drop("spec_values").collect()
+    assert sorted(map(tuple, got), key=repr) == want
