@@ -13,6 +13,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.operators.orders import ORDER_SLIM_SQL
+
+# DuckDB SQL stating what current_orders_upsert returns after a full rebuild.
+CURRENT_ORDERS_UPSERT_SQL = f"""
+with slim as ({ORDER_SLIM_SQL}), fetched as (
+  select s.*, c.fetched_at from slim s join page_captures c using (run_file, entry_pos)
+  where s.order_id <> ''
+), best as (
+  select order_id,
+         arg_max({{'run_file': run_file, 'entry_pos': entry_pos, 'row_pos': row_pos,
+                  'fetched_at': fetched_at, 'status_name': status_name, 'status_key': status_key,
+                  'paid_price': paid_price}},
+                 {{'f': fetched_at, 'r': run_file, 'e': entry_pos, 'p': row_pos}}) as w,
+         count(*) as capture_count
+  from fetched group by order_id
+)
+select order_id, w.run_file, w.entry_pos, w.row_pos, w.fetched_at, w.status_name, w.status_key,
+       w.paid_price, capture_count
+from best
+"""
+
 CURRENT_COLUMNS = [
     "order_id", "run_file", "entry_pos", "row_pos", "fetched_at", "status_name",
     "status_key", "paid_price", "capture_count",

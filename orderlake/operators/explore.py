@@ -16,8 +16,76 @@ from pyspark.sql import functions as F
 
 from orderlake import schemas as S
 from orderlake.functions.text import strip_unicode_space
+from orderlake.operators.orders import DECODED_ORDERS_CTE, ORDER_SLIM_SQL
 from orderlake.operators.sequence import number_rows, rank_small
 
+
+def _slim_sql(columns: str) -> str:
+    return f"with slim as ({ORDER_SLIM_SQL}) select {columns} from slim"
+
+
+# DuckDB SQL stating what the filters return with their arguments unset.
+FILTER_STATUS_SQL = _slim_sql("run_file, entry_pos, row_pos, order_id, status_name")
+SEARCH_ORDERS_SQL = _slim_sql("run_file, entry_pos, row_pos, order_id, buyer_name, seller_name")
+FILTER_PAGE_SQL = _slim_sql("run_file, entry_pos, row_pos, order_id, page")
+FILTER_ORDERS_SQL = _slim_sql("run_file, entry_pos, row_pos, order_id, status_name, page, paid_price")
+
+# DuckDB SQL stating what filter_order_scope returns with no scope.
+FILTER_ORDER_SCOPE_SQL = DECODED_ORDERS_CTE + """
+select run_file, entry_pos, row_pos,
+       coalesce(json_extract_string(e, '$.orderInfo.orderId'), '') as order_id,
+       json_extract_string(e, '$.orderInfo.status.key') as status_key,
+       json_extract_string(e, '$.orderInfo.buyer.id') as buyer_id,
+       json_extract_string(e, '$.orderInfo.seller.id') as seller_id
+from good
+"""
+
+# DuckDB SQL stating what order_totals returns with no filter and 30 rows a page.
+ORDER_TOTALS_SQL = _slim_sql(
+    "count(*) as order_count, cast(greatest(1, ceil(count(*) / 30)) as bigint) as display_pages, "
+    "cast(coalesce(sum(paid_price), 0) as decimal(28,2)) as paid_total")
+
+# DuckDB SQL stating what status_facet returns.
+STATUS_FACET_SQL = f"""
+with slim as ({ORDER_SLIM_SQL}), firsts as (
+  select status_name, min({{'f': run_file, 'e': entry_pos, 'r': row_pos}}) as first
+  from slim where status_name <> '' group by status_name
+)
+select row_number() over (order by first) as position, status_name from firsts
+"""
+
+# DuckDB SQL stating what page_facet returns.
+PAGE_FACET_SQL = f"""
+with slim as ({ORDER_SLIM_SQL})
+select row_number() over (order by page) as position, page
+from (select distinct page from slim where page is not null)
+"""
+
+# DuckDB SQL stating what page_slice returns for display page 1 of 30 rows, unfiltered.
+PAGE_SLICE_SQL = f"""
+with slim as ({ORDER_SLIM_SQL}), numbered as (
+  select row_number() over (order by run_file, entry_pos, row_pos) as display_pos,
+         run_file, entry_pos, row_pos, order_id
+  from slim
+), pages as (
+  select cast(greatest(1, ceil(count(*) / 30)) as bigint) as total_pages from slim
+)
+select display_pos, run_file, entry_pos, row_pos, order_id, total_pages,
+       false as has_prev, 1 < total_pages as has_next
+from numbered, pages where display_pos <= 30
+"""
+
+# DuckDB SQL stating what keyset_page returns from the start with a limit of 30.
+KEYSET_PAGE_SQL = f"""
+with slim as ({ORDER_SLIM_SQL}), ranked as (
+  select cast(row_number() over (order by length(order_id) desc, order_id desc, run_file,
+                                 entry_pos, row_pos) as integer) as rank,
+         order_id, run_file, entry_pos, row_pos
+  from slim where regexp_full_match(order_id, '[0-9]+')
+)
+select * from ranked where rank <= 30
+"""
+
 DISPLAY_PAGE_SIZE = 30
 API_PAGE_LIMIT = 30
 # Largest row window (p x size) served by a single-task top-k; deeper pages

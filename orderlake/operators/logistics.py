@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from orderlake import schemas as S
 from orderlake.functions import json as J
 from orderlake.functions.text import percent
+from orderlake.operators.orders import ORDER_SLIM_SQL, STATUS_INDEX_SQL
 from orderlake.operators.sequence import number_rows
 
 AWAITING_RECEIPT = "待买家收货"
@@ -32,6 +33,60 @@ group by coalesce(order_id, '')
 """
 
 
+# DuckDB SQL stating what enrich_logistics returns.
+ENRICH_LOGISTICS_SQL = f"""
+with slim as ({ORDER_SLIM_SQL}), latest as ({LATEST_LOGISTICS_SQL})
+select s.run_file, s.entry_pos, s.row_pos, s.order_id,
+       coalesce(l.express_no, '') as express_no, coalesce(l.company_name, '') as company_name
+from slim s left join latest l on s.order_id = l.order_id
+"""
+
+_WORKLIST_CTE = f"""
+with idx as ({STATUS_INDEX_SQL}), work as (
+  select row_number() over (order by run_file, entry_pos, row_pos) - 1 as pos, order_id
+  from idx where status_name = '待买家收货'
+)"""
+
+# DuckDB SQL stating what shipment_worklist returns with the default template.
+SHIPMENT_WORKLIST_SQL = _WORKLIST_CTE + """
+select pos, order_id,
+       '{"expressCompany":"","expressNumber":"","orderId":' || to_json(order_id) || '}' as body
+from work
+"""
+
+# DuckDB SQL stating what resolve_shipments returns.
+RESOLVE_SHIPMENTS_SQL = _WORKLIST_CTE + """
+, replies as (
+  select order_id, seq,
+         case when json_valid(body) and json_type(body::json) = 'OBJECT' then body::json end as doc
+  from tracking_replies where order_id is not null
+), newest as (
+  select r.order_id, any_value(r.doc) as doc
+  from replies r join (select order_id, max(seq) as seq from replies group by order_id) m
+    using (order_id, seq)
+  group by r.order_id
+), parcels as (
+  select order_id,
+         list_filter(case when json_type(doc, '$.data') = 'ARRAY' then json_extract(doc, '$.data[*]')
+                          else []::json[] end, lambda x: json_type(x) = 'OBJECT') as ps
+  from newest
+)
+select w.pos, w.order_id,
+       coalesce(json_extract_string(p.ps[1], '$.expressNo'), '') as express_no,
+       coalesce(json_extract_string(p.ps[1], '$.companyName'), '') as company_name
+from work w left join parcels p on w.order_id = p.order_id
+"""
+
+# DuckDB SQL stating what shipment_success_rate returns.
+SHIPMENT_SUCCESS_RATE_SQL = f"""
+with resolved as ({RESOLVE_SHIPMENTS_SQL})
+select count(*) filter (where express_no <> '') as found, count(*) as total,
+       case when count(*) > 0 then round_even(100.0 * count(*) filter (where express_no <> '')
+                                              / count(*), 1)::double end as pct
+from resolved
+"""
+
+
 def latest_logistics(logistics: DataFrame) -> DataFrame:
     """One row per order ID: the row with the largest ``pos``, even when blank."""
     latest = logistics.groupBy("order_id").agg(

@@ -76,7 +76,7 @@ def _types_ok_sql() -> str:
     return "\n      and ".join(checks)
 
 
-DECODED_ORDERS_SQL = f"""
+DECODED_ORDERS_CTE = f"""
 with parsed as (
   select run_file, feed, entry_pos, page, fetched_at,
          case when json_valid(body) and json_type(body::json) = 'OBJECT' then body::json end as doc
@@ -111,7 +111,7 @@ def _text_sql(path: str) -> str:
 
 
 # DuckDB SQL stating what order_slim returns.
-ORDER_SLIM_SQL = DECODED_ORDERS_SQL + f"""
+ORDER_SLIM_SQL = DECODED_ORDERS_CTE + f"""
 select run_file, entry_pos, row_pos, page,
        {_text_sql('$.orderInfo.orderId')} as order_id,
        {_text_sql('$.orderInfo.status.name')} as status_name,
@@ -129,7 +129,7 @@ from good
 """
 
 # DuckDB SQL stating what products_slim returns, without the spec lists.
-PRODUCTS_SLIM_SQL = DECODED_ORDERS_SQL + """
+PRODUCTS_SLIM_SQL = DECODED_ORDERS_CTE + """
 , products as (
   select run_file, entry_pos, row_pos, cast(j as integer) as line_pos,
          json_extract(e, '$.products[' || j || ']') as p
@@ -147,14 +147,14 @@ from products
 """
 
 # DuckDB SQL stating what order_ids returns.
-ORDER_IDS_SQL = DECODED_ORDERS_SQL + """
+ORDER_IDS_SQL = DECODED_ORDERS_CTE + """
 select run_file, entry_pos, row_pos, json_extract_string(e, '$.orderInfo.orderId') as order_id
 from decoded
 where is_order and coalesce(json_type(e, '$.orderInfo.orderId'), 'NULL') <> 'NULL'
 """
 
 # DuckDB SQL stating what status_index returns.
-STATUS_INDEX_SQL = DECODED_ORDERS_SQL + """
+STATUS_INDEX_SQL = DECODED_ORDERS_CTE + """
 , statuses as (
   select *, json_extract(e, '$.orderInfo.status') as s from good
 )

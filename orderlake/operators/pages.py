@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions import json as J
 from orderlake.operators.sequence import number_rows
+from orderlake.operators.orders import DECODED_ORDERS_CTE, ORDER_IDS_SQL
 from orderlake.sources.captures import parse_pages
 
 # DuckDB SQL over the landed tables stating what merge_pages returns.
@@ -58,6 +59,60 @@ group by p.run_file, p.entry_pos, p.page
 """
 
 
+# DuckDB SQL stating what run_summary returns with a limit of 30.
+RUN_SUMMARY_SQL = f"""
+with cursors as ({PAGE_CURSORS_SQL}), runs as (
+  select c.run_file, min(p.feed) as feed, count(*) as pages, cast(sum(c.id_count) as bigint) as run_ids
+  from cursors c join page_captures p using (run_file, entry_pos)
+  group by c.run_file
+), totals as (
+  select *, cast(sum(run_ids) over (partition by feed order by run_file
+                                   rows between unbounded preceding and current row) as bigint) as total_ids
+  from runs
+)
+select run_file, feed, pages, run_ids, total_ids, total_ids % 30 <> 0 or total_ids = 0 as is_completed
+from totals
+"""
+
+# DuckDB SQL stating what merge_summary returns.
+MERGE_SUMMARY_SQL = f"""
+with flat as ({DECODED_ORDERS_CTE}
+  select json_extract_string(e, '$.orderInfo.orderId') as order_id from decoded
+  where is_order and coalesce(json_type(e, '$.orderInfo.orderId'), 'NULL') <> 'NULL')
+select (select count(*) from (select run_file from run_archives union select run_file from page_captures)) as files,
+       (select count(*) from page_captures where page is not null or body is not null) as entries,
+       (select count(distinct order_id) from flat) as distinct_order_ids
+"""
+
+# DuckDB SQL stating what number_orders returns.
+NUMBER_ORDERS_SQL = f"""
+with ids as ({ORDER_IDS_SQL})
+select row_number() over (order by run_file, entry_pos, row_pos) as seq, run_file, entry_pos, row_pos, order_id
+from ids
+"""
+
+# DuckDB SQL stating what scan_order_responses returns.
+SCAN_ORDER_RESPONSES_SQL = """
+with parsed as (
+  select run_file, entry_pos,
+         case when json_valid(body) and json_type(body::json) = 'OBJECT' then body::json end as doc
+  from page_captures
+), lists as (
+  select run_file, entry_pos, json_extract_string(doc, '$.code') as code,
+         json_extract(doc, '$.data.rowList') as list
+  from parsed where json_type(doc, '$.data.rowList') = 'ARRAY'
+), elements as (
+  select run_file, entry_pos, code, cast(i as integer) as row_pos, json_extract(list, '$[' || i || ']') as e
+  from (select *, unnest(range(json_array_length(list)::bigint)) as i from lists)
+)
+select run_file, entry_pos, row_pos, code, code is null or code <> '0' as warn,
+       coalesce(json_type(e, '$.orderInfo') = 'OBJECT', false) as is_order,
+       case when json_type(e, '$.orderInfo') = 'OBJECT'
+            then json_extract_string(e, '$.orderInfo.orderId') end as order_id
+from elements
+"""
+
+
 API_PAGE_LIMIT = 30
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from orderlake import schemas as S
 from orderlake.functions.times import DEFAULT_TZ, epoch_text_to_local
 from orderlake.operators.logistics import enrich_logistics
-from orderlake.operators.orders import DECODED_ORDERS_SQL
+from orderlake.operators.orders import DECODED_ORDERS_CTE
 
 LINE_COLUMNS = [
     "run_file", "entry_pos", "row_pos", "line_pos", "order_id", "order_time", "status",
@@ -25,7 +25,7 @@ REPORT_HEADERS = ["订单编号", "下单日期", "状态", "快递单号", "快
 
 
 # DuckDB SQL stating what order_lines returns in the default zone.
-ORDER_LINES_SQL = DECODED_ORDERS_SQL + """
+ORDER_LINES_SQL = DECODED_ORDERS_CTE + """
 , latest as (
   select coalesce(order_id, '') as order_id,
          arg_max(coalesce(express_no, ''), pos) as express_no,

@@ -11,9 +11,52 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake import schemas as S
+from orderlake.operators.orders import ORDER_SLIM_SQL, STATUS_INDEX_SQL
 from orderlake.operators.sequence import rank_small
 
 
+# DuckDB SQL stating what status_histogram returns (detail rows are the good orders).
+STATUS_HISTOGRAM_SQL = f"""
+with slim as ({ORDER_SLIM_SQL})
+select status_name, count(*) as n from slim group by status_name
+"""
+
+# DuckDB SQL stating what status_statistics returns.
+STATUS_STATISTICS_SQL = f"""
+with idx as ({STATUS_INDEX_SQL})
+select status_name, count(*) as n, false as is_total from idx group by status_name
+union all
+select null, count(*), true from idx
+"""
+
+# DuckDB SQL stating what feed_status_statistics returns.
+FEED_STATUS_STATISTICS_SQL = f"""
+with idx as ({STATUS_INDEX_SQL}), fed as (
+  select i.*, c.feed from idx i join page_captures c using (run_file, entry_pos)
+)
+select feed, status_name, count(*) as n, false as is_total from fed group by feed, status_name
+union all
+select feed, null, count(*), true from fed group by feed
+"""
+
+# DuckDB SQL stating what rank_statuses returns.
+RANK_STATUSES_SQL = f"""
+with idx as ({STATUS_INDEX_SQL}), counts as (
+  select status_name, count(*) as n,
+         min({{'f': run_file, 'e': entry_pos, 'r': row_pos}}) as first
+  from idx group by status_name
+)
+select row_number() over (order by n desc, first) as position, status_name, n from counts
+"""
+
+# DuckDB SQL stating what repeated_order_ids returns.
+REPEATED_ORDER_IDS_SQL = f"""
+with slim as ({ORDER_SLIM_SQL})
+select order_id, count(*) as captures, count(distinct run_file) as runs,
+       count(distinct status_key) as statuses, count(distinct status_key) > 1 as status_changed
+from slim where order_id <> '' group by order_id having count(*) >= 2
+"""
+
 def status_histogram(detail: DataFrame) -> DataFrame:
     """Rows of the order detail per status label, '' and ID-less rows included."""
     return detail.groupBy(F.col("status.name").alias("status_name")).agg(

@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from conftest import tables_dir
-from orderlake.operators import logistics, orders, pages, quality, reports
+from orderlake.operators import current, explore, logistics, orders, pages, quality, reports, statuses
 from orderlake.plans import from_tables as T
 from orderlake.sources import progress, tracking
 
@@ -17,14 +17,39 @@ CASES = [
     ("merge_pages", pages.MERGE_PAGES_SQL),
     ("capture_merge", pages.CAPTURE_MERGE_SQL),
     ("page_cursors", pages.PAGE_CURSORS_SQL),
+    ("run_summary", pages.RUN_SUMMARY_SQL),
+    ("merge_summary", pages.MERGE_SUMMARY_SQL),
+    ("number_orders", pages.NUMBER_ORDERS_SQL),
+    ("scan_order_responses", pages.SCAN_ORDER_RESPONSES_SQL),
     ("scan_logistics", tracking.SCAN_LOGISTICS_SQL),
     ("latest_logistics", logistics.LATEST_LOGISTICS_SQL),
+    ("enrich_logistics", logistics.ENRICH_LOGISTICS_SQL),
+    ("shipment_worklist", logistics.SHIPMENT_WORKLIST_SQL),
+    ("resolve_shipments", logistics.RESOLVE_SHIPMENTS_SQL),
+    ("shipment_success_rate", logistics.SHIPMENT_SUCCESS_RATE_SQL),
     ("scan_progress", progress.SCAN_PROGRESS_SQL),
     ("classify_responses", quality.CLASSIFY_RESPONSES_SQL),
+    ("reconcile_counts", quality.RECONCILE_COUNTS_SQL),
     ("order_slim", orders.ORDER_SLIM_SQL),
     ("order_ids", orders.ORDER_IDS_SQL),
     ("status_index", orders.STATUS_INDEX_SQL),
     ("order_lines", reports.ORDER_LINES_SQL),
+    ("status_histogram", statuses.STATUS_HISTOGRAM_SQL),
+    ("status_statistics", statuses.STATUS_STATISTICS_SQL),
+    ("feed_status_statistics", statuses.FEED_STATUS_STATISTICS_SQL),
+    ("rank_statuses", statuses.RANK_STATUSES_SQL),
+    ("repeated_order_ids", statuses.REPEATED_ORDER_IDS_SQL),
+    ("filter_status", explore.FILTER_STATUS_SQL),
+    ("search_orders", explore.SEARCH_ORDERS_SQL),
+    ("filter_page", explore.FILTER_PAGE_SQL),
+    ("filter_orders", explore.FILTER_ORDERS_SQL),
+    ("filter_order_scope", explore.FILTER_ORDER_SCOPE_SQL),
+    ("order_totals", explore.ORDER_TOTALS_SQL),
+    ("status_facet", explore.STATUS_FACET_SQL),
+    ("page_facet", explore.PAGE_FACET_SQL),
+    ("page_slice", explore.PAGE_SLICE_SQL),
+    ("keyset_page", explore.KEYSET_PAGE_SQL),
+    ("current_orders_upsert", current.CURRENT_ORDERS_UPSERT_SQL),
 ]
 
 
