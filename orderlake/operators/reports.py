@@ -24,15 +24,12 @@ LINE_COLUMNS = [
 REPORT_HEADERS = ["订单编号", "下单日期", "状态", "快递单号", "快递公司", "商品名称", "数量", "单价", "金额"]
 
 
-# DuckDB SQL stating what order_lines returns in the default zone.
-ORDER_LINES_SQL = DECODED_ORDERS_CTE + """
-, latest as (
-  select coalesce(order_id, '') as order_id,
-         arg_max(coalesce(express_no, ''), pos) as express_no,
-         arg_max(coalesce(company_name, ''), pos) as company_name
-  from logistics_results
-  group by coalesce(order_id, '')
-), orders as (
+def order_lines_sql(tracking: str) -> str:
+    """DuckDB SQL stating what order_lines returns in the default zone, with
+    tracking numbers from ``tracking``, SQL giving one (order_id, express_no,
+    company_name) row per order ID."""
+    return DECODED_ORDERS_CTE + f"""
+, latest as ({tracking}), orders as (
   select run_file, entry_pos, row_pos, e,
          coalesce(json_extract_string(e, '$.orderInfo.orderId'), '') as order_id,
          coalesce(json_extract_string(e, '$.orderInfo.createdAt'), '') as created_at,
@@ -63,6 +60,24 @@ from priced l left join latest g on l.order_id = g.order_id
 """
 
 
+# DuckDB SQL stating what order_lines returns.
+ORDER_LINES_SQL = order_lines_sql("""
+  select coalesce(order_id, '') as order_id,
+         arg_max(coalesce(express_no, ''), pos) as express_no,
+         arg_max(coalesce(company_name, ''), pos) as company_name
+  from logistics_results
+  group by coalesce(order_id, '')
+""")
+
+# DuckDB SQL stating what export_summary returns.
+EXPORT_SUMMARY_SQL = f"""
+with lines as ({ORDER_LINES_SQL})
+select (select count(*) from lines) as line_count,
+       (select count(distinct order_id) from lines) as order_count,
+       (select count(distinct coalesce(order_id, '')) from logistics_results) as logistics_keys
+"""
+
+
 def order_lines(orders: DataFrame, latest: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     """One report line per purchased product; orders without products give none.
 

@@ -28,6 +28,30 @@ from orderlake.sources.progress import scan_status_index
 from orderlake.sources.tracking import scan_express_responses
 
 
+# DuckDB SQL stating what the jobs return, built on the operators' statements.
+ORDER_ID_EXPORT_SQL = f"select seq, order_id from ({P.NUMBER_ORDERS_SQL})"
+STATUS_INDEX_BUILD_SQL = O.STATUS_INDEX_SQL
+SCAN_STATUS_INDEX_SQL = f"""
+select row_number() over (order by run_file, entry_pos, row_pos) - 1 as pos, order_id, status_name
+from ({O.STATUS_INDEX_SQL})
+"""
+SHIPMENT_LOOKUP_SQL = L.RESOLVE_SHIPMENTS_SQL
+LINE_ITEM_REPORT_SQL = R.ORDER_LINES_SQL
+UPSERT_LOGISTICS_SQL = f"""
+with target as ({L.LATEST_LOGISTICS_SQL}), resolved as ({L.RESOLVE_SHIPMENTS_SQL}), batch as (
+  select order_id, arg_max(express_no, pos) as express_no, arg_max(company_name, pos) as company_name
+  from resolved group by order_id
+)
+select order_id, express_no, company_name, false as from_batch
+from target where order_id not in (select order_id from batch)
+union all
+select order_id, express_no, company_name, true from batch
+"""
+TRACKED_LINE_REPORT_SQL = R.order_lines_sql(
+    f"select order_id, express_no, company_name from ({UPSERT_LOGISTICS_SQL})"
+)
+
+
 @dataclass
 class MergeResult:
     pages: DataFrame

@@ -8,12 +8,21 @@ import pytest
 from conftest import tables_dir
 from orderlake.operators import current, explore, logistics, orders, pages, quality, reports, statuses
 from orderlake.plans import from_tables as T
+from orderlake.plans import jobs
 from orderlake.sources import progress, tracking
 
 TABLES = ["page_captures", "run_archives", "tracking_replies", "logistics_results",
           "request_captures", "fetch_progress"]
 
 CASES = [
+    ("order_id_export", jobs.ORDER_ID_EXPORT_SQL),
+    ("status_index_build", jobs.STATUS_INDEX_BUILD_SQL),
+    ("scan_status_index", jobs.SCAN_STATUS_INDEX_SQL),
+    ("shipment_lookup", jobs.SHIPMENT_LOOKUP_SQL),
+    ("line_item_report", jobs.LINE_ITEM_REPORT_SQL),
+    ("upsert_logistics", jobs.UPSERT_LOGISTICS_SQL),
+    ("tracked_line_report", jobs.TRACKED_LINE_REPORT_SQL),
+    ("export_summary", reports.EXPORT_SUMMARY_SQL),
     ("merge_pages", pages.MERGE_PAGES_SQL),
     ("capture_merge", pages.CAPTURE_MERGE_SQL),
     ("page_cursors", pages.PAGE_CURSORS_SQL),
