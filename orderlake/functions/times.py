@@ -34,7 +34,7 @@ def epoch_text_to_local(text: Column, tz: str = DEFAULT_TZ) -> Column:
     Text that is not all ASCII digits, or whose year falls outside 1 to 9999
     (a millisecond value, say), is returned unchanged.
     """
-    digits = F.when(text.rlike("^[0-9]+$"), text.try_cast("bigint"))
+    digits = F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("bigint"))
     local = _local_time(digits, tz)
     return F.coalesce(local.cast("string"), text)
 

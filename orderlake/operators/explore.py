@@ -235,7 +235,7 @@ def keyset_page(slim: DataFrame, last_id: str | None = None,
     Candidates have an all-digit ID; a longer ID is larger and equal lengths
     compare as text. Ties on ID keep arrival order. ``rank`` counts from 1.
     """
-    candidates = slim.where(F.col("order_id").rlike("^[0-9]+$"))
+    candidates = slim.where(F.col("order_id").rlike(r"^[0-9]+\z"))
     if not _blank(last_id):
         candidates = candidates.where(_id_key(F.col("order_id")) < _id_key(F.lit(last_id)))
     order = [F.length("order_id").desc(), F.col("order_id").desc(), *[F.col(c) for c in S.ARRIVAL]]

@@ -98,7 +98,7 @@ def keyset_walk(slim: DataFrame, limit: int = API_PAGE_LIMIT,
     """Every row the walk returns, with its step (``walk_page``) and ``rank``."""
     if limit < 1:
         raise ValueError(f"limit must be at least 1, got {limit}")
-    candidates = slim.where(F.col("order_id").rlike("^[0-9]+$")).select("order_id", *S.ARRIVAL)
+    candidates = slim.where(F.col("order_id").rlike(r"^[0-9]+\z")).select("order_id", *S.ARRIVAL)
     groups = candidates.groupBy("order_id").agg(F.count("*").alias("c"))
     ordered = number_rows(groups, [F.length("order_id").desc(), F.col("order_id").desc()], "seq")
     blocks = ordered.withColumn("block", ((F.col("seq") - 1) / F.lit(block_ids)).cast("bigint"))

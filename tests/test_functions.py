@@ -19,11 +19,12 @@ def _one_column(spark, values, kind="string"):
 
 
 def test_epoch_to_local_time(spark):
-    values = ["1700000000", "0", "", "abc", "1700000000000", " 1700000000", "99999999999999999999"]
+    values = ["1700000000", "0", "", "abc", "1700000000000", " 1700000000", "99999999999999999999",
+              "1700000000\n"]
     df = _one_column(spark, values).select(epoch_text_to_local(F.col("v")).alias("t"))
     assert [r.t for r in df.collect()] == [
         "2023-11-15 06:13:20", "1970-01-01 08:00:00", "", "abc", "1700000000000",
-        " 1700000000", "99999999999999999999",
+        " 1700000000", "99999999999999999999", "1700000000\n",
     ]
 
 
