@@ -180,11 +180,9 @@ def shipment_lookup(spark: SparkSession, captures: DataFrame, replies: DataFrame
     resolved = L.resolve_shipments(worklist, scan_express_responses(replies))
     W.write_parquet(resolved, f"{out}/resolved")
     resolved = spark.read.parquet(f"{out}/resolved")
-    W.write_ordered_json(
-        resolved.select("pos", F.col("order_id").alias("orderId"),
-                        F.col("express_no").alias("expressNo"),
-                        F.col("company_name").alias("companyName")),
-        ["pos"], f"{out}/logistics_results",
+    W.write_json_table(
+        resolved.orderBy("pos").select("order_id", "express_no", "company_name"),
+        f"{out}/logistics_results",
     )
     rate = L.shipment_success_rate(resolved)
     return ShipmentLookup(resolved, worklist, rate)

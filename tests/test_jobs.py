@@ -81,11 +81,13 @@ def test_shipment_lookup_writes_results_in_order(spark, scratch_dir):
     lookup = jobs.shipment_lookup(spark, read_captures(spark, FOLDER),
                                   read_tracking_replies(spark, FOLDER), scratch_dir)
     written = [json.loads(x) for x in _lines(os.path.join(scratch_dir, "logistics_results"), "part-*")]
-    assert [w["pos"] for w in written] == sorted(w["pos"] for w in written)
-    assert len(written) == lookup.worklist.count() == lookup.resolved.count()
+    resolved = lookup.resolved.orderBy("pos").collect()
+    assert [(w["order_id"], w["express_no"], w["company_name"]) for w in written] == [
+        (r.order_id, r.express_no, r.company_name) for r in resolved]
+    assert len(written) == lookup.worklist.count()
     rate = lookup.success_rate.collect()[0]
     assert rate.total == len(written)
-    assert rate.found == sum(1 for w in written if w["expressNo"])
+    assert rate.found == sum(1 for w in written if w["express_no"])
 
 
 def test_slim_build_reconciles_and_measures(spark, scratch_dir):
