@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from conftest import tables_dir
-from orderlake.operators import current, explore, logistics, orders, pages, quality, reports, statuses
+from orderlake.operators import current, display, explore, logistics, orders, pages, quality, reports, statuses
 from orderlake.plans import from_tables as T
 from orderlake.plans import jobs
 from orderlake.sources import progress, tracking
@@ -15,6 +15,8 @@ TABLES = ["page_captures", "run_archives", "tracking_replies", "logistics_result
           "request_captures", "fetch_progress"]
 
 CASES = [
+    ("order_display", display.ORDER_DISPLAY_SQL),
+    ("product_display", display.PRODUCT_DISPLAY_SQL),
     ("order_id_export", jobs.ORDER_ID_EXPORT_SQL),
     ("status_index_build", jobs.STATUS_INDEX_BUILD_SQL),
     ("scan_status_index", jobs.SCAN_STATUS_INDEX_SQL),
