@@ -152,12 +152,17 @@ def page_ids(captures: DataFrame) -> DataFrame:
     """Parsed pages (page number optional) with ``ids``: the order IDs of the
     list in order, from elements that are objects with a non-null
     ``orderInfo.orderId`` ('' counts)."""
-    pages = parse_pages(captures).where(F.col("row_list").isNotNull())
     ids = F.filter(
         F.transform("row_list", lambda e: J.get(e, "$.orderInfo.orderId", "string")),
         lambda x: x.isNotNull(),
     )
-    return pages.select("run_file", "feed", "entry_pos", "page", ids.alias("ids"))
+    # Filtering on the parsed list directly would be pushed below the
+    # projection and parse each body twice; the one-row outer generate keeps
+    # the test on the parsed value.
+    listed = F.inline_outer(F.array(F.struct(F.col("row_list").isNotNull().alias("listed"),
+                                             ids.alias("ids"))))
+    return parse_pages(captures).select("run_file", "feed", "entry_pos", "page", listed) \
+        .where("listed").drop("listed")
 
 
 def page_cursors(captures: DataFrame, limit: int = API_PAGE_LIMIT) -> DataFrame:
@@ -195,11 +200,10 @@ def scan_order_responses(captures: DataFrame) -> DataFrame:
 
     A non-zero or missing code only sets ``warn``; a missing list gives nothing.
     """
-    pages = parse_pages(captures).where(F.col("row_list").isNotNull())
-    elements = pages.select(
+    elements = parse_pages(captures).select(
         "run_file", "entry_pos", J.get(F.col("doc"), "$.code", "string").alias("code"),
-        F.posexplode("row_list").alias("row_pos", "e"),
-    )
+        F.posexplode_outer("row_list").alias("row_pos", "e"),
+    ).where(F.col("row_pos").isNotNull())
     is_order = J.is_json_object(J.get(F.col("e"), "$.orderInfo", "variant"))
     return elements.select(
         "run_file", "entry_pos", "row_pos", "code",

@@ -57,11 +57,12 @@ def order_elements(captures: DataFrame, require_page: bool = True) -> DataFrame:
     False to see every parsed list.
     """
     pages = captures.where(F.col("page").isNotNull()) if require_page else captures
-    # posexplode gives no rows for a null list, so no filter on the parsed
-    # list is needed (one would be pushed below the spread and parse twice).
+    # The outer explode keeps entries without a list as one null row, dropped
+    # right after it. A plain explode would make Spark infer a non-empty-list
+    # filter below the projection and parse every body twice.
     return parse_pages(pages).select(
-        *PAGE_COLUMNS, "doc", F.posexplode("row_list").alias("row_pos", "element")
-    )
+        *PAGE_COLUMNS, "doc", F.posexplode_outer("row_list").alias("row_pos", "element")
+    ).where(F.col("row_pos").isNotNull())
 
 
 def _text(v: Column) -> Column:
