@@ -113,6 +113,31 @@ from elements
 """
 
 
+# DuckDB SQL stating what scan_run_archives returns (times as UTC wall clock).
+SCAN_RUN_ARCHIVES_SQL = """
+with files as (select run_file from run_archives union select run_file from page_captures),
+ranked as (select run_file, row_number() over (order by run_file) as file_rank from files)
+select c.run_file, r.file_rank, c.entry_pos, c.page, c.http_status,
+       cast(a.landed_at as timestamp) as landed_at
+from page_captures c join ranked r using (run_file) left join run_archives a using (run_file)
+"""
+
+# DuckDB SQL stating what archive_audit returns (times as UTC wall clock).
+ARCHIVE_AUDIT_SQL = """
+with entries as (select run_file, count(*) as n from page_captures group by run_file),
+later as (
+  select *, min(landed_at) over (partition by feed order by run_file desc
+                                 rows between unbounded preceding and 1 preceding) as earliest_later
+  from run_archives
+)
+select l.run_file, l.feed, cast(l.landed_at as timestamp) as landed_at, coalesce(e.n, 0) as entries,
+       l.total_pages is null and l.total_order_ids is null and l.summary_ts is null
+         and l.is_completed is null as cut_off,
+       coalesce(l.earliest_later < l.landed_at, false) as landed_late
+from later l left join entries e using (run_file)
+"""
+
+
 API_PAGE_LIMIT = 30
 
 

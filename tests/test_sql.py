@@ -15,6 +15,8 @@ TABLES = ["page_captures", "run_archives", "tracking_replies", "logistics_result
           "request_captures", "fetch_progress"]
 
 CASES = [
+    ("scan_run_archives", pages.SCAN_RUN_ARCHIVES_SQL),
+    ("archive_audit", pages.ARCHIVE_AUDIT_SQL),
     ("order_display", display.ORDER_DISPLAY_SQL),
     ("product_display", display.PRODUCT_DISPLAY_SQL),
     ("order_id_export", jobs.ORDER_ID_EXPORT_SQL),
