@@ -131,3 +131,46 @@ def test_keyset_page_on_odd_tables(spark):
            if r[4] and r[4].isascii() and r[4].isdigit()]
     ids.sort(key=lambda x: (len(x), x), reverse=True)
     assert [i for _, i in sorted(got)] == ids[:30]
+
+
+def test_request_scope_from_tables(spark):
+    folder = tables_dir("sf0.01")
+    scope = [r for r in T.scan_request_captures(spark, folder).collect()
+             if r.statuses or r.seller_ids][0]
+    got = T.filter_order_scope(spark, folder, scope.statuses, scope.buyer_ids, scope.seller_ids)
+    rows = table_rows("sf0.01", "page_captures")
+    want = []
+    for c, i, e, good in brute.orders(rows):
+        if not good:
+            continue
+        info = e["orderInfo"]
+        key = (info.get("status") or {}).get("key")
+        buyer = (info.get("buyer") or {}).get("id")
+        seller = (info.get("seller") or {}).get("id")
+        if scope.statuses and key not in scope.statuses:
+            continue
+        if scope.buyer_ids and buyer not in scope.buyer_ids:
+            continue
+        if scope.seller_ids and seller not in scope.seller_ids:
+            continue
+        want.append((c["run_file"], c["entry_pos"], i))
+    assert sorted((r.run_file, r.entry_pos, r.row_pos) for r in got.collect()) == sorted(want)
+
+
+def test_browser_view_second_page(spark):
+    from orderlake.operators import orders as O
+    from orderlake.plans import jobs
+    from orderlake.sources.captures import read_captures
+
+    decoded = O.decoded_orders(read_captures(spark, tables_dir("sf0.01")))
+    view = jobs.order_browser_view(decoded, label="待卖家发货", term=None, page="1", p=2, size=10)
+    cards = view.cards.orderBy("display_pos").collect()
+    slim = O.order_slim(decoded)
+    chosen = X.filter_orders(slim, "待卖家发货", None, "1").orderBy(
+        "run_file", "entry_pos", "row_pos").collect()
+    assert [c.display_pos for c in cards] == list(range(11, 11 + len(cards)))
+    assert [(c.run_file, c.entry_pos, c.row_pos) for c in cards] == [
+        (r.run_file, r.entry_pos, r.row_pos) for r in chosen[10:20]]
+    totals = view.totals.collect()[0]
+    assert totals.order_count == len(chosen)
+    assert view.status_facet.count() == X.status_facet(slim).count()
