@@ -64,7 +64,6 @@ SLIM_PRODUCT = (
     "struct<product_name:string,cover:string,white_bg_png:string,price:double,amount:int,"
     "description:string,spec_values:array<" + SPEC_VALUE + ">>"
 )
-PARCEL = "struct<company_code:string,express_no:string,company_name:string>"
 
 SLIM_ORDER_COLUMNS = [
     "run_file", "entry_pos", "row_pos", "page", "order_id", "status_name", "status_key",
