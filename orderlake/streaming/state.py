@@ -18,7 +18,9 @@ from pyspark.sql.streaming import StreamingQuery
 from orderlake.operators import orders as O
 from orderlake.operators import pages as P
 from orderlake.operators import statuses as ST
-from orderlake.operators.quality import response_outcome
+from orderlake.operators.orders import STATUS_INDEX_SQL
+from orderlake.operators.pages import PAGE_CURSORS_SQL
+from orderlake.operators.quality import CLASSIFY_RESPONSES_SQL, response_outcome
 from orderlake.sources.captures import parse_pages
 from orderlake.sources.tracking import scan_express_responses
 from orderlake.streaming.archives import (
@@ -27,6 +29,54 @@ from orderlake.streaming.archives import (
     run_until_caught_up,
 )
 
+# DuckDB SQL stating the final tables of the streams once every archive or
+# reply has been processed.
+INGEST_PROGRESS_SQL = f"""
+with cursors as ({PAGE_CURSORS_SQL}), fed as (
+  select c.*, p.feed from cursors c join page_captures p using (run_file, entry_pos)
+)
+select feed, cast(sum(id_count) as bigint) as id_count,
+       arg_max(last_id, {{'r': run_file, 'e': entry_pos}}) filter (where id_count > 0) as last_id,
+       cast(sum(id_count) // 30 + 1 as bigint) as next_page,
+       arg_max(id_count < 30, {{'r': run_file, 'e': entry_pos}}) as is_completed
+from fed group by feed
+"""
+
+STREAMING_STATUS_STATISTICS_SQL = f"""
+with idx as ({STATUS_INDEX_SQL})
+select status_name, count(*) as n, false as is_total from idx group by status_name
+union all
+select null, count(*), true from idx
+"""
+
+STREAMING_RESPONSE_TRIAGE_SQL = f"""
+with triaged as ({CLASSIFY_RESPONSES_SQL})
+select p.feed, t.outcome, count(*) as n
+from triaged t join page_captures p using (run_file, entry_pos)
+group by p.feed, t.outcome
+"""
+
+STREAMING_SHIPMENT_RESOLUTION_SQL = """
+with replies as (
+  select order_id, seq,
+         case when json_valid(body) and json_type(body::json) = 'OBJECT' then body::json end as doc
+  from tracking_replies where order_id is not null
+), newest as (
+  select r.order_id, r.seq, any_value(r.doc) as doc
+  from replies r join (select order_id, max(seq) as seq from replies group by order_id) m
+    using (order_id, seq)
+  group by r.order_id, r.seq
+), parcels as (
+  select order_id, seq,
+         list_filter(case when json_type(doc, '$.data') = 'ARRAY' then json_extract(doc, '$.data[*]')
+                          else []::json[] end, lambda x: json_type(x) = 'OBJECT') as ps
+  from newest
+)
+select order_id, seq, coalesce(json_extract_string(ps[1], '$.expressNo'), '') as express_no,
+       coalesce(json_extract_string(ps[1], '$.companyName'), '') as company_name
+from parcels
+"""
+
 PROGRESS_LIMIT = 30
 
 

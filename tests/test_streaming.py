@@ -106,3 +106,31 @@ def test_shipment_stream_keeps_largest_seq(spark, scratch_dir):
                                                    os.path.join(scratch_dir, "current"))
     want = L.latest_replies(scan_express_responses(replies))
     assert _same(current.select("order_id", "seq", "express_no", "company_name"), want)
+
+
+def test_stream_results_match_sql(spark, scratch_dir):
+    import duckdb
+
+    con = duckdb.connect()
+    for table in ["page_captures", "tracking_replies"]:
+        con.execute(f"create view {table} as select * from '{FOLDER}/{table}.parquet'")
+    landing = os.path.join(scratch_dir, "landing")
+    _land(spark, landing, [n for names in _rounds(spark) for n in names])
+    checks = [
+        (SS.ingest_progress(spark, landing, os.path.join(scratch_dir, "c1"),
+                            os.path.join(scratch_dir, "o1")), SS.INGEST_PROGRESS_SQL),
+        (SS.streaming_status_statistics(spark, landing, os.path.join(scratch_dir, "c2"),
+                                        os.path.join(scratch_dir, "o2")),
+         SS.STREAMING_STATUS_STATISTICS_SQL),
+        (SS.streaming_response_triage(spark, landing, os.path.join(scratch_dir, "c3"),
+                                      os.path.join(scratch_dir, "o3")),
+         SS.STREAMING_RESPONSE_TRIAGE_SQL),
+    ]
+    replies = os.path.join(scratch_dir, "replies")
+    read_tracking_replies(spark, FOLDER).write.json(replies)
+    checks.append((SS.streaming_shipment_resolution(spark, replies, os.path.join(scratch_dir, "c4"),
+                                                    os.path.join(scratch_dir, "o4")),
+                   SS.STREAMING_SHIPMENT_RESOLUTION_SQL))
+    for got, sql in checks:
+        want = sorted(map(tuple, con.execute(sql).fetchall()), key=repr)
+        assert sorted(map(tuple, got.collect()), key=repr) == want
