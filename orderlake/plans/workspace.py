@@ -17,11 +17,15 @@ CONF_KEY = "spark.checkpoint.dir"
 
 
 def shared_root(spark: SparkSession) -> str:
+    """The shared folder for outputs and checkpoints, registered as the
+    context's checkpoint folder so that ``DataFrame.checkpoint`` can use it."""
     root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get(CONF_KEY, None) or spark.sparkContext.getConf().get(CONF_KEY, None)
     if root:
         return root.rstrip("/")
+    root = spark.conf.get(CONF_KEY, None) or spark.sparkContext.getConf().get(CONF_KEY, None)
+    if root:
+        spark.sparkContext.setCheckpointDir(root)
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     master = spark.sparkContext.master or ""
     if not master.startswith("local"):
         raise RuntimeError(
