@@ -73,61 +73,67 @@ def _money(v: Column) -> Column:
     return J.get(v, "$", "decimal(18,2)")
 
 
-def _spec_ok(s: Column) -> Column:
-    return J.text_ok(s["id"]) & J.text_ok(s["name"]) & J.text_ok(s["value"]) & J.text_ok(s["color"]) \
-        & J.text_ok(s["labelColor"])
+# A consumed field is checked by gathering a group of them into one VARIANT
+# object (or an array of objects, one per product, spec or action) and reading
+# its type string once: a member of a disallowed kind, or of mixed kinds
+# across array elements (merged to VARIANT), shows up as ': KIND' with KIND
+# outside the allowed list.
+_NOT_TEXT = r": (?!(?:STRING|VOID)[,>])"
+_NOT_NUMBER = r": (?!(?:TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|VOID)[,>]|DECIMAL\(\d+,\d+\)[,>])"
+_NOT_INTEGER = r": (?!(?:TINYINT|SMALLINT|INT|BIGINT|VOID)[,>])"
 
-
-def _product_ok(p: Column) -> Column:
-    specs = F.transform(J.as_array(p["specValues"]), lambda s: J.fields(s, S.SPEC_SHAPE))
-    return (
-        J.text_ok(p["productId"]) & J.text_ok(p["productName"]) & J.text_ok(p["description"])
-        & J.text_ok(p["cover"]) & J.text_ok(p["whiteBgPng"])
-        & J.number_ok(p["uintPrice"]) & J.number_ok(p["price"]) & J.integer_ok(p["amount"])
-        & J.array_of_objects_ok(p["specValues"])
-        & F.coalesce(F.forall(specs, _spec_ok), F.lit(True))
-    )
+_INFO_TEXT = ["orderId", "createdAt", "paidAt", "expiredAt", "receiver", "receiverPhone",
+              "address", "receiverProvince", "receiverCity", "receiverDistrict", "relatedId",
+              "relatedType"]
+_INFO_MONEY = ["orderPrice", "expressPrice", "paidPrice", "orderOriginalPrice",
+               "afterDiscountPrice"]
+_INFO_OBJECTS = ["status", "orderType", "deliverPattern", "buyer", "seller"]
+_PRODUCT_TEXT = ["productId", "productName", "description", "cover", "whiteBgPng"]
+_SPEC_TEXT = ["id", "name", "value", "color", "labelColor"]
 
 
-def _action_ok(a: Column) -> Column:
-    return J.text_ok(a["action"]) & J.text_ok(a["actionName"])
+def _members(fields: list[Column]) -> Column:
+    return F.struct(*[f.alias(f"f{i}") for i, f in enumerate(fields)])
 
 
-def _enum_ok(e: Column) -> Column:
-    return J.text_ok(e["name"]) & J.text_ok(e["key"])
+def _only(members: Column, disallowed: str) -> Column:
+    """True when no member of ``members`` (a struct, or an array of structs)
+    has a JSON kind matched by ``disallowed``; null when ``members`` is null."""
+    return ~F.schema_of_variant(F.to_variant_object(members)).rlike(disallowed)
 
 
-def _party_ok(p: Column) -> Column:
-    return J.text_ok(p["id"]) & J.text_ok(p["name"]) & J.text_ok(p["phone"])
+def _objects_ok(v: Column) -> Column:
+    """Absent or null, or an array whose elements are objects or nulls."""
+    return v.isNull() | F.is_variant_null(v) | \
+        F.schema_of_variant(v).rlike(r"^ARRAY<(?:OBJECT<|VOID>)")
 
 
 def _types_ok() -> Column:
-    """True when every consumed field of an order has its JSON type (or is null)."""
+    """True when every consumed field of an order has its JSON kind (or is null)."""
     info = F.col("info")
-    text_fields = [
-        "orderId", "createdAt", "paidAt", "expiredAt", "receiver", "receiverPhone",
-        "address", "receiverProvince", "receiverCity", "receiverDistrict",
-        "relatedId", "relatedType",
-    ]
-    money_fields = [
-        "orderPrice", "expressPrice", "paidPrice", "orderOriginalPrice", "afterDiscountPrice",
-    ]
-    ok = J.text_ok(F.col("order.productNum"))
-    for name in text_fields:
-        ok = ok & J.text_ok(info[name])
-    for name in money_fields:
-        ok = ok & J.number_ok(info[name])
-    for name in ["status", "orderType", "deliverPattern", "buyer", "seller"]:
+    texts = [info[k] for k in _INFO_TEXT] + [F.col("order.productNum")]
+    texts += [F.col(f"{o}.{f}") for o in ["status", "order_type", "deliver_pattern"]
+              for f in ["name", "key"]]
+    texts += [F.col(f"{o}.{f}") for o in ["buyer", "seller"] for f in ["id", "name", "phone"]]
+    ok = _only(_members(texts), _NOT_TEXT) & _only(_members([info[k] for k in _INFO_MONEY]),
+                                                    _NOT_NUMBER)
+    for name in _INFO_OBJECTS:
         ok = ok & J.object_ok(info[name])
-    ok = ok & J.array_of_objects_ok(F.col("order.products")) \
-        & J.array_of_objects_ok(F.col("order.activeActions"))
-    for name in ["status", "order_type", "deliver_pattern"]:
-        ok = ok & F.coalesce(_enum_ok(F.col(name)), F.lit(True))
-    for name in ["buyer", "seller"]:
-        ok = ok & F.coalesce(_party_ok(F.col(name)), F.lit(True))
-    ok = ok & F.coalesce(F.forall("product_fields", _product_ok), F.lit(True))
-    ok = ok & F.coalesce(F.forall("action_fields", _action_ok), F.lit(True))
-    return ok
+    ok = ok & _objects_ok(F.col("order.products")) & _objects_ok(F.col("order.activeActions"))
+    products = F.col("product_fields")
+    specs = F.flatten(F.transform(products, lambda p: F.transform(
+        F.coalesce(J.as_array(p["specValues"]), F.array().cast("array<variant>")),
+        lambda sv: J.fields(sv, S.SPEC_SHAPE))))
+    product_ok = (
+        _only(F.transform(products, lambda p: _members([p[k] for k in _PRODUCT_TEXT])), _NOT_TEXT)
+        & _only(F.transform(products, lambda p: _members([p["uintPrice"], p["price"]])), _NOT_NUMBER)
+        & _only(F.transform(products, lambda p: _members([p["amount"]])), _NOT_INTEGER)
+        & F.forall(products, lambda p: _objects_ok(p["specValues"]))
+        & _only(F.transform(specs, lambda sv: _members([sv[k] for k in _SPEC_TEXT])), _NOT_TEXT)
+    )
+    action_ok = _only(F.transform("action_fields",
+                                  lambda a: _members([a["action"], a["actionName"]])), _NOT_TEXT)
+    return ok & F.coalesce(product_ok, F.lit(True)) & F.coalesce(action_ok, F.lit(True))
 
 
 def _slim_product(p: Column) -> Column:

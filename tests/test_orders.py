@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -168,3 +169,62 @@ def test_status_histogram_sums_to_detail_rows(spark):
     hist = T.status_histogram(spark, folder)
     total = hist.agg(F.sum("n")).collect()[0][0]
     assert total == T.order_detail(spark, folder).count()
+
+
+def _mutations():
+    """A valid made-up order and copies with one field changed, right or wrong."""
+    import copy
+
+    base = {
+        "orderInfo": {
+            "orderId": "1", "status": {"name": "n", "key": "k"}, "orderType": {"name": "t", "key": "T"},
+            "deliverPattern": {"name": "d", "key": "D"}, "createdAt": "1", "paidAt": "0",
+            "expiredAt": "0", "buyer": {"id": "b", "name": "B", "phone": "p"},
+            "seller": {"id": "s", "name": "S", "phone": "q"}, "receiver": "r", "address": "a",
+            "orderPrice": 10.5, "paidPrice": 10, "expressPrice": 0, "extra": {"x": [1, "y"]},
+        },
+        "products": [
+            {"productId": "1", "productName": "p", "price": 5, "uintPrice": 5.5, "amount": 2,
+             "specValues": [{"name": "n", "value": "v"}, None], "other": {"z": 1}},
+            {"productName": "q", "price": 1.25, "specValues": []},
+        ],
+        "activeActions": [{"action": "A", "actionName": "a"}],
+        "productNum": "2",
+    }
+    changes = [
+        ("orderInfo.paidPrice", "10"), ("orderInfo.orderId", 1), ("orderInfo.status", "s"),
+        ("orderInfo.status.name", 3), ("orderInfo.buyer.phone", [1]), ("orderInfo.seller", []),
+        ("orderInfo.receiver", None), ("orderInfo.address", {"a": 1}), ("orderInfo.relatedId", True),
+        ("products.1.price", "1.25"), ("products.0.amount", 1.5), ("products.0.amount", None),
+        ("products.1.cover", 7), ("products.0.specValues", {"name": "n"}),
+        ("products.0.specValues.0.value", 9), ("products.0.specValues.1", 5), ("products.1", None),
+        ("products.1", "x"), ("products", {}), ("products", []), ("activeActions.0.action", 1),
+        ("activeActions", [1]), ("productNum", 2), ("orderInfo.expressPrice", None),
+        ("orderInfo.orderPrice", 1e3), ("products.0.uintPrice", -2), ("orderInfo.extra", 5),
+        ("products.0.other", "ignored"),
+    ]
+    out = [base]
+    for path, value in changes:
+        order = copy.deepcopy(base)
+        *parents, last = path.split(".")
+        node = order
+        for key in parents:
+            node = node[int(key)] if isinstance(node, list) else node[key]
+        if isinstance(node, list):
+            node[int(last)] = value
+        else:
+            node[last] = value
+        out.append(order)
+    return out
+
+
+def test_type_check_matches_plain_python(spark, captures_of):
+    orders = _mutations()
+    captures = captures_of([("f/a.json", 0, 1, 200,
+                             json.dumps({"code": 0, "data": {"rowList": orders}}))])
+    decoded = O.decoded_orders(captures).select("row_pos", "wrong_type").collect()
+    got = {r.row_pos: r.wrong_type for r in decoded}
+    want = {i: not brute.types_ok(json.loads(json.dumps(o), parse_float=Decimal))
+            for i, o in enumerate(orders)}
+    assert got == want
+    assert sum(want.values()) > 15
