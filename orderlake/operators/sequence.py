@@ -15,12 +15,6 @@ from pyspark.sql import functions as F
 from orderlake.plans.workspace import shared_root
 
 
-def _partitions(df: DataFrame, partitions: int | None) -> int:
-    if partitions:
-        return partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
 def number_rows(df: DataFrame, order: list[str | Column], name: str = "seq",
                 start: int = 1, partitions: int | None = None) -> DataFrame:
     """``df`` with ``name`` = ``start`` + the row's 0-based position in ``order``.
@@ -30,12 +24,17 @@ def number_rows(df: DataFrame, order: list[str | Column], name: str = "seq",
     shared checkpoint folder, so the range sizes and the numbering read the
     same partitions and a lost executor recomputes nothing upstream.
     ``order`` must identify rows uniquely, so that the numbering is
-    deterministic.
+    deterministic. ``partitions`` fixes the number of ranges; by default it
+    is ``spark.sql.shuffle.partitions``, merged by adaptive execution when
+    ranges are small.
     """
     shared_root(df.sparkSession)
     keys = [F.col(k) if isinstance(k, str) else k for k in order]
+    # Without an explicit count, adaptive execution may merge adjacent small
+    # ranges; merged ranges stay in key order, so the offsets stay right.
+    spread = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
     ranged = (
-        df.repartitionByRange(_partitions(df, partitions), *keys)
+        spread
         .sortWithinPartitions(*keys)
         .withColumn("_range", F.spark_partition_id())
         # Inside a sorted partition the generated id counts rows in order;
