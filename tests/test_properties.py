@@ -21,7 +21,7 @@ def _local(seconds: int, zone: str) -> str:
         "%Y-%m-%d %H:%M:%S")
 
 
-@settings(max_examples=5, deadline=None)
+@settings(max_examples=5, deadline=None, database=None)
 @given(st.lists(st.integers(min_value=0, max_value=253_000_000_000), min_size=1, max_size=200),
        st.sampled_from(ZONES))
 def test_epoch_seconds_match_zoneinfo(spark, seconds, zone):
@@ -41,7 +41,7 @@ def _readable(size: int) -> str:
     return f"{rounded}{['B', 'KB', 'MB', 'GB'][unit]}"
 
 
-@settings(max_examples=5, deadline=None)
+@settings(max_examples=5, deadline=None, database=None)
 @given(st.lists(st.integers(min_value=-(2 ** 40), max_value=2 ** 45), min_size=1, max_size=200))
 def test_readable_size_matches_python(spark, sizes):
     df = spark.createDataFrame([(s,) for s in sizes], "v bigint")
@@ -49,7 +49,7 @@ def test_readable_size_matches_python(spark, sizes):
     assert got == [_readable(s) for s in sizes]
 
 
-@settings(max_examples=5, deadline=None)
+@settings(max_examples=5, deadline=None, database=None)
 @given(st.lists(st.decimals(min_value=Decimal("-1e12"), max_value=Decimal("1e12"), places=2,
                             allow_nan=False, allow_infinity=False), min_size=1, max_size=200))
 def test_money_text_matches_python(spark, amounts):
