@@ -213,14 +213,11 @@ def page_slice(filtered: DataFrame, p: int = 1, size: int = DISPLAY_PAGE_SIZE) -
         rows = number_rows(filtered, S.ARRIVAL, "display_pos").where(
             F.col("display_pos").between(first + 1, first + size)
         )
-    # One row by construction, so broadcasting it is bounded.
-    totals = order_totals(filtered, size).select(
-        F.col("display_pages").alias("total_pages"),
-        F.lit(p > 1).alias("has_prev"),
-        (F.lit(p) < F.col("display_pages")).alias("has_next"),
-    )
-    return rows.crossJoin(F.broadcast(totals)).select(
-        "display_pos", *filtered.columns, "total_pages", "has_prev", "has_next"
+    # The page count is a scalar subquery over the filtered rows, run once.
+    total_pages = order_totals(filtered, size).select("display_pages").scalar()
+    return rows.select(
+        "display_pos", *filtered.columns, total_pages.alias("total_pages"),
+        F.lit(p > 1).alias("has_prev"), (F.lit(p) < total_pages).alias("has_next"),
     )
 
 

@@ -33,9 +33,9 @@ def write_ordered_json(df: DataFrame, order: Sequence[str], path: str) -> None:
 
 
 def write_manifest(spark: SparkSession, data_path: str, data_format: str, path: str,
-                   run_time: str | None = None, extra: DataFrame | None = None) -> DataFrame:
-    """One-row manifest: ``count`` of rows written at ``data_path``, the run
-    time (now, unless given) and the columns of the one-row ``extra``.
+                   run_time: str | None = None) -> DataFrame:
+    """One-row manifest: ``count`` of rows written at ``data_path`` and the run
+    time (now, unless given).
 
     The count is taken from the written data, so the manifest describes what
     is on storage.
@@ -45,8 +45,6 @@ def write_manifest(spark: SparkSession, data_path: str, data_format: str, path:
         F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss"
     )
     manifest = written.agg(F.count("*").alias("count")).withColumn("run_time", stamp)
-    if extra is not None:
-        manifest = manifest.crossJoin(extra)
     manifest.coalesce(1).write.mode("overwrite").json(path)
     return spark.read.json(path)
 
