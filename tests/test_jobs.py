@@ -121,3 +121,17 @@ def test_current_orders_merge_is_order_free(spark):
         current = current.checkpoint(eager=True)
     assert {tuple(r) for r in current.collect()} == full
     good.unpersist()
+
+
+def test_report_round_trips_odd_text(spark, scratch_dir):
+    # Made-up product names with separators, quotes, line breaks and padding.
+    names = ['a,b', 'say "hi"', "two\nlines", "  padded  ", "　全角　", "😀", ""]
+    df = spark.createDataFrame([(str(i), n) for i, n in enumerate(names)], "k string, name string")
+    W.write_report(df, ["k", "name"], ["编号", "名称"], scratch_dir, order=["k"])
+    rows = []
+    for path in sorted(glob.glob(os.path.join(scratch_dir, "*.csv"))):
+        with open(path, encoding="utf-8", newline="") as handle:
+            reader = csv.reader(handle)
+            assert next(reader) == ["编号", "名称"]
+            rows.extend(reader)
+    assert sorted((int(k), n) for k, n in rows) == [(i, n if n else "") for i, n in enumerate(names)]
