@@ -174,3 +174,19 @@ def test_browser_view_second_page(spark):
     totals = view.totals.collect()[0]
     assert totals.order_count == len(chosen)
     assert view.status_facet.count() == X.status_facet(slim).count()
+
+
+def test_search_on_odd_names_matches_python(spark):
+    slim_rows = brute.order_slim(table_rows("odd", "page_captures"))
+    slim = T.order_slim(spark, tables_dir("odd")).persist()
+    names = sorted({r[8] for r in slim_rows if len(r[8].strip()) >= 2} |
+                   {r[10] for r in slim_rows if len(r[10].strip()) >= 2})[:12]
+    for name in names:
+        core = name.strip()[:2]
+        term = "　" + core.upper() + " "
+        t = term.strip().lower()
+        want = sorted((r[0], r[1], r[2]) for r in slim_rows
+                      if t in r[4].lower() or t in r[8].lower() or t in r[10].lower())
+        got = sorted((r.run_file, r.entry_pos, r.row_pos) for r in X.search_orders(slim, term).collect())
+        assert got == want, term
+    slim.unpersist()
