@@ -183,7 +183,7 @@ def test_search_on_odd_names_matches_python(spark):
                    {r[10] for r in slim_rows if len(r[10].strip()) >= 2})[:12]
     for name in names:
         core = name.strip()[:2]
-        term = "　" + core.upper() + " "
+        term = "\u3000" + core.upper() + "\u00a0"
         t = term.strip().lower()
         want = sorted((r[0], r[1], r[2]) for r in slim_rows
                       if t in r[4].lower() or t in r[8].lower() or t in r[10].lower())
