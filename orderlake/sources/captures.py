@@ -2,9 +2,10 @@
 
 A capture entry's body is parsed once into a VARIANT. Its ``data.rowList`` is
 exploded with positions, and each element is checked and decoded by path.
-Every step is a projection or a generate, so decoding runs inside the scan
-stage with no shuffle, one body per row, and scales with the number of
-capture entries.
+Every step is a projection or a generate, one body per row, so decoding
+scales with the number of capture entries and needs no shuffle; the only
+exchange is the optional spread of an under-partitioned scan over the task
+slots (see ``spread``).
 """
 
 from __future__ import annotations
