@@ -26,6 +26,9 @@ from pyspark.sql import functions as F
 from orderlake import schemas as S
 from orderlake.operators.sequence import number_rows
 
+# The per-block functions below are built by factories: nested functions are
+# shipped to Python workers by value, so workers need numpy and pandas but not
+# this package.
 API_PAGE_LIMIT = 30
 # Distinct IDs per block; a block's groups are replayed in one task.
 BLOCK_IDS = 200_000
@@ -62,16 +65,18 @@ def _transfer_table(limit: int):
     return run
 
 
-def _chain(transfers: pd.DataFrame) -> pd.DataFrame:
-    table = {(b, s): (o, p) for b, s, o, p in transfers[["block", "s_in", "s_out", "pages"]]
-             .itertuples(index=False)}
-    state, done, rows = 0, 0, []
-    for block in sorted(transfers["block"].unique()):
-        rows.append((block, state, done))
-        out, closed = table[(block, state)]
-        state, done = int(out), done + int(closed)
-    return pd.DataFrame(rows, columns=["block", "s_in", "p_in"]).astype(
-        {"block": "int64", "s_in": "int32", "p_in": "int64"})
+def _chain_blocks():
+    def run(transfers: pd.DataFrame) -> pd.DataFrame:
+        table = {(b, s): (o, p) for b, s, o, p in transfers[["block", "s_in", "s_out", "pages"]]
+                 .itertuples(index=False)}
+        state, done, rows = 0, 0, []
+        for block in sorted(transfers["block"].unique()):
+            rows.append((block, state, done))
+            out, closed = table[(block, state)]
+            state, done = int(out), done + int(closed)
+        return pd.DataFrame(rows, columns=["block", "s_in", "p_in"]).astype(
+            {"block": "int64", "s_in": "int32", "p_in": "int64"})
+    return run
 
 
 def _replay(limit: int):
@@ -105,7 +110,7 @@ def keyset_walk(slim: DataFrame, limit: int = API_PAGE_LIMIT,
     transfers = blocks.groupBy("block").applyInPandas(_transfer_table(limit), _TRANSFER)
     # One row per block and entry state: limit rows per block, a bounded table.
     entries = transfers.withColumn("_all", F.lit(0)).groupBy("_all").applyInPandas(
-        lambda t: _chain(t), _ENTRY)
+        _chain_blocks(), _ENTRY)
     placed = blocks.join(F.broadcast(entries), "block").groupBy("block").applyInPandas(
         _replay(limit), _PLACED)
     first_captures = candidates.withColumn(
