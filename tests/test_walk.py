@@ -63,3 +63,27 @@ def test_walk_on_odd_tables(spark):
     got = sorted(tuple(r) for r in T.keyset_walk(spark, tables_dir("odd"), 30).select(
         "walk_page", "rank", "order_id", "run_file", "entry_pos", "row_pos").collect())
     assert got == sorted(literal_walk(rows, 30))
+
+
+def test_walk_needs_no_package_on_workers(scratch_dir):
+    """Python workers start in a folder where this package is not importable."""
+    import os
+    import subprocess
+    import sys
+
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    script = (
+        "import sys\n"
+        f"sys.path.insert(0, {repo!r})\n"
+        "from pyspark.sql import SparkSession\n"
+        "from orderlake.operators.walk import keyset_walk\n"
+        "spark = SparkSession.builder.master('local[2]').config('spark.ui.enabled', 'false')"
+        ".getOrCreate()\n"
+        "rows = [(str(100 + i % 7), 'f/a.json', i, 0) for i in range(20)]\n"
+        "df = spark.createDataFrame(rows, 'order_id string, run_file string, entry_pos int, row_pos int')\n"
+        "print('rows', keyset_walk(df, 3, 2).count())\n"
+    )
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, "-c", script], cwd=scratch_dir, env=env,
+                          capture_output=True, text=True, timeout=600)
+    assert "rows " in done.stdout, done.stderr[-2000:]
