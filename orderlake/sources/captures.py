@@ -104,9 +104,14 @@ def _only(members: Column, disallowed: str) -> Column:
 
 
 def _objects_ok(v: Column) -> Column:
-    """Absent or null, or an array whose elements are objects or nulls."""
-    return v.isNull() | F.is_variant_null(v) | \
-        F.schema_of_variant(v).rlike(r"^ARRAY<(?:OBJECT<|VOID>)")
+    """Absent or null, or an array whose elements are objects or nulls.
+
+    Each element gets one object cast, which reads only its header, rather
+    than a schema read that walks every nested value.
+    """
+    items = J.as_array(v)
+    return v.isNull() | F.is_variant_null(v) | F.coalesce(
+        F.forall(items, lambda x: F.is_variant_null(x) | J.is_json_object(x)), F.lit(False))
 
 
 def _types_ok() -> Column:
