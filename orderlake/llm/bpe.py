@@ -33,7 +33,7 @@ RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 #: Pieces of text whose ids a task remembers; beyond it, it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 
 
 def read_ranks(path: str | None = None) -> dict[bytes, int]:

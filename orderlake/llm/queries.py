@@ -9,13 +9,52 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm import bpe, mixing, quality, simhash
+from orderlake.llm import bpe, mixing, nearest, page_text, quality, sharding, simhash, url_templates
 from orderlake.llm.tables import read
 
 #: Score from which a document counts as good.
 GOOD = 0.3
 
 
+#: Number of shards that the corpus is written to.
+SHARDS = 24
+
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+
+def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shard and place of every document, by equal bytes in order of id."""
+    text = F.coalesce("text", F.lit(""))
+    sizes = read(spark, tables_dir, "documents").select(
+        "doc_id", (F.octet_length(text).cast("long") + 8).alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"))
+    return sharding.shard_by_bytes(sizes, SHARDS, "size", ["doc_id", "text_crc32"]).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long"),
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def judge_page_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The verdict on every page's url."""
+    pages = read(spark, tables_dir, "pages").select("page_id", "url")
+    return url_templates.judge_urls(pages, URL_RULES).select(
+        "page_id", "host", "path", "rule", "verdict", "template")
+
+
+def extract_page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    model = page_text.fit_extractor()
+    return (read(spark, tables_dir, "pages")
+            .select("page_id", "url", page_text.main_text(F.col("html"), model).alias("text"))
+            .withColumn("n_chars", F.length("text").cast("long")))
+
+
+def find_nearest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth vector."""
+    vectors = read(spark, tables_dir, "embeddings").select(
+        F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    return nearest.nearest(vectors, vectors.where("id % 50 = 0"))
+
+
 def held_out(doc_id: Column) -> Column:
     """Whether a document is one of the fifth that no label is learned from."""
     return F.crc32(doc_id.cast("string")) % 5 == 0
