@@ -9,19 +9,29 @@ the field is absent).
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-_INTEGRAL = ("TINYINT", "SMALLINT", "INT", "BIGINT")
+
+# Closes the array that a text is parsed in; no body holds it as an element.
+_END = "end of text"
 
 
 def parse_object(text: Column) -> Column:
-    """VARIANT of ``text`` when it parses as a JSON object, else NULL.
+    """VARIANT of ``text`` when the whole of it is one JSON object, else NULL.
 
-    A JSON text that parses is an object exactly when its first non-blank
-    character is '{', so the text is parsed once, and only then.
+    The parser stops after the first value and ignores what follows, so the
+    text is parsed as the first of two array elements: it is whole exactly when
+    the second one is found in its place. A name that an object repeats keeps
+    its last value, which the session is told to allow.
     """
-    return F.when(text.rlike(r"^[ \t\r\n]*\{"), F.try_parse_json(text))
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    items = F.when(text.rlike(r"^[ \t\r\n]*\{"), F.try_variant_get(whole, "$", "array<variant>"))
+    # A lambda over one element names the items, so they are computed once.
+    return F.get(F.transform(F.array(items), lambda v: F.when(
+        (F.size(v) == 2) & (F.try_variant_get(F.get(v, F.lit(1)), "$", "string") == _END),
+        F.get(v, F.lit(0)))), F.lit(0))
 
 
 def get(v: Column, path: str, type_: str) -> Column:
@@ -43,39 +53,17 @@ def is_json_object(v: Column) -> Column:
     return F.coalesce(F.try_variant_get(v, "$", "struct<>").isNotNull(), F.lit(False))
 
 
-def _absent_or_null(v: Column) -> Column:
+def absent_or_null(v: Column) -> Column:
     return v.isNull() | F.is_variant_null(v)
 
 
-def text_ok(v: Column) -> Column:
-    """An absent or null field, or a JSON string."""
-    return _absent_or_null(v) | (kind(v) == "STRING")
-
-
-def number_ok(v: Column) -> Column:
-    k = kind(v)
-    return (
-        _absent_or_null(v)
-        | k.isin(*_INTEGRAL, "FLOAT", "DOUBLE")
-        | k.startswith("DECIMAL")
-    )
-
-
-def integer_ok(v: Column) -> Column:
-    return _absent_or_null(v) | kind(v).isin(*_INTEGRAL)
-
-
 def object_ok(v: Column) -> Column:
-    return _absent_or_null(v) | is_json_object(v)
+    return absent_or_null(v) | is_json_object(v)
 
 
-def array_of_objects_ok(v: Column) -> Column:
-    """Absent or null, or an array whose elements are objects (or null)."""
-    items = F.try_variant_get(v, "$", "array<variant>")
-    return _absent_or_null(v) | (
-        items.isNotNull()
-        & F.forall(items, lambda x: F.is_variant_null(x) | is_json_object(x))
-    )
+def fits(v: Column, type_: str) -> Column:
+    """An absent or null field, or one whose value the type can hold."""
+    return absent_or_null(v) | get(v, "$", type_).isNotNull()
 
 
 def as_array(v: Column) -> Column:

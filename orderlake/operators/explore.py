@@ -10,6 +10,7 @@ gathering ``offset + size`` rows into one task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal, InvalidOperation
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from orderlake import schemas as S
 from orderlake.functions.text import strip_unicode_space
 from orderlake.operators.orders import DECODED_ORDERS_CTE, ORDER_SLIM_SQL
-from orderlake.operators.sequence import number_rows, rank_small
+from orderlake.operators.sequence import rank_small
 
 
 def _slim_sql(columns: str) -> str:
@@ -88,9 +89,6 @@ select * from ranked where rank <= 30
 
 DISPLAY_PAGE_SIZE = 30
 API_PAGE_LIMIT = 30
-# Largest row window (p x size) served by a single-task top-k; deeper pages
-# are numbered across the cluster first.
-TOP_K_WINDOW = 100_000
 
 
 def _blank(value: str | None) -> bool:
@@ -126,8 +124,13 @@ def page_predicate(page: str | None) -> Column:
     """
     if _blank(page):
         return F.lit(True)
-    wanted = F.lit(strip_unicode_space(page)).try_cast("decimal(38,9)")
-    return F.coalesce(F.col("page").cast("decimal(38,9)") == wanted, F.lit(False))
+    try:
+        wanted = Decimal(strip_unicode_space(page))
+    except InvalidOperation:
+        return F.lit(False)
+    if not wanted.is_finite() or abs(wanted) >= 2 ** 31 or wanted != int(wanted):
+        return F.lit(False)
+    return F.coalesce(F.col("page") == int(wanted), F.lit(False))
 
 
 def filter_status(slim: DataFrame, label: str | None = None) -> DataFrame:
@@ -203,16 +206,11 @@ def page_slice(filtered: DataFrame, p: int = 1, size: int = DISPLAY_PAGE_SIZE) -
     if size < 1:
         raise ValueError(f"page size must be at least 1, got {size}")
     first = (p - 1) * size
-    if p * size <= TOP_K_WINDOW:
-        window = filtered.orderBy(*S.ARRIVAL).offset(first).limit(size)
-        rows = window.withColumn(
-            "display_pos",
-            (F.row_number().over(Window.orderBy(*S.ARRIVAL)) + F.lit(first)).cast("bigint"),
-        )
-    else:
-        rows = number_rows(filtered, S.ARRIVAL, "display_pos").where(
-            F.col("display_pos").between(first + 1, first + size)
-        )
+    window = filtered.orderBy(*S.ARRIVAL).offset(first).limit(size)
+    rows = window.withColumn(
+        "display_pos",
+        (F.row_number().over(Window.orderBy(*S.ARRIVAL)) + F.lit(first)).cast("bigint"),
+    )
     # The page count is a scalar subquery over the filtered rows, run once.
     total_pages = order_totals(filtered, size).select("display_pages").scalar()
     return rows.select(

@@ -14,7 +14,7 @@ from orderlake import schemas as S
 from orderlake.functions import json as J
 from orderlake.functions.text import UNKNOWN_STATUS
 from orderlake.operators.sequence import number_rows
-from orderlake.sources.captures import decode_orders, order_elements
+from orderlake.sources.captures import PAGE_COLUMNS, decode_orders, order_elements, parse_pages
 
 
 # DuckDB SQL over the landed tables stating the decoded-order rules: one row
@@ -208,9 +208,8 @@ def products_slim(decoded: DataFrame) -> DataFrame:
     )
 
 
-def slim_orders(decoded: DataFrame) -> DataFrame:
-    """The slim order table: slim fields plus the nested slim products."""
-    return good_orders(decoded).select(
+def _slim_table() -> list:
+    return [
         *S.SLIM_ORDER_COLUMNS,
         F.coalesce(
             F.transform("products", lambda p: F.struct(
@@ -221,7 +220,36 @@ def slim_orders(decoded: DataFrame) -> DataFrame:
             )),
             F.array().cast(f"array<{S.SLIM_PRODUCT}>"),
         ).alias("products"),
-    )
+    ]
+
+
+def slim_orders(decoded: DataFrame) -> DataFrame:
+    """The slim order table: slim fields plus the nested slim products."""
+    return good_orders(decoded).select(*_slim_table())
+
+
+def order_units(captures: DataFrame) -> DataFrame:
+    """Everything that captured pages hold, decoded once: rows of ``unit``
+    'order' carry the slim order table, 'reject' a ``reason`` and the ``raw``
+    text, and 'other' are objects that are not orders.
+
+    A reject is the smallest bad unit: 'bad_json', an HTTP 200 entry whose body
+    is not a JSON object (``row_pos`` null); 'not_object', a list element that
+    is not an object; 'wrong_type', an order with a consumed field of the wrong
+    JSON type or beyond the slim table's types. Entries without a page or a
+    body are left out.
+    """
+    bad_body = F.when((F.col("http_status") == 200) & F.col("doc").isNull(), F.col("body"))
+    units = parse_pages(captures.where(F.col("page").isNotNull())).select(
+        *PAGE_COLUMNS, bad_body.alias("bad_body"), F.posexplode_outer("row_list").alias("row_pos", "element")
+    ).where(F.col("row_pos").isNotNull() | F.col("bad_body").isNotNull())
+    reason = (F.when(F.col("row_pos").isNull(), "bad_json").when(~F.col("is_object"), "not_object")
+              .when(F.col("wrong_type"), "wrong_type"))
+    return decode_orders(units, keep=("bad_body",)).select(
+        F.when(reason.isNotNull(), "reject").when(F.col("is_order"), "order").otherwise("other").alias("unit"),
+        reason.alias("reason"),
+        F.when(reason.isNotNull(), F.coalesce("bad_body", F.to_json("element"))).alias("raw"),
+        *_slim_table())
 
 
 def order_ids(decoded: DataFrame) -> DataFrame:

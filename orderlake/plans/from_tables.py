@@ -114,7 +114,7 @@ def merge_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarantine_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     captures = read_captures(spark, tables_dir)
-    return Q.quarantine_records(captures, O.decoded_orders(captures))
+    return Q.quarantine_records(O.order_units(captures))
 
 
 def classify_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -338,12 +338,10 @@ def slim_orders_build(spark: SparkSession, tables_dir: str) -> DataFrame:
                                   _archives(spark, tables_dir), out).slim
 
 
-def size_reduction(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = new_folder(spark, "slim_orders")
-    return jobs.slim_orders_build(spark, read_captures(spark, tables_dir),
-                                  _archives(spark, tables_dir), out).size.select(
-        "before_bytes", "after_bytes", "saved_bytes", "saved_pct",
-        "before_text", "after_text", "saved_text")
+def size_reduction(spark: SparkSession, tables_dir: str, written: list[str] | str) -> DataFrame:
+    """Bytes of the landed archives against those of the Parquet files under
+    ``written``, the slim table's folders."""
+    return Q.size_reduction(_archives(spark, tables_dir), Q.file_lengths(spark, written, "*.parquet"))
 
 
 def order_id_export(spark: SparkSession, tables_dir: str, run_time: str | None = None) -> DataFrame:

@@ -87,21 +87,23 @@ def slim_orders_build(spark: SparkSession, captures: DataFrame, archives: DataFr
                       out: str) -> SlimBuild:
     """Flatten captured pages into the slim order table, with quarantine.
 
-    Bad bodies, non-object elements and wrongly typed orders go to a rejects
-    table; good orders are written as Parquet keyed by (run_file, entry_pos,
-    row_pos); raw and kept counts are reconciled; bytes before and after are
-    compared.
+    Bodies are decoded once, into a staging table of orders, rejects and other
+    elements. The slim table, the rejects, the reconciliation of raw and kept
+    counts and the sizes before and after all come from what is written.
     """
-    decoded = O.decoded_orders(captures)
-    W.write_parquet(Q.quarantine_records(captures, decoded), f"{out}/rejects")
-    W.write_parquet(O.slim_orders(decoded), f"{out}/slim")
+    W.write_parquet(O.order_units(captures), f"{out}/units")
+    units = spark.read.parquet(f"{out}/units")
+    W.write_parquet(units.where("unit = 'order'").drop("unit", "reason", "raw"), f"{out}/slim")
+    W.write_parquet(Q.quarantine_records(units), f"{out}/rejects")
     slim = spark.read.parquet(f"{out}/slim")
-    reconcile = Q.reconcile_counts(decoded, slim)
+    reconcile = Q.reconcile_counts(units.where("row_pos is not null"), slim)
     W.write_json_table(reconcile.coalesce(1), f"{out}/reconcile")
     size = Q.size_reduction(archives, Q.file_lengths(spark, f"{out}/slim", "*.parquet"))
     W.write_json_table(size.coalesce(1), f"{out}/size")
+    # JSON leaves nulls out, so the schemas are given, not inferred.
     return SlimBuild(slim, spark.read.parquet(f"{out}/rejects"),
-                     spark.read.json(f"{out}/reconcile"), spark.read.json(f"{out}/size"))
+                     spark.read.schema(reconcile.schema).json(f"{out}/reconcile"),
+                     spark.read.schema(size.schema).json(f"{out}/size"))
 
 
 @dataclass
@@ -117,7 +119,7 @@ def order_id_export(spark: SparkSession, captures: DataFrame, out: str,
     W.write_parquet(numbered.select("seq", "order_id"), f"{out}/numbered")
     written = spark.read.parquet(f"{out}/numbered")
     W.write_id_lines(written, f"{out}/ids")
-    manifest = W.write_manifest(spark, f"{out}/ids", "text", f"{out}/manifest", run_time)
+    manifest = W.write_manifest(spark, written, f"{out}/manifest", run_time)
     return IdExport(written, manifest)
 
 

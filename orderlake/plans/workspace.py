@@ -27,7 +27,7 @@ def shared_root(spark: SparkSession) -> str:
         spark.sparkContext.setCheckpointDir(root)
         return spark.sparkContext.getCheckpointDir().rstrip("/")
     master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
+    if master != "local" and not master.startswith("local["):
         raise RuntimeError(
             f"set {CONF_KEY} to a folder shared by the cluster; job outputs and "
             "checkpoints are written there"

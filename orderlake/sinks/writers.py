@@ -32,26 +32,25 @@ def write_ordered_json(df: DataFrame, order: Sequence[str], path: str) -> None:
     write_json_table(df.orderBy(*order), path)
 
 
-def write_manifest(spark: SparkSession, data_path: str, data_format: str, path: str,
+def write_manifest(spark: SparkSession, written: DataFrame, path: str,
                    run_time: str | None = None) -> DataFrame:
-    """One-row manifest: ``count`` of rows written at ``data_path`` and the run
-    time (now, unless given).
-
-    The count is taken from the written data, so the manifest describes what
-    is on storage.
-    """
-    written = spark.read.format(data_format).load(data_path)
+    """One-row manifest: ``count`` of the rows of ``written``, a table read back
+    from storage, and the run time (now, unless given)."""
     stamp = F.lit(run_time) if run_time is not None else F.date_format(
         F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss"
     )
     manifest = written.agg(F.count("*").alias("count")).withColumn("run_time", stamp)
     manifest.coalesce(1).write.mode("overwrite").json(path)
-    return spark.read.json(path)
+    return spark.read.schema(manifest.schema).json(path)
 
 
 def write_id_lines(numbered: DataFrame, path: str, seq: str = "seq", column: str = "order_id") -> None:
-    """One ID per line in ``seq`` order, with nothing else on the line."""
-    numbered.orderBy(seq).select(column).write.mode("overwrite").text(path)
+    """One ID per line in ``seq`` order, with nothing else on the line. Line
+    breaks inside an ID are written as \\n and \\r, and a backslash as two."""
+    line = F.col(column)
+    for mark, written in (("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r")):
+        line = F.replace(line, F.lit(mark), F.lit(written))
+    numbered.orderBy(seq).select(line.alias(column)).write.mode("overwrite").text(path)
 
 
 def write_report(lines: DataFrame, columns: Sequence[str], headers: Sequence[str], path: str,

@@ -3,9 +3,8 @@
 A capture entry's body is parsed once into a VARIANT. Its ``data.rowList`` is
 exploded with positions, and each element is checked and decoded by path.
 Every step is a projection or a generate, one body per row, so decoding
-scales with the number of capture entries and needs no shuffle; the only
-exchange is the optional spread of an under-partitioned scan over the task
-slots (see ``spread``).
+scales with the number of capture entries and needs no shuffle, unless the
+session asks for one (see ``SPREAD_KEY``).
 """
 
 from __future__ import annotations
@@ -20,32 +19,23 @@ from orderlake.sources.tables import read_table
 PAGE_COLUMNS = ["run_file", "feed", "entry_pos", "page", "fetched_at", "http_status"]
 
 
-def read_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "page_captures")
-
+#: Session setting: over how many partitions captures are spread as they are
+#: read. Unset, entries are decoded where they are scanned. Set it when a few
+#: large row groups leave most of a cluster idle.
+SPREAD_KEY = "spark.orderlake.decodePartitions"
 
-def spread(captures: DataFrame) -> DataFrame:
-    """Capture entries spread over every task slot before decoding.
 
-    A landed file whose bodies sit in one row group scans as one partition,
-    and decoding is CPU-bound, so entries are hash-partitioned on their
-    unique (run_file, entry_pos) key when the scan yields fewer partitions
-    than the cluster has task slots. Large inputs already scan as many
-    partitions and are left as they are; streams are left to their source.
-    """
-    if captures.isStreaming:
-        return captures
-    slots = captures.sparkSession.sparkContext.defaultParallelism
-    if captures.rdd.getNumPartitions() >= slots:
-        return captures
-    return captures.repartition(slots, "run_file", "entry_pos")
+def read_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    captures = read_table(spark, tables_dir, "page_captures")
+    partitions = spark.conf.get(SPREAD_KEY, None)
+    return captures.repartition(int(partitions), "run_file", "entry_pos") if partitions else captures
 
 
 def parse_pages(captures: DataFrame) -> DataFrame:
     """Capture entries with ``doc`` (the body as a JSON object, else null) and
     ``row_list`` (``data.rowList`` as an array of VARIANT, else null)."""
     return (
-        spread(captures).withColumn("doc", J.parse_object(F.col("body")))
+        captures.withColumn("doc", J.parse_object(F.col("body")))
         .withColumn("row_list", J.get(F.col("doc"), "$.data.rowList", "array<variant>"))
     )
 
@@ -123,6 +113,9 @@ def _types_ok() -> Column:
     texts += [F.col(f"{o}.{f}") for o in ["buyer", "seller"] for f in ["id", "name", "phone"]]
     ok = _only(_members(texts), _NOT_TEXT) & _only(_members([info[k] for k in _INFO_MONEY]),
                                                     _NOT_NUMBER)
+    # Numbers beyond the slim table's types are wrong, not absent.
+    for name in _INFO_MONEY:
+        ok = ok & J.fits(info[name], "decimal(18,2)")
     for name in _INFO_OBJECTS:
         ok = ok & J.object_ok(info[name])
     ok = ok & _objects_ok(F.col("order.products")) & _objects_ok(F.col("order.activeActions"))
@@ -134,7 +127,8 @@ def _types_ok() -> Column:
         _only(F.transform(products, lambda p: _members([p[k] for k in _PRODUCT_TEXT])), _NOT_TEXT)
         & _only(F.transform(products, lambda p: _members([p["uintPrice"], p["price"]])), _NOT_NUMBER)
         & _only(F.transform(products, lambda p: _members([p["amount"]])), _NOT_INTEGER)
-        & F.forall(products, lambda p: _objects_ok(p["specValues"]))
+        & F.forall(products, lambda p: _objects_ok(p["specValues"]) & J.fits(p["amount"], "int")
+                   & J.fits(p["price"], "decimal(18,2)") & J.fits(p["uintPrice"], "decimal(18,2)"))
         & _only(F.transform(specs, lambda sv: _members([sv[k] for k in _SPEC_TEXT])), _NOT_TEXT)
     )
     action_ok = _only(F.transform("action_fields",
@@ -234,7 +228,7 @@ def _decoded_columns() -> list[Column]:
     ]
 
 
-def decode_orders(elements: DataFrame) -> DataFrame:
+def decode_orders(elements: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Order elements with their type check and typed fields.
 
     Adds ``is_object`` (the element is a JSON object), ``is_order`` (its
@@ -242,9 +236,10 @@ def decode_orders(elements: DataFrame) -> DataFrame:
     wrong JSON type), ``raw_order_id`` (orderId as text, null when absent) and
     the slim fields, with '' for absent text and 0 for absent money, plus
     ``products`` (typed, slim defaults) and raw values needed elsewhere.
+    Columns named in ``keep`` pass through.
     """
     staged = elements.withColumn("order", J.fields(F.col("element"), S.ORDER_SHAPE)).withColumn(
         "info", J.fields(F.col("order.orderInfo"), S.ORDER_INFO_SHAPE)
     )
     staged = staged.select("*", *_once("stage", _stage_columns))
-    return staged.select(*_once("decoded", _decoded_columns))
+    return staged.select(*keep, *_once("decoded", _decoded_columns))

@@ -35,7 +35,7 @@ def scan_request_captures(captures: DataFrame) -> DataFrame:
     with the same case keeps its last value). The host is the last header
     named host in any case; body joins the later lines, each trimmed. The URL
     is https when the host starts with 'api.' or ends with ':443'. Credential
-    and signature headers are dropped. A template without a host gets error
+    and signature headers are dropped. A template without a host, or with a blank one, gets error
     'missing_host' and no URL.
     """
     lines = F.split(F.col("raw_text"), "\r?\n")
@@ -49,7 +49,7 @@ def scan_request_captures(captures: DataFrame) -> DataFrame:
     body_lines = F.when(
         F.col("blank") > 0, F.slice("lines", F.col("blank") + 1, F.greatest(n - F.col("blank"), F.lit(0)))
     ).otherwise(F.array().cast("array<string>"))
-    first = F.split(F.element_at("lines", 1), " ")
+    first = F.array_remove(F.split(F.element_at("lines", 1), " "), "")
     pairs = F.transform(
         F.filter(header_lines, lambda x: x.contains(":")),
         lambda x: F.struct(
@@ -70,6 +70,7 @@ def scan_request_captures(captures: DataFrame) -> DataFrame:
     )
     hosts = F.filter("pairs", lambda p: F.lower(p["name"]) == "host")
     host = F.try_element_at(hosts, F.lit(-1))["value"]
+    host = F.when(host != "", host)
     kept = F.filter(
         last_of_name,
         lambda p: ~F.lower(p["name"]).isin(SECRET_HEADERS)

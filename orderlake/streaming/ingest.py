@@ -8,10 +8,12 @@ start afresh.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from orderlake import schemas as S
 from orderlake.operators import orders as O
 from orderlake.operators import quality as Q
 from orderlake.streaming.archives import read_archive_stream, run_until_caught_up
@@ -20,16 +22,16 @@ from orderlake.streaming.archives import read_archive_stream, run_until_caught_u
 def start_incremental_ingest(spark: SparkSession, landing_dir: str, checkpoint_dir: str,
                              output_dir: str, available_now: bool = True,
                              fmt: str = "json") -> StreamingQuery:
-    """Append the slim orders of newly landed archives to a Parquet table.
+    """Append the orders and rejects of newly landed archives to a Parquet
+    table partitioned by ``unit``.
 
     The Parquet file sink keeps a commit log beside the data, and readers of
     ``output_dir`` see only committed files, so a batch replayed after a
-    failure is written once.
+    failure is written once, its rejects together with its orders.
     """
-    entries = read_archive_stream(spark, landing_dir, fmt)
-    slim = O.slim_orders(O.decoded_orders(entries))
+    units = O.order_units(read_archive_stream(spark, landing_dir, fmt)).where("unit != 'other'")
     writer = (
-        slim.writeStream.format("parquet")
+        units.writeStream.format("parquet").partitionBy("unit")
         .option("checkpointLocation", checkpoint_dir)
         .option("path", output_dir)
         .outputMode("append")
@@ -40,12 +42,28 @@ def start_incremental_ingest(spark: SparkSession, landing_dir: str, checkpoint_d
     return writer.start()
 
 
+def _ingested(spark: SparkSession, output_dir: str, unit: str) -> DataFrame:
+    """Rows of one kind, typed also where nothing has been ingested yet."""
+    schema = O.order_units(spark.createDataFrame([], S.PAGE_CAPTURES)).schema
+    return read_written(spark, output_dir, schema).where(F.col("unit") == unit)
+
+
+def ingested_orders(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The slim order table that ``incremental_ingest`` keeps."""
+    return _ingested(spark, output_dir, "order").drop("unit", "reason", "raw")
+
+
+def ingested_rejects(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The bad units that ``incremental_ingest`` set aside."""
+    return Q.quarantine_records(_ingested(spark, output_dir, "reject"))
+
+
 def incremental_ingest(spark: SparkSession, landing_dir: str, checkpoint_dir: str,
                        output_dir: str, fmt: str = "json") -> DataFrame:
-    """Ingest whatever has landed since the last run, then return the table."""
+    """Ingest whatever has landed since the last run, then return the slim table."""
     run_until_caught_up(start_incremental_ingest(spark, landing_dir, checkpoint_dir,
                                                  output_dir, True, fmt))
-    return spark.read.parquet(output_dir)
+    return ingested_orders(spark, output_dir)
 
 
 def start_streaming_quarantine(spark: SparkSession, landing_dir: str, checkpoint_dir: str,
@@ -58,13 +76,11 @@ def start_streaming_quarantine(spark: SparkSession, landing_dir: str, checkpoint
     exactly one output, once.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        decoded = O.decoded_orders(batch)
-        O.order_slim(decoded).write.mode("overwrite").parquet(f"{slim_dir}/batch_id={batch_id}")
-        Q.quarantine_records(batch, decoded).write.mode("overwrite").parquet(
-            f"{rejects_dir}/batch_id={batch_id}"
-        )
-        batch.unpersist()
+        units = O.order_units(batch).persist()
+        units.where("unit = 'order'").select(*S.SLIM_ORDER_COLUMNS).write.mode("overwrite").parquet(
+            f"{slim_dir}/batch_id={batch_id}")
+        Q.quarantine_records(units).write.mode("overwrite").parquet(f"{rejects_dir}/batch_id={batch_id}")
+        units.unpersist()
 
     writer = (
         read_archive_stream(spark, landing_dir, fmt).writeStream
@@ -77,12 +93,12 @@ def start_streaming_quarantine(spark: SparkSession, landing_dir: str, checkpoint
     return writer.start()
 
 
-def read_batch_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """A table written one folder per micro-batch, without the batch column."""
+def read_written(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A table that a stream writes; empty where it has written nothing yet."""
     try:
-        return spark.read.parquet(path).drop("batch_id")
-    except Exception:
-        if schema is None:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], schema)
 
@@ -92,6 +108,6 @@ def streaming_quarantine(spark: SparkSession, landing_dir: str, checkpoint_dir:
     """Process newly landed archives and return the rejects table."""
     run_until_caught_up(start_streaming_quarantine(
         spark, landing_dir, checkpoint_dir, slim_dir, rejects_dir, True, fmt))
-    return read_batch_table(
+    return read_written(
         spark, rejects_dir, "run_file string, entry_pos int, row_pos int, reason string, raw string"
-    ).select(*Q.REJECT_COLUMNS).where(F.col("reason").isNotNull())
+    ).select(*Q.REJECT_COLUMNS)

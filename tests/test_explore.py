@@ -100,13 +100,12 @@ def test_page_slice_windows(spark):
         X.page_slice(slim, 0)
 
 
-def test_deep_page_slice_uses_distributed_numbering(spark, monkeypatch):
-    rows = [("f/%03d.json" % (i // 10), i % 10, 0, 1, str(1000 - i), "x", "", "", "1") for i in range(61)]
-    slim = _slim(spark, rows)
-    shallow = [tuple(r) for r in X.page_slice(slim, 2, 7).collect()]
-    monkeypatch.setattr(X, "TOP_K_WINDOW", 1)
-    deep = [tuple(r) for r in X.page_slice(slim, 2, 7).collect()]
-    assert sorted(shallow) == sorted(deep)
+@pytest.mark.parametrize("page, kept", [
+    ("3", True), (" 03.0 ", True), ("3.0000000001", False), ("3e0", True), ("1e99999", False), ("NaN", False),
+    ("three", False)])
+def test_page_is_read_exactly(spark, page, kept):
+    slim = _slim(spark, [("a.json", 0, 0, 3, "1", "x", "", "", "1")])
+    assert X.filter_page(slim, page).count() == int(kept)
 
 
 def test_keyset_page_orders_ids_numerically(spark):

@@ -7,6 +7,7 @@ from datetime import datetime, timezone
 from decimal import Decimal
 from zoneinfo import ZoneInfo
 
+import pytest
 from pyspark.sql import functions as F
 
 from orderlake.functions import json as J
@@ -91,20 +92,22 @@ def test_set_key_sorts_and_adds(spark):
     assert json.loads(got[1]) == {"b": [1, 2], "orderId": 'x"y'}
 
 
-def test_json_type_checks(spark):
-    doc = '{"s":"x","i":1,"d":1.5,"o":{},"a":[{}],"m":[{},1],"n":null,"b":true}'
-    df = spark.createDataFrame([(doc,)], "t string").select(F.parse_json("t").alias("v"))
-    v = F.col("v")
-
-    def at(k):
-        return J.get(v, "$." + k, "variant")
-
-    row = df.select(
-        J.text_ok(at("s")).alias("s"), J.text_ok(at("i")).alias("i_text"),
-        J.number_ok(at("d")).alias("d"), J.integer_ok(at("d")).alias("d_int"),
-        J.object_ok(at("o")).alias("o"), J.array_of_objects_ok(at("a")).alias("a"),
-        J.array_of_objects_ok(at("m")).alias("m"), J.text_ok(at("n")).alias("n"),
-        J.text_ok(at("missing")).alias("missing"), J.number_ok(at("b")).alias("b"),
-    ).collect()[0]
-    assert row.asDict() == {"s": True, "i_text": False, "d": True, "d_int": False, "o": True,
-                            "a": True, "m": False, "n": True, "missing": True, "b": False}
+@pytest.mark.parametrize("text, value", [
+    ('{"a":1}', 1), (' \n{"a":1}\t', 1), ('{"a":1,"a":2}', 2), ('{"a":1} xyz', None), ('{"a":1}{"a":2}', None),
+    ('{"a":1},{"a":2}', None), ('{"a":1}]', None), ('{"a":1},2] x', None), ('{"a":1', None), ("[1]", None),
+    ("1", None), ("", None), (None, None)])
+def test_only_whole_objects_parse(spark, text, value):
+    doc = J.parse_object(F.col("t"))
+    row = spark.createDataFrame([(text,)], "t string").select(
+        doc.isNotNull().alias("whole"), J.get(doc, "$.a", "int").alias("a")).first()
+    assert (row.whole, row.a) == (value is not None, value)
+
+
+def test_values_that_a_type_cannot_hold_are_not_absent(spark):
+    doc = '{"big":1e17,"small":2.5,"many":3000000000,"none":null}'
+    v = F.parse_json("t")
+    row = spark.createDataFrame([(doc,)], "t string").select(*(
+        J.fits(J.get(v, "$." + k, "variant"), t).alias(k) for k, t in [
+            ("big", "decimal(18,2)"), ("small", "decimal(18,2)"), ("many", "int"), ("none", "int"), ("gone", "int")]
+    )).first()
+    assert row.asDict() == {"big": False, "small": True, "many": False, "none": True, "gone": True}

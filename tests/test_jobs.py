@@ -101,6 +101,17 @@ def test_slim_build_reconciles_and_measures(spark, scratch_dir):
     written = sum(os.path.getsize(p) for p in glob.glob(os.path.join(scratch_dir, "slim", "*.parquet")))
     assert size["after_bytes"] == written
     assert size["saved_bytes"] == size["before_bytes"] - written
+    none = read_table(spark, FOLDER, "run_archives").limit(0)
+    empty = jobs.slim_orders_build(spark, captures.limit(0), none, os.path.join(scratch_dir, "empty"))
+    assert [r.saved_pct for r in empty.size.collect()] == [None] and empty.slim.count() == 0
+
+
+def test_ids_with_line_breaks_fill_one_line_each(spark, scratch_dir, captures_of):
+    # Made-up IDs with a line break and a backslash.
+    body = json.dumps({"data": {"rowList": [{"orderInfo": {"orderId": i}} for i in ("1\n2", "a\\b", "")]}})
+    export = jobs.order_id_export(spark, captures_of([("f/a.json", 0, 1, 200, body)]), scratch_dir)
+    assert _lines(os.path.join(scratch_dir, "ids"), "part-*") == ["1\\n2", "a\\\\b", ""]
+    assert export.manifest.first()["count"] == 3
 
 
 def test_capture_merge_summary(spark, scratch_dir):

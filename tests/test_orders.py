@@ -104,7 +104,7 @@ def test_wrong_types_are_quarantined_not_kept(spark, captures_of):
     decoded = O.decoded_orders(captures)
     assert [r.order_id for r in O.order_slim(decoded).collect()] == ["1"]
     reasons = sorted((r.entry_pos, r.row_pos, r.reason)
-                     for r in Q.quarantine_records(captures, decoded).collect())
+                     for r in Q.quarantine_records(O.order_units(captures)).collect())
     assert reasons == [(0, 1, "wrong_type"), (0, 2, "wrong_type"), (0, 3, "not_object"),
                        (1, None, "bad_json")]
     ids = sorted(r.order_id for r in O.order_ids(decoded).collect())
@@ -157,11 +157,17 @@ def test_no_python_udfs_in_decoding(spark):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_decoding_shuffles_only_to_spread_entries(spark):
-    plan = T.order_slim(spark, tables_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
-    exchanges = [line for line in plan.splitlines() if "Exchange" in line]
-    assert all("REPARTITION_BY_NUM" in line for line in exchanges)
-    assert len(exchanges) <= 1
+def test_decoding_shuffles_only_when_asked_to(spark):
+    def exchanges():
+        plan = T.order_slim(spark, tables_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+        return [line for line in plan.splitlines() if "Exchange" in line]
+
+    assert exchanges() == []
+    spark.conf.set("spark.orderlake.decodePartitions", "4")
+    try:
+        assert len(exchanges()) == 1
+    finally:
+        spark.conf.unset("spark.orderlake.decodePartitions")
 
 
 def test_status_histogram_sums_to_detail_rows(spark):
@@ -228,3 +234,16 @@ def test_type_check_matches_plain_python(spark, captures_of):
             for i, o in enumerate(orders)}
     assert got == want
     assert sum(want.values()) > 15
+
+
+def test_values_beyond_the_slim_types_are_rejected(spark, captures_of):
+    # Made-up orders: a price and an amount that the slim table cannot hold.
+    orders = ['{"orderInfo":{"orderId":"1","paidPrice":1e17}}',
+              '{"orderInfo":{"orderId":"2"},"products":[{"amount":3000000000}]}', '{"orderInfo":{"orderId":"3"}}']
+    body = '{"code":0,"data":{"rowList":[' + ",".join(orders) + ']}}'
+    captures = captures_of([("f/a.json", 0, 1, 200, body), ("f/a.json", 1, 1, 200, body + " trailing")])
+    units = O.order_units(captures)
+    assert sorted((r.entry_pos, r.row_pos, r.reason) for r in Q.quarantine_records(units).collect() if r.row_pos is not None) == [
+        (0, 0, "wrong_type"), (0, 1, "wrong_type")]
+    assert [r.raw for r in units.where("reason = 'bad_json'").collect()] == [body + " trailing"]
+    assert [r.order_id for r in O.order_slim(O.decoded_orders(captures)).collect()] == ["3"]

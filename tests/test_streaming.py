@@ -47,6 +47,16 @@ def test_incremental_ingest_with_restarts_equals_batch(spark, scratch_dir):
     batch = O.slim_orders(O.decoded_orders(read_captures(spark, FOLDER)))
     assert result.count() == batch.count()
     assert _same(result.drop("products"), batch.drop("products"))
+    units = O.order_units(read_captures(spark, FOLDER))
+    assert _same(I.ingested_rejects(spark, out), Q.quarantine_records(units))
+
+
+def test_ingest_of_an_empty_landing_folder_gives_typed_tables(spark, scratch_dir):
+    landing, out = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "out")
+    os.makedirs(landing)
+    slim = I.incremental_ingest(spark, landing, os.path.join(scratch_dir, "ck"), out)
+    assert slim.columns == O.slim_orders(O.decoded_orders(read_captures(spark, FOLDER))).columns
+    assert slim.count() == 0 and I.ingested_rejects(spark, out).count() == 0
 
 
 def test_streaming_quarantine_splits_units_once(spark, scratch_dir):
@@ -58,8 +68,8 @@ def test_streaming_quarantine_splits_units_once(spark, scratch_dir):
                                          slim_dir, rejects_dir)
     captures = read_captures(spark, FOLDER)
     decoded = O.decoded_orders(captures)
-    assert _same(rejects, Q.quarantine_records(captures, decoded))
-    assert _same(I.read_batch_table(spark, slim_dir), O.order_slim(decoded))
+    assert _same(rejects, Q.quarantine_records(O.order_units(captures)))
+    assert _same(spark.read.parquet(slim_dir).drop("batch_id"), O.order_slim(decoded))
 
 
 def test_stateful_streams_equal_batch(spark, scratch_dir):
