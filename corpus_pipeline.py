@@ -24,21 +24,24 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
+    tables.bound_batches(spark)
     return simhash.drop_near_duplicates(docs)
 
 
 def keep_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A sample with the target shares of sources, languages and topics."""
+    tables.bound_batches(spark)
     return mixing.mix(docs).select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with their packed token ids, checked by decoding them."""
+    tables.bound_batches(spark)
     codec = bpe.BytePairCodec(spark, bpe.read_ranks())
-    ids = docs.select("doc_id", "source", "lang", "text", codec.encode(F.col("text")).alias("ids"))
-    whole = codec.decode(F.col("ids")) == F.coalesce("text", F.lit("")).cast("binary")
-    return ids.withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long")).withColumn(
-        "decodes", whole).select("doc_id", "source", "lang", "n_tokens", "ids", "decodes")
+    coded = docs.select("doc_id", "source", "lang", "text", codec.round_trip(F.col("text")).alias("coded"))
+    return coded.select(
+        "doc_id", "source", "lang", (F.octet_length("coded.ids") / 4).cast("long").alias("n_tokens"), "coded.ids",
+        (F.col("coded.decoded") == F.coalesce("text", F.lit("")).cast("binary")).alias("decodes"))
 
 
 STAGES = [

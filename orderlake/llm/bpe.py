@@ -18,7 +18,7 @@ import base64
 import os
 import re
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -96,6 +96,11 @@ def text_encoder(tokenizer: Tokenizer) -> Callable[[str | None], bytes]:
     return encode
 
 
+def decode_ids(packed: Iterable[bytes | None], tokens: np.ndarray) -> list[bytes]:
+    """The bytes of each list of packed ids, by the table of tokens' bytes."""
+    return [b"".join(tokens[np.frombuffer(ids or b"", "<u4")]) for ids in packed]
+
+
 class BytePairCodec:
     """Encodes and decodes text columns with one vocabulary. The vocabulary is
     broadcast once; its size is that of the tokenizer's file."""
@@ -110,24 +115,28 @@ class BytePairCodec:
     def encode(self, text: Column) -> Column:
         """The ids of each whole text, packed as little-endian unsigned 32-bit
         integers: four bytes a token, the form in which training reads them."""
-        shared = self._tokenizer
+        return self.round_trip(text)["ids"]
 
-        def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            os.environ["TOKENIZERS_PARALLELISM"] = "false"
-            encode = text_encoder(Tokenizer.from_str(shared.value))
+    def round_trip(self, text: Column) -> Column:
+        """A struct of the packed ids and the bytes ``decoded`` from them. Both
+        come from one Python function, so that each task has one worker."""
+        tokenizer, tokens = self._tokenizer, self._tokens
+
+        def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+            encode = text_encoder(Tokenizer.from_str(tokenizer.value))
             for texts in batches:
-                yield texts.map(encode, na_action=None).astype(object)
+                ids = [encode(t) for t in texts]
+                yield pd.DataFrame({"ids": ids, "decoded": decode_ids(ids, tokens.value)}, dtype=object)
 
-        ids.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.Series]}
-        return F.pandas_udf(ids, "binary")(text)
+        both.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
+        return F.pandas_udf(both, "ids binary, decoded binary")(text)
 
     def decode(self, ids: Column) -> Column:
         """The bytes that packed ids stand for; cast to string to read them."""
-        shared = self._tokens
+        tokens = self._tokens
 
         def text(packed: pd.Series) -> pd.Series:
-            tokens = shared.value
-            return pd.Series([b"".join(tokens[np.frombuffer(p or b"", "<u4")]) for p in packed], dtype=object)
+            return pd.Series(decode_ids(packed, tokens.value), dtype=object)
 
         return F.pandas_udf(text, "binary")(ids)
 

@@ -92,7 +92,7 @@ def tokenize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's number of tokens and the digests of its ids and of the
     text they decode to."""
     codec = bpe.BytePairCodec(spark, bpe.read_ranks())
-    return (read(spark, tables_dir, "documents").select("doc_id", codec.encode(F.col("text")).alias("ids"))
-            .withColumn("decoded", codec.decode(F.col("ids")))
-            .select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-                    F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")))
+    return (read(spark, tables_dir, "documents").select("doc_id", codec.round_trip(F.col("text")).alias("coded"))
+            .select("doc_id", (F.octet_length("coded.ids") / 4).cast("long").alias("n_tokens"),
+                    F.sha2("coded.ids", 256).alias("ids_sha256"),
+                    F.sha2("coded.decoded", 256).alias("decoded_sha256")))
