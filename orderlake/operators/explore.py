@@ -1,10 +1,8 @@
 """Browsing slim orders: filters, totals, facets and paging.
 
 Filters are plain predicates, so Catalyst folds unset terms away and pushes
-what it can into the scan. Paging by display page is a top-k
-(``TakeOrderedAndProject``) while the requested window is shallow; deep
-windows number the rows with the distributed ``number_rows`` instead of
-gathering ``offset + size`` rows into one task.
+what it can into the scan. A display page is an ordered window with an offset
+and a limit, which Spark answers with a top-k of offset and size rows.
 """
 
 from __future__ import annotations

@@ -1,6 +1,6 @@
 """Shipments: latest lookup results, enrichment, worklist and reply resolution.
 
-Per-order deduplication is a hash aggregation with a map-side partial
+Per-order deduplication is a aggregation with a map-side partial
 ``max_by``, so a hot order ID is collapsed before the shuffle. Joins to the
 per-order tables are plain equi-joins; adaptive execution turns them into
 broadcast joins at run time only when the measured side is below the
