@@ -62,16 +62,20 @@ def _nearest(profiles: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return ((centres ** 2).sum(1) - 2 * profiles @ centres.T).argmin(1)
 
 
-def fit_topics(docs: DataFrame, topics: int = TOPICS, rounds: int = 5) -> np.ndarray:
-    """Centres of groups of documents with similar words, by k-means over all
-    documents. Each round sends one sum per topic and partition on, and the
-    driver gets one per topic."""
+def profile_of(text: Column) -> Column:
+    """The word profile of each whole text."""
     def profiles(texts: pd.Series) -> pd.Series:
         return pd.Series([_profile(t) for t in texts], dtype=object)
 
-    shared_root(docs.sparkSession)
-    vectors = docs.select(F.pandas_udf(profiles, "array<double>")("text").alias("v")).checkpoint()
-    first = (vectors.groupBy(F.xxhash64("v").alias("h")).agg(F.first("v").alias("v"))
+    return F.pandas_udf(profiles, "array<double>")(text)
+
+
+def fit_topics(vectors: DataFrame, topics: int = TOPICS, rounds: int = 5) -> np.ndarray:
+    """Centres of groups of documents with similar words, by k-means over the
+    column ``profile`` of all documents. Each round sends one sum per topic and
+    partition on, and the driver gets one per topic."""
+    vectors = vectors.select("profile")
+    first = (vectors.groupBy(F.xxhash64("profile").alias("h")).agg(F.first("profile").alias("v"))
              .orderBy("h").limit(topics).toPandas()["v"])
     centres = np.stack([np.asarray(v) for v in first]) if len(first) else _profile("")[None, :]
 
@@ -79,7 +83,7 @@ def fit_topics(docs: DataFrame, topics: int = TOPICS, rounds: int = 5) -> np.nda
         total, n = np.zeros_like(centres), np.zeros(len(centres))
         for pdf in batches:
             if len(pdf):
-                values = np.stack(pdf["v"].to_numpy())
+                values = np.stack(pdf["profile"].to_numpy())
                 topic = _nearest(values, centres)
                 np.add.at(total, topic, values)
                 n += np.bincount(topic, minlength=len(centres))
@@ -96,12 +100,14 @@ def fit_topics(docs: DataFrame, topics: int = TOPICS, rounds: int = 5) -> np.nda
     return centres
 
 
-def topic_of(text: Column, centres: np.ndarray) -> Column:
-    """The number of the topic nearest to each whole text, as a string."""
-    def nearest(texts: pd.Series) -> pd.Series:
-        return pd.Series([str(_nearest(_profile(t)[None, :], centres)[0]) for t in texts], dtype=object)
+def topic_of(value: Column, centres: np.ndarray, profiled: bool = False) -> Column:
+    """The number of the topic nearest to each whole text, or to each profile
+    if ``profiled``, as a string."""
+    def nearest(values: pd.Series) -> pd.Series:
+        return pd.Series([str(_nearest((v if profiled else _profile(v))[None, :], centres)[0]) for v in values],
+                         dtype=object)
 
-    return F.pandas_udf(nearest, "string")(text)
+    return F.pandas_udf(nearest, "string")(value)
 
 
 def rake(cells: np.ndarray, targets: list[np.ndarray], keep: float, rounds: int = 500) -> np.ndarray:
@@ -151,19 +157,29 @@ def mix(docs: DataFrame, targets: dict[str, Target] = TARGETS, topics: int = TOP
         keep: float = KEEP) -> DataFrame:
     """The sampled rows of ``docs`` (doc_id, text and the targets' columns),
     with about ``keep`` of the tokens, and ``mix_tokens``, ``mix_topic`` and ``mix_rate`` added."""
-    topic = topic_of(F.col("text"), fit_topics(docs, topics)) if "topic" in targets else F.lit(None)
-    marked = docs.withColumns({
-        "mix_tokens": F.greatest(F.lit(1), F.coalesce(F.octet_length("text"), F.lit(0)) / 4).cast("long"),
-        "mix_topic": topic.cast("string"),
-    })
-    marked = marked.withColumns({
-        f"_{name}": _category(F.col("mix_topic" if name == "topic" else name), target)
-        for name, target in targets.items()})
-    keys = [f"_{name}" for name in targets]
-    totals = marked.groupBy(keys).agg(F.sum("mix_tokens").alias("tokens")).toPandas()
+    shared_root(docs.sparkSession)
+    tokens = F.greatest(F.lit(1), F.coalesce(F.octet_length("text"), F.lit(0)) / 4).cast("long")
+    by_topic = "topic" in targets
+    keys = {name: f"_{name}" for name in targets}
+
+    def categories(topic: Column) -> dict[str, Column]:
+        return {keys[name]: _category(topic if name == "topic" else F.col(name), target)
+                for name, target in targets.items()}
+
+    # Totals come from a narrow table, so that texts are read twice in all:
+    # for their profiles, and to hand them on.
+    profile = profile_of(F.col("text")) if by_topic else F.lit(None)
+    narrow = docs.select(tokens.alias("tokens"), profile.alias("profile"),
+                         *(F.col(name) for name in targets if name != "topic")).checkpoint()
+    centres = fit_topics(narrow, topics) if by_topic else None
+    known = narrow.withColumns(categories(topic_of(F.col("profile"), centres, profiled=True) if by_topic else F.lit(None)))
+    totals = known.groupBy(*keys.values()).agg(F.sum("tokens").alias("tokens")).toPandas()
+    topic = topic_of(F.col("text"), centres) if by_topic else F.lit(None).cast("string")
+    marked = docs.withColumns({"mix_tokens": tokens, "mix_topic": topic})
     if totals.empty:
-        return marked.withColumn("mix_rate", F.lit(1.0)).drop(*keys)
-    totals["mix_rate"] = keep_rates(totals.rename(columns=dict(zip(keys, targets))), targets, keep)
-    rates = docs.sparkSession.createDataFrame(totals[[*keys, "mix_rate"]])
+        return marked.withColumn("mix_rate", F.lit(1.0))
+    totals["mix_rate"] = keep_rates(totals.rename(columns={key: name for name, key in keys.items()}), targets, keep)
+    rates = docs.sparkSession.createDataFrame(totals[[*keys.values(), "mix_rate"]])
     draw = F.shiftrightunsigned(F.xxhash64(F.lit("mix"), "doc_id", "text"), 11) / F.lit(float(1 << 53))
-    return marked.join(F.broadcast(rates), keys).where(draw < F.col("mix_rate")).drop(*keys)
+    return (marked.withColumns(categories(F.col("mix_topic"))).join(F.broadcast(rates), [*keys.values()])
+            .where(draw < F.col("mix_rate")).drop(*keys.values()))
