@@ -12,7 +12,9 @@ block at least, so every link lies inside some shard. Each shard is searched
 with a vantage-point tree: its fingerprints are split at the median Hamming
 distance from a vantage point, and by the triangle inequality only those
 within ``max_bits`` of the boundary are needed on both sides. A search returns
-each member's link to its group inside the shard, never all pairs.
+each member's link to its group inside the shard, never all pairs. A shard of
+more than ``SLICE`` fingerprints is cut into slices, and every two of them are
+searched by a task of their own, so no task grows with the data.
 
 A tree over whole words alone would be exact too, but fingerprints of
 unrelated texts lie 32 bits apart give or take 4, so a search ball of radius 4
@@ -38,6 +40,9 @@ from orderlake.plans.workspace import shared_root
 #: Fingerprints compared with each other directly, in the leaves of a tree.
 LEAF = 1024
 
+#: Most fingerprints in a slice of a shard; one task searches two slices.
+SLICE = 1 << 16
+
 
 def simhash(text: Column, shingle_words: int = 4) -> Column:
     """The fingerprint of each whole text as a signed 64-bit integer."""
@@ -141,7 +146,7 @@ def _shard_search(max_bits: int, leaf: int):
     return links
 
 
-def near_links(nodes: DataFrame, max_bits: int = 4, leaf: int = LEAF) -> DataFrame:
+def near_links(nodes: DataFrame, max_bits: int = 4, leaf: int = LEAF, slice_size: int = SLICE) -> DataFrame:
     """Links (a, b) that connect all fingerprints within ``max_bits`` bits:
     each pair is joined directly or over other links. ``nodes`` has one row
     per distinct fingerprint."""
@@ -152,6 +157,14 @@ def near_links(nodes: DataFrame, max_bits: int = 4, leaf: int = LEAF) -> DataFra
         for k, (low, high) in enumerate(zip(cuts, cuts[1:]))
     ] if max_bits else [F.col("fingerprint")]
     dealt = nodes.select("fingerprint", F.explode(F.array(*blocks)).alias("shard"))
+    # One row per full slice at most: small enough to send to every executor.
+    large = dealt.groupBy("shard").agg(F.ceil(F.count("*") / slice_size).alias("slices")).where("slices > 1")
+    own = F.pmod(F.xxhash64("fingerprint"), "slices")
+    mates = F.filter(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1), lambda mate: mate != own)
+    # A hash names each two slices; should two names agree, more is compared.
+    tasks = F.when(F.col("slices").isNull(), F.array("shard")).otherwise(F.transform(
+        mates, lambda mate: F.xxhash64("shard", F.least(own, mate), F.greatest(own, mate))))
+    dealt = dealt.join(F.broadcast(large), "shard", "left").select("fingerprint", F.explode(tasks).alias("shard"))
     return (dealt.repartition("shard").sortWithinPartitions("shard")
             .mapInPandas(_shard_search(max_bits, leaf), "a long, b long"))
 

@@ -64,8 +64,8 @@ def test_fingerprints_and_groups_match_all_pairs(spark, texts):
     assert [got[k].component_id - 100 for k, _ in rows] == plain_groups(prints, 4)
 
 
-@pytest.mark.parametrize("leaf", [16, 1024])
-def test_trees_find_every_link_of_dense_and_sparse_shards(spark, leaf):
+@pytest.mark.parametrize("leaf,slice_size", [(16, 10_000), (1024, 10_000), (16, 60)])
+def test_trees_find_every_link_of_dense_and_sparse_shards(spark, leaf, slice_size):
     rng = np.random.default_rng(5)
     centre = rng.integers(0, 2 ** 63, 6)
     prints = {int(c) for c in centre}
@@ -74,7 +74,7 @@ def test_trees_find_every_link_of_dense_and_sparse_shards(spark, leaf):
         prints.add(int(centre[rng.integers(6)]) ^ sum(1 << int(b) for b in flips))
     prints = sorted(prints)
     signed = [(p - 2 ** 64 if p >= 2 ** 63 else p,) for p in prints]
-    links = simhash.near_links(spark.createDataFrame(signed, "fingerprint long"), 4, leaf)
+    links = simhash.near_links(spark.createDataFrame(signed, "fingerprint long"), 4, leaf, slice_size)
     roots = {r.node: r.root for r in connected_components(links).collect()}
     want = plain_groups(prints, 4)
     got = [roots.get(s, s) for s, in signed]
