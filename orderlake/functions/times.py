@@ -28,15 +28,23 @@ def _local_time(seconds: Column, tz: str) -> Column:
     return F.when(F.year(local).between(1, 9999), local)
 
 
+def _epoch_text(text: Column, tz: str) -> Column:
+    """Wall-clock time for text that is all ASCII digits and in range, else null."""
+    return _local_time(F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("bigint")), tz)
+
+
+def epoch_text_to_date(text: Column, tz: str = DEFAULT_TZ) -> Column:
+    """The date in ``tz`` of an all-digit epoch-seconds text, else null."""
+    return _epoch_text(text, tz).cast("date")
+
+
 def epoch_text_to_local(text: Column, tz: str = DEFAULT_TZ) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` in ``tz`` for an all-digit epoch-seconds text.
 
     Text that is not all ASCII digits, or whose year falls outside 1 to 9999
     (a millisecond value, say), is returned unchanged.
     """
-    digits = F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("bigint"))
-    local = _local_time(digits, tz)
-    return F.coalesce(local.cast("string"), text)
+    return F.coalesce(_epoch_text(text, tz).cast("string"), text)
 
 
 def epoch_text_to_display(text: Column, tz: str = DEFAULT_TZ) -> Column:

@@ -63,6 +63,14 @@ def capture_rows(orders: DataFrame) -> DataFrame:
     )
 
 
+def latest_capture(orders: DataFrame, columns: list[str]) -> DataFrame:
+    """The current capture of every non-empty order ID: the columns of the
+    current-orders table but its count, and ``columns``."""
+    best = orders.where(F.col("order_id") != "").groupBy("order_id").agg(
+        F.max(F.struct(*_CAPTURE, *columns)).alias("c"))
+    return best.select("order_id", "c.*")
+
+
 def merge_current_orders(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     """The current-orders table after merging a batch of captured orders."""
     incoming = capture_rows(batch)

@@ -87,6 +87,41 @@ from resolved
 """
 
 
+# DuckDB SQL stating what parcel_timelines returns.
+PARCEL_TIMELINES_SQL = """
+with docs as (
+  select distinct seq, case when json_valid(body) and json_type(body::json) = 'OBJECT' then body::json end as doc
+  from tracking_replies
+), parcels as (
+  select seq, i, json_extract(doc, '$.data[' || i || ']') as p
+  from (select *, unnest(range(json_array_length(doc, '$.data')::bigint)) as i
+        from docs where json_type(doc, '$.data') = 'ARRAY')
+), named as (
+  select *, json_extract_string(p, '$.expressNo') as express_no
+  from parcels where json_type(p, '$.expressNo') = 'VARCHAR' and json_extract_string(p, '$.expressNo') <> ''
+), newest as (
+  select express_no, arg_max(p, {'s': seq, 'i': -i}) as p from named group by express_no
+), events as (
+  select distinct express_no, json_extract_string(t, '$.time') as time,
+         coalesce(json_extract_string(t, '$.desc'), '') as descr
+  from (select express_no, unnest(json_extract(p, '$.traces[*]')) as t
+        from named where json_type(p, '$.traces') = 'ARRAY')
+  where json_type(t, '$.time') = 'VARCHAR'
+    and regexp_full_match(json_extract_string(t, '$.time'), '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+    and try_cast(json_extract_string(t, '$.time') as timestamp) is not null
+), summed as (
+  select express_no, count(*) as events, min(time) as first_time, max(time) as last_time,
+         arg_max(descr, {'t': time, 'd': descr}) as last_desc
+  from events group by express_no
+)
+select n.express_no, coalesce(json_extract_string(n.p, '$.companyName'), '') as company_name,
+       case when json_type(n.p, '$.isArrived') = 'BOOLEAN' then cast(n.p->>'$.isArrived' as boolean) end as is_arrived,
+       coalesce(s.events, 0) as events, s.first_time, s.last_time, s.last_desc,
+       date_diff('second', cast(s.first_time as timestamp), cast(s.last_time as timestamp)) as transit_seconds
+from newest n left join summed s using (express_no)
+"""
+
+
 def latest_logistics(logistics: DataFrame) -> DataFrame:
     """One row per order ID: the row with the largest ``pos``, even when blank."""
     latest = logistics.groupBy("order_id").agg(
@@ -173,3 +208,22 @@ def upsert_logistics(target: DataFrame, batch: DataFrame) -> DataFrame:
         (F.col("from_batch") if "from_batch" in target.columns else F.lit(False)).alias("from_batch"),
     )
     return kept.unionByName(newest)
+
+
+def parcel_timelines(events: DataFrame) -> DataFrame:
+    """One timeline per tracking number from the events of all logged replies.
+
+    Repeated events count once; they collapse in a first aggregation, so a
+    parcel that was asked for again and again is small before it is summed up.
+    Carrier and arrival come from the parcel's latest mention.
+    """
+    latest = F.max(F.struct("mention", "company_name", "is_arrived"))
+    distinct = events.groupBy("express_no", "time", "desc").agg(latest.alias("m"))
+    parcels = distinct.groupBy("express_no").agg(
+        F.max("m").alias("m"), F.count("time").alias("events"), F.min("time").alias("first_time"),
+        F.max(F.when(F.col("time").isNotNull(), F.struct("time", "desc"))).alias("last"))
+    first, last = (F.col(c).cast("timestamp_ntz") for c in ("first_time", "last.time"))
+    return parcels.select(
+        "express_no", "m.company_name", "m.is_arrived", "events", "first_time",
+        F.col("last.time").alias("last_time"), F.col("last.desc").alias("last_desc"),
+        F.timestamp_diff("SECOND", first, last).alias("transit_seconds"))

@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 
 from orderlake import schemas as S
 from orderlake.functions.times import DEFAULT_TZ
-from orderlake.operators import current as C
 from orderlake.operators import explore as X
+from orderlake.operators import history as H
 from orderlake.operators import logistics as L
 from orderlake.operators import orders as O
 from orderlake.operators import pages as P
 from orderlake.operators import quality as Q
 from orderlake.operators import reports as R
+from orderlake.operators import sales as SA
 from orderlake.operators import statuses as ST
 from orderlake.operators import walk as W
 from orderlake.operators.display import order_display as _order_display
@@ -264,14 +265,43 @@ def shipment_success_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.shipment_success_rate(resolve_shipments(spark, tables_dir))
 
 
-def upsert_logistics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge freshly resolved shipments into the landed logistics results and
-    store the merged table."""
-    target = L.latest_logistics(TR.scan_logistics(spark, tables_dir))
-    merged = L.upsert_logistics(target, resolve_shipments(spark, tables_dir))
-    out = new_folder(spark, "logistics")
-    merged.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+def upsert_logistics(spark: SparkSession, tables_dir: str, stored: str | None = None) -> DataFrame:
+    """Merge freshly resolved shipments into the logistics table at ``stored``,
+    or into the landed lookup results when there is none yet."""
+    target = (spark.read.parquet(stored) if stored is not None
+              else L.latest_logistics(TR.scan_logistics(spark, tables_dir)))
+    return jobs.logistics_merge(spark, target, resolve_shipments(spark, tables_dir), new_folder(spark, "logistics"))
+
+
+def parcel_timelines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.parcel_timelines(TR.parcel_events(TR.read_tracking_replies(spark, tables_dir)))
+
+
+# Sales and history.
+
+def product_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return SA.product_sales(O.products_slim(_decoded(spark, tables_dir)))
+
+
+def seller_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return SA.seller_totals(_slim(spark, tables_dir))
+
+
+def daily_sales(spark: SparkSession, tables_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    return SA.daily_sales(O.good_orders(_decoded(spark, tables_dir)), tz)
+
+
+def price_basis_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return SA.price_basis_audit(_decoded(spark, tables_dir))
+
+
+def order_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return H.order_status_history(O.good_orders(_decoded(spark, tables_dir)))
+
+
+def lost_order_ids(spark: SparkSession, tables_dir: str, limit: int = P.API_PAGE_LIMIT) -> DataFrame:
+    captured = _decoded(spark, tables_dir).where("is_order").select("feed", F.col("raw_order_id").alias("order_id"))
+    return H.lost_order_ids(PR.read_fetch_progress(spark, tables_dir), captured, limit)
 
 
 # Reports.
@@ -305,13 +335,11 @@ def approx_distinct_order_ids(spark: SparkSession, tables_dir: str) -> DataFrame
     return R.approx_distinct_order_ids(ids)
 
 
-def current_orders_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge every capture into a fresh current-orders table and store it."""
-    good = O.good_orders(_decoded(spark, tables_dir))
-    merged = C.merge_current_orders(None, good)
-    out = new_folder(spark, "current_orders")
-    merged.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+def current_orders_upsert(spark: SparkSession, tables_dir: str, stored: str | None = None) -> DataFrame:
+    """Merge the captured archives into the current-orders table at ``stored``,
+    or into a new one."""
+    return jobs.current_orders_merge(spark, read_captures(spark, tables_dir),
+                                     new_folder(spark, "current_orders"), stored)
 
 
 # Requests and progress.

@@ -2,18 +2,21 @@
 
 Each job writes its outputs under ``out`` and returns the written tables as
 DataFrames read back from storage, which also cuts the lineage of whatever
-runs after it.
+runs after it. Outputs are never replaced: a job fails when the folder already
+holds an earlier run's.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake import schemas as S
 from orderlake.functions.times import DEFAULT_TZ
+from orderlake.operators import current as C
 from orderlake.operators import explore as X
 from orderlake.operators import logistics as L
 from orderlake.operators import orders as O
@@ -24,6 +27,7 @@ from orderlake.operators import statuses as ST
 from orderlake.operators.display import order_display
 from orderlake.operators.sequence import number_rows
 from orderlake.sinks import writers as W
+from orderlake.sources.archive_files import read_archive_files, read_logistics_document
 from orderlake.sources.progress import scan_status_index
 from orderlake.sources.tracking import scan_express_responses
 
@@ -62,12 +66,11 @@ def capture_merge(spark: SparkSession, captures: DataFrame, archives: DataFrame,
                   out: str) -> MergeResult:
     """Merge all capture entries into one page table and write a merge summary.
 
-    Archives are read with an explicit schema; the merged pages are written
-    sorted by archive file name and entry, without deduplication.
+    Archives are read with an explicit schema. The merged pages are written
+    where they were read, without deduplication and without a shuffle of the
+    bodies; their order is that of the columns run_file and entry_pos.
     """
-    merged = P.capture_merge(captures).repartitionByRange("run_file", "entry_pos") \
-        .sortWithinPartitions("run_file", "entry_pos")
-    W.write_parquet(merged, f"{out}/pages")
+    W.write_parquet(P.capture_merge(captures).sortWithinPartitions("run_file", "entry_pos"), f"{out}/pages")
     pages = spark.read.parquet(f"{out}/pages")
     flattened = O.flatten_pages(O.decoded_orders(pages))
     summary = P.merge_summary(archives, captures, flattened)
@@ -175,7 +178,7 @@ class ShipmentLookup:
 def shipment_lookup(spark: SparkSession, captures: DataFrame, replies: DataFrame,
                     out: str, template: str = L.DEFAULT_LOOKUP_TEMPLATE) -> ShipmentLookup:
     """Resolve tracking numbers for all orders awaiting receipt from the reply
-    log, report the success rate and write the logistics results in pos order."""
+    log; write the logistics results in pos order and the success rate."""
     worklist = L.shipment_worklist(O.status_index(O.decoded_orders(captures)), template)
     W.write_parquet(worklist, f"{out}/worklist")
     worklist = spark.read.parquet(f"{out}/worklist")
@@ -187,7 +190,8 @@ def shipment_lookup(spark: SparkSession, captures: DataFrame, replies: DataFrame
         f"{out}/logistics_results",
     )
     rate = L.shipment_success_rate(resolved)
-    return ShipmentLookup(resolved, worklist, rate)
+    W.write_json_table(rate, f"{out}/success_rate")
+    return ShipmentLookup(resolved, worklist, spark.read.schema(rate.schema).json(f"{out}/success_rate"))
 
 
 @dataclass
@@ -209,7 +213,47 @@ def line_item_report(spark: SparkSession, captures: DataFrame, logistics: DataFr
     W.write_report(lines, R.LINE_COLUMNS[4:], R.REPORT_HEADERS, f"{out}/csv",
                    order=["run_file", "entry_pos", "row_pos", "line_pos"])
     summary = R.export_summary(lines, logistics)
-    return LineReport(lines, summary, f"{out}/csv")
+    W.write_json_table(summary, f"{out}/summary")
+    return LineReport(lines, spark.read.schema(summary.schema).json(f"{out}/summary"), f"{out}/csv")
+
+
+def report_from_files(spark: SparkSession, archives: str | Sequence[str], logistics: str | None, out: str,
+                      tz: str = DEFAULT_TZ, run_file: Column | None = None) -> LineReport:
+    """The line-item report from run archive files and a lookup document, if
+    there is one. Archives that cannot be read are listed in ``rejects``."""
+    files = read_archive_files(spark, archives, run_file)
+    W.write_parquet(files.rejects, f"{out}/rejects")
+    results = (read_logistics_document(spark, logistics) if logistics is not None else spark.createDataFrame(
+        [], "pos long, order_id string, express_no string, company_name string"))
+    return line_item_report(spark, files.captures, results, out, tz)
+
+
+def current_orders_merge(spark: SparkSession, captures: DataFrame, out: str,
+                         stored: str | None = None) -> DataFrame:
+    """Merge captured archives into a current-orders table.
+
+    ``stored`` is the folder of an earlier merge, ``out`` gets the merged
+    state: ``orders`` with one row per order ID and ``archives`` with the
+    archives counted so far. Archives that were merged before are skipped
+    undecoded, so repeating a batch changes nothing, counts included; an
+    archive must therefore arrive whole.
+    """
+    archives, current = captures.select("run_file").distinct(), None
+    if stored is not None:
+        current, merged = (spark.read.parquet(f"{stored}/{name}") for name in ("orders", "archives"))
+        captures = captures.join(merged, "run_file", "left_anti")
+        archives = archives.union(merged).distinct()
+    orders = C.merge_current_orders(current, O.good_orders(O.decoded_orders(captures)))
+    W.write_parquet(orders, f"{out}/orders")
+    W.write_parquet(archives, f"{out}/archives")
+    return spark.read.parquet(f"{out}/orders")
+
+
+def logistics_merge(spark: SparkSession, stored: DataFrame, batch: DataFrame, out: str) -> DataFrame:
+    """Merge a batch of lookup results into a stored logistics table and write
+    the merged table to ``out``; repeating a batch changes nothing."""
+    W.write_parquet(L.upsert_logistics(stored, batch), out)
+    return spark.read.parquet(out)
 
 
 @dataclass

@@ -57,6 +57,10 @@ PRODUCT_SHAPE = (
 SPEC_SHAPE = "struct<id:variant, name:variant, value:variant, color:variant, labelColor:variant>"
 ACTION_SHAPE = "struct<action:variant, actionName:variant>"
 PARCEL_SHAPE = "struct<companyCode:variant, expressNo:variant, companyName:variant>"
+TRACED_PARCEL_SHAPE = (
+    "struct<expressNo:variant, companyName:variant, isArrived:variant, traces:variant>"
+)
+TRACE_SHAPE = "struct<time:variant, desc:variant>"
 
 # Output shapes shared by several operators.
 SPEC_VALUE = "struct<name:string,value:string,color:string,label_color:string>"

@@ -16,12 +16,12 @@ SHEET_ROWS = 1_048_575
 
 
 def write_parquet(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
 
 
 def write_json_table(df: DataFrame, path: str) -> None:
     """JSON Lines in UTF-8; non-ASCII text is written as is, not escaped."""
-    df.write.mode("overwrite").option("encoding", "UTF-8").json(path)
+    df.write.option("encoding", "UTF-8").json(path)
 
 
 def write_ordered_json(df: DataFrame, order: Sequence[str], path: str) -> None:
@@ -40,7 +40,7 @@ def write_manifest(spark: SparkSession, written: DataFrame, path: str,
         F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss"
     )
     manifest = written.agg(F.count("*").alias("count")).withColumn("run_time", stamp)
-    manifest.coalesce(1).write.mode("overwrite").json(path)
+    manifest.coalesce(1).write.json(path)
     return spark.read.schema(manifest.schema).json(path)
 
 
@@ -50,7 +50,7 @@ def write_id_lines(numbered: DataFrame, path: str, seq: str = "seq", column: str
     line = F.col(column)
     for mark, written in (("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r")):
         line = F.replace(line, F.lit(mark), F.lit(written))
-    numbered.orderBy(seq).select(line.alias(column)).write.mode("overwrite").text(path)
+    numbered.orderBy(seq).select(line.alias(column)).write.text(path)
 
 
 def write_report(lines: DataFrame, columns: Sequence[str], headers: Sequence[str], path: str,
@@ -66,8 +66,7 @@ def write_report(lines: DataFrame, columns: Sequence[str], headers: Sequence[str
     if order:
         shown = shown.orderBy(*order).drop(*[c for c in order if c not in headers])
     (
-        shown.write.mode("overwrite")
-        .option("header", True)
+        shown.write.option("header", True)
         .option("escape", '"')
         .option("encoding", "UTF-8")
         .option("ignoreLeadingWhiteSpace", False)

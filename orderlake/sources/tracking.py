@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake import schemas as S
@@ -51,6 +51,37 @@ def scan_express_responses(replies: DataFrame) -> DataFrame:
     ).withColumn("parcel_count", F.size("parcels"))
 
 
+def parcel_events(replies: DataFrame) -> DataFrame:
+    """One row per event of every parcel with a tracking number, and one with a
+    null ``time`` for a parcel without events.
+
+    ``mention`` orders mentions of a parcel: by the reply's ``seq``, within a
+    reply the first one is largest. An event is an object whose time is a valid
+    ``yyyy-MM-dd HH:mm:ss`` text; an absent description is ''.
+    """
+    def text_of(v: Column) -> Column:
+        return F.when(F.schema_of_variant(v) == "STRING", J.get(v, "$", "string"))
+
+    data = J.get(J.parse_object(F.col("body")), "$.data", "array<variant>")
+    parcels = replies.select("seq", F.posexplode(data).alias("place", "parcel")).select(
+        "seq", "place", J.fields(F.col("parcel"), S.TRACED_PARCEL_SHAPE).alias("p"))
+    named = parcels.select(
+        text_of(F.col("p.expressNo")).alias("express_no"),
+        F.struct("seq", -F.col("place")).alias("mention"),
+        F.coalesce(J.get(F.col("p.companyName"), "$", "string"), F.lit("")).alias("company_name"),
+        F.when(F.schema_of_variant("p.isArrived") == "BOOLEAN", J.get(F.col("p.isArrived"), "$", "boolean"))
+        .alias("is_arrived"),
+        F.transform(J.as_array(F.col("p.traces")), lambda t: J.fields(t, S.TRACE_SHAPE)).alias("traces"),
+    ).where("express_no != ''")
+    events = F.transform("traces", lambda t: F.struct(
+        text_of(t["time"]).alias("time"),
+        F.coalesce(J.get(t["desc"], "$", "string"), F.lit("")).alias("desc")))
+    valid = F.filter(events, lambda e: e["time"].rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z")
+                     & e["time"].try_cast("timestamp_ntz").isNotNull())
+    return named.select("express_no", "mention", "company_name", "is_arrived",
+                        F.explode_outer(valid).alias("e")).select("*", "e.time", "e.desc").drop("e")
+
+
 def scan_logistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landed lookup results with '' for null fields; no table, no rows."""
     results = read_optional_table(spark, tables_dir, "logistics_results")

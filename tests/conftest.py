@@ -7,11 +7,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
-DATA_ROOT = os.environ["TEST_DATA_DIR"]
+DATA_ROOT = os.environ.get("TEST_DATA_DIR")
 
 
 def tables_dir(name: str) -> str:
     """A table folder under the test data root: 'sf0.001', 'sf0.01', 'odd' ..."""
+    if DATA_ROOT is None:
+        pytest.skip("set TEST_DATA_DIR to the folder of the test tables", allow_module_level=True)
     return os.path.join(DATA_ROOT, name)
 
 

@@ -50,11 +50,11 @@ def test_line_item_report_csv(spark, scratch_dir):
 
 def test_report_files_hold_at_most_a_sheet(spark, scratch_dir):
     df = spark.range(25).select(F.col("id").cast("string").alias("a"), F.lit(" x ").alias("b"))
-    W.write_report(df, ["a", "b"], ["A", "B"], scratch_dir, order=["a"], max_rows=10)
-    sizes = [len(_lines(scratch_dir, os.path.basename(p))) - 1
-             for p in glob.glob(os.path.join(scratch_dir, "*.csv"))]
+    out = os.path.join(scratch_dir, "report")
+    W.write_report(df, ["a", "b"], ["A", "B"], out, order=["a"], max_rows=10)
+    sizes = [len(_lines(out, os.path.basename(p))) - 1 for p in glob.glob(os.path.join(out, "*.csv"))]
     assert sum(sizes) == 25 and max(sizes) <= 10
-    assert all(line.endswith(" x ") for line in _lines(scratch_dir, "*.csv")[1:2])
+    assert all(line.endswith(" x ") for line in _lines(out, "*.csv")[1:2])
 
 
 def test_order_id_export_lines_and_manifest(spark, scratch_dir):
@@ -134,13 +134,64 @@ def test_current_orders_merge_is_order_free(spark):
     good.unpersist()
 
 
+def test_files_on_disk_become_a_report(spark, scratch_dir):
+    # Made-up archives: a whole one, one cut off in the middle and one without responses.
+    order = {"orderInfo": {"orderId": "7", "createdAt": "0", "status": {"name": "已发货"}},
+             "products": [{"productName": "cup", "price": 2.5, "amount": 2}]}
+    whole = json.dumps({"summary": {}, "responses": [
+        {"timestamp": "2026-01-01T00:00:00", "response": {"code": 0}},
+        {"page": 1, "timestamp": "2026-01-01T00:00:01", "response": {"code": 0, "data": {"rowList": [order]}}}]})
+    os.makedirs(os.path.join(scratch_dir, "in", "feed_a"))
+    for name, text in [("a.json", whole), ("b.json", whole[:len(whole) // 2]), ("c.json", '{"summary": {}}')]:
+        with open(os.path.join(scratch_dir, "in", "feed_a", name), "w", encoding="utf-8") as handle:
+            handle.write(text)
+    found = os.path.join(scratch_dir, "found.json")
+    with open(found, "w", encoding="utf-8") as handle:
+        json.dump({"results": [{"orderId": "7", "expressNo": "1"}, {"orderId": "7", "expressNo": "2"}]}, handle)
+    report = jobs.report_from_files(spark, os.path.join(scratch_dir, "in"), found, os.path.join(scratch_dir, "out"))
+    line = report.lines.collect()
+    assert [(r.run_file, r.entry_pos, r.order_id, r.express_no, float(r.line_amount)) for r in line] == [
+        ("feed_a/a.json", 1, "7", "2", 5.0)]
+    rejects = spark.read.parquet(os.path.join(scratch_dir, "out", "rejects")).collect()
+    assert [os.path.basename(r.source_file) for r in rejects] == ["b.json"]
+    assert len(_lines(report.csv_dir, "*.csv")) == 2
+    alone = jobs.report_from_files(spark, os.path.join(scratch_dir, "in"), None, os.path.join(scratch_dir, "alone"))
+    assert [r.express_no for r in alone.lines.collect()] == [""]
+
+
+def test_merges_into_stored_orders_are_safe_to_repeat(spark, scratch_dir):
+    captures = read_captures(spark, FOLDER)
+    full = jobs.current_orders_merge(spark, captures, f"{scratch_dir}/full")
+    names = sorted(r.run_file for r in captures.select("run_file").distinct().collect())
+    late = F.col("run_file").isin(names[::2])
+    stored = None
+    for step, batch in enumerate([captures.where(late), captures.where(~late), captures.where(late)]):
+        out = f"{scratch_dir}/step{step}"
+        merged = jobs.current_orders_merge(spark, batch, out, stored)
+        stored = out
+    assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, full.collect()))
+    assert spark.read.parquet(f"{stored}/archives").count() == len(names)
+
+
+def test_merged_logistics_keep_the_newest_results(spark, scratch_dir):
+    # Made-up lookup results; the newest one of order b is blank.
+    stored = spark.createDataFrame([("a", "1", "x"), ("b", "2", "y")], "order_id string, express_no string, company_name string")
+    batch = spark.createDataFrame([(0, "b", "3", "z"), (1, "b", "", ""), (2, "c", "4", "w")],
+                                  "pos long, order_id string, express_no string, company_name string")
+    once = jobs.logistics_merge(spark, stored, batch, f"{scratch_dir}/once")
+    twice = jobs.logistics_merge(spark, once, batch, f"{scratch_dir}/twice")
+    want = [("a", "1", "x", False), ("b", "", "", True), ("c", "4", "w", True)]
+    assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect())) == want
+
+
 def test_report_round_trips_odd_text(spark, scratch_dir):
     # Made-up product names with separators, quotes, line breaks and padding.
     names = ['a,b', 'say "hi"', "two\nlines", "  padded  ", "　全角　", "😀", ""]
     df = spark.createDataFrame([(str(i), n) for i, n in enumerate(names)], "k string, name string")
-    W.write_report(df, ["k", "name"], ["编号", "名称"], scratch_dir, order=["k"])
+    out = os.path.join(scratch_dir, "report")
+    W.write_report(df, ["k", "name"], ["编号", "名称"], out, order=["k"])
     rows = []
-    for path in sorted(glob.glob(os.path.join(scratch_dir, "*.csv"))):
+    for path in sorted(glob.glob(os.path.join(out, "*.csv"))):
         with open(path, encoding="utf-8", newline="") as handle:
             reader = csv.reader(handle)
             assert next(reader) == ["编号", "名称"]

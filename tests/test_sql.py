@@ -6,7 +6,9 @@ import duckdb
 import pytest
 
 from conftest import tables_dir
-from orderlake.operators import current, display, explore, logistics, orders, pages, quality, reports, statuses
+from orderlake.operators import (
+    current, display, explore, history, logistics, orders, pages, quality, reports, sales, statuses,
+)
 from orderlake.plans import from_tables as T
 from orderlake.plans import jobs
 from orderlake.sources import progress, tracking
@@ -63,6 +65,13 @@ CASES = [
     ("page_slice", explore.PAGE_SLICE_SQL),
     ("keyset_page", explore.KEYSET_PAGE_SQL),
     ("current_orders_upsert", current.CURRENT_ORDERS_UPSERT_SQL),
+    ("product_sales", sales.PRODUCT_SALES_SQL),
+    ("seller_totals", sales.SELLER_TOTALS_SQL),
+    ("daily_sales", sales.DAILY_SALES_SQL),
+    ("price_basis_audit", sales.PRICE_BASIS_AUDIT_SQL),
+    ("order_status_history", history.ORDER_STATUS_HISTORY_SQL),
+    ("lost_order_ids", history.LOST_ORDER_IDS_SQL),
+    ("parcel_timelines", logistics.PARCEL_TIMELINES_SQL),
 ]
 
 
