@@ -10,7 +10,9 @@ and text, so a repeated run keeps the same documents.
 
 A target names the categories that matter and the share of each; all others
 form one further category, so the table of cells on the driver never has more
-than the product of the targets' lengths plus one. A number instead of shares
+than the product of the targets' lengths plus one. The others' share may be None: they
+keep their present share, and the named ones are scaled to the rest. A target
+that does not list the others wants none of them. A number instead of shares
 stands for the present shares raised to that power: below 1 it lifts small
 topics.
 
@@ -34,7 +36,7 @@ from orderlake.plans.workspace import shared_root
 
 OTHER = "*"
 
-Target = dict[str, float] | float
+Target = dict[str, float | None] | float
 
 TOPICS = 8
 
@@ -42,10 +44,11 @@ TOPICS = 8
 KEEP = 0.6
 
 #: Shares of tokens for a general corpus: no single crawl source above a sixth,
-#: English three fifths, topics closer to even than they are.
+#: English three fifths of the named languages and all others as they are,
+#: topics closer to even than they are.
 TARGETS: dict[str, Target] = {
     "source": {"src0": 0.16, OTHER: 0.84},
-    "lang": {"en": 0.6, "de": 0.16, "fr": 0.14, "es": 0.1},
+    "lang": {"en": 0.6, "de": 0.16, "fr": 0.14, "es": 0.1, OTHER: None},
     "topic": 0.7,
 }
 
@@ -136,6 +139,14 @@ def _category(value: Column, target: Target) -> Column:
     return F.coalesce(value, F.lit(OTHER))
 
 
+def _shares(target: dict[str, float | None], values: list[str], now: np.ndarray) -> np.ndarray:
+    """The share that each value shall have, from the ``now`` present ones."""
+    wanted = np.array([target.get(v, 0.0) for v in values], float)
+    free = np.isnan(wanted)
+    named = wanted[~free].sum()
+    return np.where(free, now, wanted * (1 - now[free].sum()) / named if named else 0.0)
+
+
 def keep_rates(totals: pd.DataFrame, targets: dict[str, Target], keep: float) -> np.ndarray:
     """The rate at which each cell's documents stay. ``totals`` has a cell's
     category in every dimension of ``targets`` and its ``tokens``."""
@@ -143,11 +154,10 @@ def keep_rates(totals: pd.DataFrame, targets: dict[str, Target], keep: float) ->
     codes, shares = [], []
     for name, target in targets.items():
         code, values = pd.factorize(totals[name], sort=True)
-        now = np.bincount(code, tokens)
-        wanted = (np.array([target.get(v, 0.0) for v in values]) if isinstance(target, dict)
-                  else (now / now.sum()) ** target)
+        now = np.bincount(code, tokens) / tokens.sum()
+        wanted = _shares(target, values, now) if isinstance(target, dict) else now ** target
         codes.append(code)
-        shares.append(wanted / wanted.sum() if wanted.sum() else now / now.sum())
+        shares.append(wanted / wanted.sum() if wanted.sum() else now)
     table = np.zeros([len(s) for s in shares])
     table[tuple(codes)] = tokens
     return rake(table, shares, keep)[tuple(codes)] / tokens

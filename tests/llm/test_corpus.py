@@ -60,6 +60,17 @@ def test_mixing_moves_shares_to_the_targets(spark):
     assert mixing.mix(odd).count() <= len(ODD)
 
 
+def test_languages_without_a_target_keep_their_share(spark):
+    rng = random.Random(7)
+    rows = [(k, "word " * rng.randrange(5, 60), f"src{rng.randrange(12)}",
+             rng.choice(["en"] * 5 + ["de", "fr", "es", "it", None])) for k in range(6000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    kept = mixing.mix(docs).groupBy("lang").agg(F.sum("mix_tokens").alias("t")).collect()
+    by = {r.lang: r.t for r in kept}
+    assert (by["it"] + by[None]) / sum(by.values()) == pytest.approx(0.2, abs=0.03)
+    assert by["en"] / (by["en"] + by["de"] + by["fr"] + by["es"]) == pytest.approx(0.6, abs=0.05)
+
+
 @pytest.fixture(scope="module")
 def ranks():
     return bpe.read_ranks()
