@@ -1,10 +1,10 @@
 """URL verdicts from rules and from path templates learned for every host.
 
 A host's paths form a tree of segments. Level by level, a segment becomes a
-wildcard when it holds a digit or its place takes many different values, and
-also when its branch's share of bad pages does not differ from that of all
-branches at its place by more than chance. What remains are templates such as
-``/en/*``; a template is blocked when its share of good pages among labelled
+wildcard unless its branch's share of bad pages differs from that of the other
+branches at its place by more than chance. The more branches a place has, the
+clearer the difference must be, so that identifiers do not stand out by luck.
+What remains are templates such as ``/en/*``; a template is blocked when its share of good pages among labelled
 ones, smoothed towards the share that unknown hosts are given, is too low.
 
 Only counts per path go through the tree, so a host with most of the pages
@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 #: Segments that templates distinguish; what lies deeper counts as one tail.
 DEPTH = 3
 
-#: From this many values on, the values of a place are taken for identifiers.
-MANY_VALUES = 20
+#: The chance that any of a place's branches stands out though all are alike.
+BY_LUCK = 0.05
 
 #: Words in a host or path that mark a page as unwanted.
 BAD_WORDS = ["ads", "adult", "bet", "bets", "betting", "casino", "casinos", "escort", "gambling", "pills",
@@ -57,6 +57,14 @@ def has_bad_word(host: Column, path: Column) -> Column:
     return F.concat_ws("/", host, path).rlike(rf"(?i)(?<![a-z0-9])({'|'.join(BAD_WORDS)})(?![a-z0-9])")
 
 
+def _mixture(bad: Column, pages: Column) -> Column:
+    """How mixed some pages are: their number times the entropy of the bad share."""
+    def term(n: Column) -> Column:
+        return F.when(n > 0, n * F.log(n)).otherwise(0.0)
+
+    return term(pages) - term(bad) - term(pages - bad)
+
+
 def path_templates(urls: DataFrame, depth: int = DEPTH) -> DataFrame:
     """host, path, template for every distinct path, with the path's counts:
     ``labelled`` pages and ``bad`` ones. ``urls`` has host, path and ``is_bad``
@@ -71,15 +79,14 @@ def path_templates(urls: DataFrame, depth: int = DEPTH) -> DataFrame:
             F.sum("labelled").alias("n"), F.sum("bad").alias("k"))
         places = branches.groupBy(*place).agg(
             F.count("*").alias("values"), F.sum("n").alias("all_n"), F.sum("k").alias("all_k"))
-        share = (F.col("all_k") + 0.5) / (F.col("all_n") + 1)
-        by_chance = 2 * F.sqrt(share * (1 - share) / F.greatest("n", F.lit(1))) + 0.5 / F.greatest("n", F.lit(1))
-        general = (F.col("segment").rlike("[0-9]") | (F.col("values") >= MANY_VALUES)
-                   | (F.abs(F.col("k") / F.greatest("n", F.lit(1)) - share) <= by_chance))
-        steps = branches.join(places, place).select(
-            *place, "segment", F.when(general, "*").otherwise(F.col("segment")).alias("step"))
+        # The log likelihood ratio of two shares, the branch's and the others', against one.
+        gain = (_mixture(F.col("all_k"), F.col("all_n")) - _mixture(F.col("k"), F.col("n"))
+                - _mixture(F.col("all_k") - F.col("k"), F.col("all_n") - F.col("n")))
+        steps = branches.join(places, place).where(gain > F.log(F.col("values") / BY_LUCK)).select(
+            *place, "segment", F.col("segment").alias("step"))
+        step = F.when(F.col("segment").isNull(), "").otherwise(F.concat(F.lit("/"), F.coalesce("step", F.lit("*"))))
         paths = (paths.join(steps, [*place, "segment"], "left")
-                 .withColumn("template", F.concat("template", F.coalesce(F.concat(F.lit("/"), "step"), F.lit(""))))
-                 .drop("segment", "step"))
+                 .withColumn("template", F.concat("template", step)).drop("segment", "step"))
     tail = F.when(F.size("segments") > depth, "/**").otherwise("")
     return paths.withColumn("template", F.concat("template", tail)).drop("segments")
 

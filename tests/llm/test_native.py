@@ -58,6 +58,17 @@ def test_templates_of_a_bad_branch_are_blocked_alone(spark):
     assert {r.template for r in rows if r.host == "big.example"} == {"/*/*/*/**"}
 
 
+@pytest.mark.parametrize("sections", [5, 19, 20, 300])
+def test_a_bad_section_is_blocked_among_any_number_of_good_ones(spark, sections):
+    names = [f"part{k}" if k % 2 else "part" + "abcdefghij"[k // 2 % 10] * (k // 20 + 1) for k in range(sections)]
+    urls = [f"http://shop.example/{name}/{k}" for name in names for k in range(12)] + [
+        f"http://shop.example/{name}/{k}" for name in ("casino", "poker-24") for k in range(400)]
+    pages = spark.createDataFrame([(u,) for u in urls], "url string")
+    rows = url_templates.judge_urls(pages, {}).collect()
+    assert len(rows) == len(urls)
+    assert all((r.verdict == "block") == ("casino" in r.url or "poker" in r.url) for r in rows)
+
+
 def test_chats_read_back_as_they_were(spark):
     template = chat.ChatTemplate()
     rng = random.Random(4)
