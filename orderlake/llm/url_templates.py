@@ -4,7 +4,8 @@ A host's paths form a tree of segments. Level by level, a segment becomes a
 wildcard unless its branch's share of bad pages differs from that of the other
 branches at its place by more than chance. The more branches a place has, the
 clearer the difference must be, so that identifiers do not stand out by luck.
-What remains are templates such as ``/en/*``; a template is blocked when its share of good pages among labelled
+Below the first levels, only branches that differ are told apart, at any depth,
+and ``/**`` stands for the rest. What remains are templates such as ``/en/*``; a template is blocked when its share of good pages among labelled
 ones, smoothed towards the share that unknown hosts are given, is too low.
 
 Only counts per path go through the tree, so a host with most of the pages
@@ -22,7 +23,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Segments that templates distinguish; what lies deeper counts as one tail.
+from orderlake.plans.workspace import shared_root
+
+#: Segments that every template spells out; deeper ones only as far as branches differ.
 DEPTH = 3
 
 #: The chance that any of a place's branches stands out though all are alike.
@@ -65,30 +68,53 @@ def _mixture(bad: Column, pages: Column) -> Column:
     return term(pages) - term(bad) - term(pages - bad)
 
 
+def _next_level(paths: DataFrame, level: int) -> DataFrame:
+    """``paths`` with the segment at ``level``, or a wildcard, added to the template."""
+    paths = paths.withColumn("segment", F.get("segments", F.lit(level)))
+    place = ["host", "template"]
+    branches = paths.where("segment is not null").groupBy(*place, "segment").agg(
+        F.sum("labelled").alias("n"), F.sum("bad").alias("k"))
+    places = branches.groupBy(*place).agg(
+        F.count("*").alias("values"), F.sum("n").alias("all_n"), F.sum("k").alias("all_k"))
+    # The log likelihood ratio of two shares, the branch's and the others', against one.
+    gain = (_mixture(F.col("all_k"), F.col("all_n")) - _mixture(F.col("k"), F.col("n"))
+            - _mixture(F.col("all_k") - F.col("k"), F.col("all_n") - F.col("n")))
+    steps = branches.join(places, place).where(gain > F.log(F.col("values") / BY_LUCK)).select(
+        *place, "segment", F.col("segment").alias("step"))
+    step = F.when(F.col("segment").isNull(), "").otherwise(F.concat(F.lit("/"), F.coalesce("step", F.lit("*"))))
+    return (paths.join(steps, [*place, "segment"], "left")
+            .withColumn("template", F.concat("template", step)).drop("segment", "step"))
+
+
 def path_templates(urls: DataFrame, depth: int = DEPTH) -> DataFrame:
     """host, path, template for every distinct path, with the path's counts:
     ``labelled`` pages and ``bad`` ones. ``urls`` has host, path and ``is_bad``
     (null: unlabelled)."""
+    shared_root(urls.sparkSession)
     paths = (urls.groupBy("host", "path")
              .agg(F.count("is_bad").alias("labelled"), F.count_if("is_bad").alias("bad"))
              .withColumns({"segments": F.array_remove(F.split("path", "/"), ""), "template": F.lit("")}))
     for level in range(depth):
-        paths = paths.withColumn("segment", F.get("segments", F.lit(level)))
-        place = ["host", "template"]
-        branches = paths.where("segment is not null").groupBy(*place, "segment").agg(
-            F.sum("labelled").alias("n"), F.sum("bad").alias("k"))
-        places = branches.groupBy(*place).agg(
-            F.count("*").alias("values"), F.sum("n").alias("all_n"), F.sum("k").alias("all_k"))
-        # The log likelihood ratio of two shares, the branch's and the others', against one.
-        gain = (_mixture(F.col("all_k"), F.col("all_n")) - _mixture(F.col("k"), F.col("n"))
-                - _mixture(F.col("all_k") - F.col("k"), F.col("all_n") - F.col("n")))
-        steps = branches.join(places, place).where(gain > F.log(F.col("values") / BY_LUCK)).select(
-            *place, "segment", F.col("segment").alias("step"))
-        step = F.when(F.col("segment").isNull(), "").otherwise(F.concat(F.lit("/"), F.coalesce("step", F.lit("*"))))
-        paths = (paths.join(steps, [*place, "segment"], "left")
-                 .withColumn("template", F.concat("template", step)).drop("segment", "step"))
-    tail = F.when(F.size("segments") > depth, "/**").otherwise("")
-    return paths.withColumn("template", F.concat("template", tail)).drop("segments")
+        paths = _next_level(paths, level)
+    done, level = [], depth
+    while True:
+        # Pages less mixed than this have no branch that could pass the test for a difference.
+        deeper = F.size("segments") > level
+        mixed = (paths.where(deeper).groupBy("host", "template")
+                 .agg(_mixture(F.sum("bad"), F.sum("labelled")).alias("mixture"))
+                 .where(F.col("mixture") > F.log(F.lit(2 / BY_LUCK))))
+        paths = (paths.join(mixed, ["host", "template"], "left")
+                 .withColumn("more", deeper & F.col("mixture").isNotNull()).drop("mixture").checkpoint())
+        done.append(paths.where("not more").withColumn(
+            "template", F.concat("template", F.when(deeper, "/*").otherwise(""))))
+        paths = paths.where("more")
+        if paths.isEmpty():
+            break
+        paths = _next_level(paths, level)
+        level += 1
+    tail = rf"(?s)^((?:/[^/]*){{{depth}}}.*?)(?:/\*)+\z"
+    return reduce(DataFrame.unionByName, done).withColumn(
+        "template", F.regexp_replace("template", tail, "$1/**")).drop("segments", "more")
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str], least_purity: float = 0.5,

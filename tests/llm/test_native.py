@@ -69,6 +69,16 @@ def test_a_bad_section_is_blocked_among_any_number_of_good_ones(spark, sections)
     assert all((r.verdict == "block") == ("casino" in r.url or "poker" in r.url) for r in rows)
 
 
+def test_bad_branches_are_told_apart_at_any_depth(spark):
+    urls = [f"http://{host}/{part}/{k}" for k in range(80) for part in ("casino", "news")
+            for host in ("shop.example/a/b/c", f"deep.example/a/b/c/d{k % 9}/e/f/g", "flat.example")]
+    pages = spark.createDataFrame([(u,) for u in urls], "url string")
+    rows = url_templates.judge_urls(pages, {}).collect()
+    assert len(rows) == len(urls)
+    assert all((r.verdict == "block") == ("casino" in r.url) for r in rows)
+    assert {r.template for r in rows if r.host == "deep.example"} == {f"/*/*/*/*/*/*/*/{p}/**" for p in ("casino", "news")}
+
+
 def test_chats_read_back_as_they_were(spark):
     template = chat.ChatTemplate()
     rng = random.Random(4)
