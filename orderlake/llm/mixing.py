@@ -12,7 +12,9 @@ A target names the categories that matter and the share of each; all others
 form one further category, so the table of cells on the driver never has more
 than the product of the targets' lengths plus one. The others' share may be None: they
 keep their present share, and the named ones are scaled to the rest. A target
-that does not list the others wants none of them. A number instead of shares
+that does not list the others wants none of them. ``NoneAbove`` caps the present
+share of any single category and spreads the excess over the rest; only those
+large enough to exceed the cap in the sample are told apart. A number instead of shares
 stands for the present shares raised to that power: below 1 it lifts small
 topics.
 
@@ -25,7 +27,8 @@ Repeated rows are kept or dropped together. An empty table gives an empty one.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -36,7 +39,15 @@ from orderlake.plans.workspace import shared_root
 
 OTHER = "*"
 
-Target = dict[str, float | None] | float
+
+@dataclass(frozen=True)
+class NoneAbove:
+    """Present shares, but no single category above ``share``."""
+
+    share: float
+
+
+Target = dict[str, float | None] | float | NoneAbove
 
 TOPICS = 8
 
@@ -47,7 +58,7 @@ KEEP = 0.6
 #: English three fifths of the named languages and all others as they are,
 #: topics closer to even than they are.
 TARGETS: dict[str, Target] = {
-    "source": {"src0": 0.16, OTHER: 0.84},
+    "source": NoneAbove(1 / 6),
     "lang": {"en": 0.6, "de": 0.16, "fr": 0.14, "es": 0.1, OTHER: None},
     "topic": 0.7,
 }
@@ -131,11 +142,23 @@ def rake(cells: np.ndarray, targets: list[np.ndarray], keep: float, rounds: int
     return fitted
 
 
-def _category(value: Column, target: Target) -> Column:
+def _told_apart(docs: DataFrame, name: str, target: Target, keep: float) -> list[str] | None:
+    """The categories of column ``name`` that do not count as others (None: all).
+    A sample of ``keep`` raises a share to at most 1 / ``keep`` times itself, so
+    only the largest few can exceed a cap."""
+    if isinstance(target, NoneAbove) and name != "topic":
+        value = F.col(name).cast("string")
+        largest = (docs.where(value.isNotNull()).groupBy(value.alias("value")).agg(F.sum("tokens").alias("tokens"))
+                   .orderBy(F.desc("tokens"), "value").limit(int(1 / (target.share * keep)) + 1))
+        return [r["value"] for r in largest.collect()]
+    return [k for k in target if k != OTHER] if isinstance(target, dict) else None
+
+
+def _category(value: Column, named: list[str] | None) -> Column:
     """The category that a value counts under: itself, or the others."""
     value = value.cast("string")
-    if isinstance(target, dict):
-        value = F.when(value.isin([k for k in target if k != OTHER]), value)
+    if named is not None:
+        value = F.when(value.isin(named), value)
     return F.coalesce(value, F.lit(OTHER))
 
 
@@ -147,6 +170,23 @@ def _shares(target: dict[str, float | None], values: list[str], now: np.ndarray)
     return np.where(free, now, wanted * (1 - now[free].sum()) / named if named else 0.0)
 
 
+def _capped(now: np.ndarray, single: np.ndarray, cap: float, keep: float) -> np.ndarray:
+    """The ``now`` present shares with the ``single`` ones cut to ``cap`` and
+    all others scaled up, as far as a sample of ``keep`` can hold them. The cap
+    rises to the lowest one with which the sample can be filled."""
+    def shares(factor: float, cap: float) -> np.ndarray:
+        return np.minimum(now * factor, np.where(single, cap, 1.0))
+
+    def least(low: float, high: float, filled: Callable[[float], np.ndarray]) -> float:
+        for _ in range(60):
+            middle = (low + high) / 2
+            low, high = (middle, high) if filled(middle).sum() < 1 else (low, middle)
+        return high
+
+    cap = least(cap, 1.0, lambda c: shares(1 / keep, c))
+    return shares(least(1.0, 1 / keep, lambda f: shares(f, cap)), cap)
+
+
 def keep_rates(totals: pd.DataFrame, targets: dict[str, Target], keep: float) -> np.ndarray:
     """The rate at which each cell's documents stay. ``totals`` has a cell's
     category in every dimension of ``targets`` and its ``tokens``."""
@@ -155,7 +195,10 @@ def keep_rates(totals: pd.DataFrame, targets: dict[str, Target], keep: float) ->
     for name, target in targets.items():
         code, values = pd.factorize(totals[name], sort=True)
         now = np.bincount(code, tokens) / tokens.sum()
-        wanted = _shares(target, values, now) if isinstance(target, dict) else now ** target
+        if isinstance(target, NoneAbove):
+            wanted = _capped(now, np.asarray(values) != OTHER, target.share, keep)
+        else:
+            wanted = _shares(target, values, now) if isinstance(target, dict) else now ** target
         codes.append(code)
         shares.append(wanted / wanted.sum() if wanted.sum() else now)
     table = np.zeros([len(s) for s in shares])
@@ -173,14 +216,14 @@ def mix(docs: DataFrame, targets: dict[str, Target] = TARGETS, topics: int = TOP
     keys = {name: f"_{name}" for name in targets}
 
     def categories(topic: Column) -> dict[str, Column]:
-        return {keys[name]: _category(topic if name == "topic" else F.col(name), target)
-                for name, target in targets.items()}
+        return {keys[name]: _category(topic if name == "topic" else F.col(name), named[name]) for name in targets}
 
     # Totals come from a narrow table, so that texts are read twice in all:
     # for their profiles, and to hand them on.
     profile = profile_of(F.col("text")) if by_topic else F.lit(None)
     narrow = docs.select(tokens.alias("tokens"), profile.alias("profile"),
                          *(F.col(name) for name in targets if name != "topic")).checkpoint()
+    named = {name: _told_apart(narrow, name, target, keep) for name, target in targets.items()}
     centres = fit_topics(narrow, topics) if by_topic else None
     known = narrow.withColumns(categories(topic_of(F.col("profile"), centres, profiled=True) if by_topic else F.lit(None)))
     totals = known.groupBy(*keys.values()).agg(F.sum("tokens").alias("tokens")).toPandas()

@@ -71,6 +71,25 @@ def test_languages_without_a_target_keep_their_share(spark):
     assert by["en"] / (by["en"] + by["de"] + by["fr"] + by["es"]) == pytest.approx(0.6, abs=0.05)
 
 
+def test_no_source_stays_above_the_cap_whatever_its_name(spark):
+    rng = random.Random(8)
+    rows = [(k, "word " * rng.randrange(5, 60), rng.choice(["src7"] * 10 + [f"src{n}" for n in range(20)]),
+             rng.choice(["en", "en", "en", "de", "fr", "es"])) for k in range(6000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    kept = mixing.mix(docs).groupBy("source").agg(F.sum("mix_tokens").alias("t")).collect()
+    by = {r.source: r.t for r in kept}
+    assert len(by) == 20 and max(by, key=by.get) == "src7"
+    assert by["src7"] / sum(by.values()) == pytest.approx(1 / 6, abs=0.02)
+
+
+def test_caps_rise_when_there_are_too_few_sources():
+    now = np.array([.5, .3, .2])
+    every = np.ones(3, bool)
+    assert np.allclose(mixing._capped(now, every, 1 / 6, 0.5), [1 / 3] * 3)
+    assert np.allclose(mixing._capped(now, every, 1 / 6, 1.0), now)
+    assert np.allclose(mixing._capped(now, now < .5, 1 / 4, 0.6), [.75 / 1.4, .25, .3 / 1.4])
+
+
 @pytest.fixture(scope="module")
 def ranks():
     return bpe.read_ranks()
