@@ -104,7 +104,7 @@ def read_nodes(page: str) -> list[list]:
             continue
         tag = tag.lower()
         if tag in HIDDEN:
-            if not found[1]:
+            if not found[1] and not (tag == "svg" and found[3].endswith("/>")):
                 close = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(page, at)
                 at = close.end() if close else end
             continue

@@ -36,6 +36,8 @@ def test_odd_pages(spark, model):
          f"A & B {story.strip()} E ndé"),
         (f"<article><p>{story}</p><p>{story}", f"{story}{story}".strip()),
         ("<article>" + f"<p>{story}</p>" * 2000 + "</article>", (story * 2000).strip()),
+        (f"<article><p>{story}</p><svg class='icon'/><p>{story}</p><SVG/><p>{story}<svg><text>no</text></svg></p></article>",
+         (story * 3).strip()),
         ("<div " * 50 + "<p class=\"open>", None),
     ]
     pages = spark.createDataFrame([(k, c[0]) for k, c in enumerate(cases)], "id long, html string")
