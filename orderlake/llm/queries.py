@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm import bpe, mixing, nearest, page_text, quality, sharding, simhash, url_templates
+from orderlake.llm import (
+    bpe, mixing, nearest, page_text, quality, sharding, simhash, url_templates, whitening,
+)
 from orderlake.llm.tables import read
 
 #: Score from which a document counts as good.
@@ -96,3 +98,33 @@ def tokenize(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("doc_id", (F.octet_length("coded.ids") / 4).cast("long").alias("n_tokens"),
                     F.sha2("coded.ids", 256).alias("ids_sha256"),
                     F.sha2("coded.decoded", 256).alias("decoded_sha256")))
+
+
+#: Components that whitened embeddings keep.
+COMPONENTS = 16
+
+
+def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on its first principal components, one row each, with
+    its squared distance from the mean (times the square of ``n``).
+
+    Entries are taken as whole 64ths, shifted so that all are positive."""
+    whole = F.transform("embedding", lambda c: F.floor(c.cast("double") * 64) + 1_000_000)
+    rows = (read(spark, tables_dir, "embeddings").where(whitening.finite(F.col("embedding")))
+            .select("vec_id", whole.alias("vector")))
+    model = whitening.fit_whitening(rows, "vector", COMPONENTS)
+    schema = ("vec_id long, component int, n long, deviation long, whitened double, explained double, "
+              "identity_error double")
+    if model is None:
+        return spark.createDataFrame([], schema)
+    sums = F.array(*[F.lit(s) for s in model.sums])
+    explained = F.array(*[F.lit(float(e)) for e in model.explained[:COMPONENTS]]).cast("array<double>")
+    # In decimals, since the squares pass 64 bits on the way in large tables.
+    deviation = F.aggregate(
+        F.zip_with("vector", sums, lambda x, s: (x * model.n - s).cast("decimal(19,0)")),
+        F.lit(0).cast("decimal(38,0)"), lambda total, d: (total + d * d).cast("decimal(38,0)"))
+    return (rows.select("vec_id", deviation.cast("long").alias("deviation"),
+                        F.posexplode(model.whiten(F.col("vector"), COMPONENTS)).alias("at", "whitened"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation",
+                    "whitened", F.get(explained, F.col("at")).alias("explained"),
+                    F.lit(model.identity_error).alias("identity_error")))
