@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm import (
-    bpe, mixing, nearest, page_text, quality, sharding, simhash, url_templates, whitening,
+    bpe, lexical, mixing, nearest, page_text, quality, sharding, simhash, url_templates, whitening,
 )
 from orderlake.llm.tables import read
 
@@ -128,3 +128,10 @@ def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation",
                     "whitened", F.get(explained, F.col("at")).alias("explained"),
                     F.lit(model.identity_error).alias("identity_error")))
+
+
+def search_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    docs = read(spark, tables_dir, "documents").select(F.col("doc_id").alias("id"), "text")
+    items = read(spark, tables_dir, "benchmark").select(F.col("item_id").alias("id"), "text")
+    return lexical.rank_texts(docs, items).withColumnRenamed("query_id", "item_id")
