@@ -43,8 +43,9 @@ from orderlake.plans.workspace import shared_root
 #: Different terms of the queries that are searched together.
 BLOCK_TERMS = 500_000
 
-#: Documents in the bucket that is searched first, for scores to start from.
-FIRST_BUCKET = 4096
+#: At least so many documents, those with the longest vectors, are searched
+#: first, for scores to start from.
+FIRST_DOCUMENTS = 4096
 
 #: Bytes of text that are cut into terms at a time.
 PIECE = 1 << 20
@@ -278,12 +279,18 @@ def _rank_block(docs: DataFrame, queries: Queries, k: int) -> DataFrame:
     weighed = _share(spark, queries)
     order = [F.desc("length"), F.asc("id")]
     measured = counted.where(F.length("terms") > 0).mapInArrow(_measure(weighed), COUNTED + ", length double")
-    start = measured.orderBy(order).limit(FIRST_BUCKET).mapInArrow(_search(weighed, k, {}), FOUND)
-    least = {r.query: r.least for r in start.groupBy("query").agg(F.min("score").alias("least"), F.count("*").alias("n"))
-             .where(F.col("n") == k).collect()}
+    ranked = Window.partitionBy("query").orderBy(F.desc("score"), "doc_id")
+    # The longest vectors first, wherever they lie: 16 steps for each doubling of length.
+    step = F.floor(16 * F.log2(F.col("length") + 1))
+    fewest, seen = 0, 0
+    for fewest, count in sorted(measured.groupBy(step).count().collect(), reverse=True):
+        seen += count
+        if seen >= FIRST_DOCUMENTS:
+            break
+    start = measured.where(step >= fewest).mapInArrow(_search(weighed, k, {}), FOUND)
+    least = {r.query: r.score for r in start.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") == k).collect()}
     # The id spreads documents of equal length, such as copies, over tasks.
     found = measured.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_search(weighed, k, least), FOUND)
-    ranked = Window.partitionBy("query").orderBy(F.desc("score"), "doc_id")
     return found.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k)
 
 

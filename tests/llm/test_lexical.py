@@ -51,9 +51,9 @@ def test_ranking_equals_plain_scores(spark, monkeypatch):
     queries = [(k, docs[k * 9][1]) for k in range(12)]
     want = plain_ranking(docs, queries, 10)
     assert ranked(spark, docs, queries, 10) == want
-    # The same queries, in several blocks, from a first bucket of few documents.
+    # The same queries, in several blocks, from scores of fewer documents.
     monkeypatch.setattr(lexical, "BLOCK_TERMS", 150)
-    monkeypatch.setattr(lexical, "FIRST_BUCKET", 20)
+    monkeypatch.setattr(lexical, "FIRST_DOCUMENTS", 20)
     assert ranked(spark, docs, queries, 10) == want
 
 
