@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm import (
-    bpe, lexical, mixing, nearest, page_text, quality, sharding, simhash, url_templates, whitening,
+    bpe, lexical, mixing, nearest, page_text, personal, quality, sharding, simhash, url_templates, whitening,
 )
 from orderlake.llm.tables import read
 
@@ -135,3 +135,20 @@ def search_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read(spark, tables_dir, "documents").select(F.col("doc_id").alias("id"), "text")
     items = read(spark, tables_dir, "benchmark").select(F.col("item_id").alias("id"), "text")
     return lexical.rank_texts(docs, items).withColumnRenamed("query_id", "item_id")
+
+
+def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The personal data in every document: how much of each known format, a
+    digest of these places, and the places of all that was found."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    found = docs.select("doc_id", personal.personal_spans(F.col("text"), personal.learn_cues(docs)).alias("spans"))
+    known = F.filter("spans", lambda s: s["known"])
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(known, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, personal.KINDS), F.sha2(listed(known), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
