@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 _END = "end of text"
 
 
-def parse_object(text: Column) -> Column:
-    """VARIANT of ``text`` when the whole of it is one JSON object, else NULL.
+def parse_value(text: Column, opening: str = "") -> Column:
+    """VARIANT of ``text`` when the whole of it is one JSON value that starts
+    with the pattern ``opening``, else NULL.
 
     The parser stops after the first value and ignores what follows, so the
     text is parsed as the first of two array elements: it is whole exactly when
@@ -27,13 +28,18 @@ def parse_object(text: Column) -> Column:
     """
     SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
-    items = F.when(text.rlike(r"^[ \t\r\n]*\{"), F.try_variant_get(whole, "$", "array<variant>"))
+    items = F.when(text.rlike(r"^[ \t\r\n]*" + opening), F.try_variant_get(whole, "$", "array<variant>"))
     # A lambda over one element names the items, so they are computed once.
     return F.get(F.transform(F.array(items), lambda v: F.when(
         (F.size(v) == 2) & (F.try_variant_get(F.get(v, F.lit(1)), "$", "string") == _END),
         F.get(v, F.lit(0)))), F.lit(0))
 
 
+def parse_object(text: Column) -> Column:
+    """VARIANT of ``text`` when the whole of it is one JSON object, else NULL."""
+    return parse_value(text, r"\{")
+
+
 def get(v: Column, path: str, type_: str) -> Column:
     """Typed field at ``path``; NULL when absent, JSON null or not castable."""
     return F.try_variant_get(v, path, type_)

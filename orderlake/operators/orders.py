@@ -14,7 +14,7 @@ from orderlake import schemas as S
 from orderlake.functions import json as J
 from orderlake.functions.text import UNKNOWN_STATUS
 from orderlake.operators.sequence import number_rows
-from orderlake.sources.captures import PAGE_COLUMNS, decode_orders, order_elements, parse_pages
+from orderlake.sources.captures import PAGE_COLUMNS, decode_orders, order_elements, parse_pages, where_decoded
 
 
 # DuckDB SQL over the landed tables stating the decoded-order rules: one row
@@ -175,7 +175,7 @@ def decoded_orders(captures: DataFrame) -> DataFrame:
 
 def good_orders(decoded: DataFrame) -> DataFrame:
     """Elements that are orders and pass the type check."""
-    return decoded.where(F.col("is_order") & ~F.col("wrong_type"))
+    return where_decoded(decoded, F.col("is_order") & ~F.col("wrong_type"))
 
 
 def flatten_pages(decoded: DataFrame) -> DataFrame:
@@ -252,6 +252,16 @@ def order_units(captures: DataFrame) -> DataFrame:
         *_slim_table())
 
 
+def element_units(elements: DataFrame) -> DataFrame:
+    """Elements as rows of the slim order table, or as rejects with a ``reason``
+    and their ``raw`` text: 'not_object', 'not_order' without ``orderInfo``, or
+    'wrong_type'."""
+    reason = (F.when(~F.col("is_object"), "not_object").when(~F.col("is_order"), "not_order")
+              .when(F.col("wrong_type"), "wrong_type"))
+    return decode_orders(elements).select(
+        reason.alias("reason"), F.when(reason.isNotNull(), F.to_json("element")).alias("raw"), *_slim_table())
+
+
 def order_ids(decoded: DataFrame) -> DataFrame:
     """The orderId of every order element where the key is present ('' kept),
     including orders rejected for wrong types."""
@@ -281,8 +291,8 @@ def status_index(decoded: DataFrame, with_feed: bool = False) -> DataFrame:
     )
 
 
-def order_detail(decoded: DataFrame) -> DataFrame:
-    """Good orders regrouped into status, type, parties, receiver, pricing,
+def detail_columns() -> list:
+    """A decoded order regrouped into status, type, parties, receiver, pricing,
     products and actions.
 
     Here a product's ``price`` is read as its line total (``totalPrice``) and
@@ -326,8 +336,7 @@ def order_detail(decoded: DataFrame) -> DataFrame:
 
     products = F.coalesce(J.get(e, "$.products", "array<variant>"), F.array().cast("array<variant>"))
     actions = F.coalesce(J.get(e, "$.activeActions", "array<variant>"), F.array().cast("array<variant>"))
-    return good_orders(decoded).select(
-        *S.ARRIVAL,
+    return [
         t("$.orderInfo.orderId").alias("orderId"),
         enum("$.orderInfo.status").alias("status"),
         enum("$.orderInfo.orderType").alias("orderType"),
@@ -359,4 +368,41 @@ def order_detail(decoded: DataFrame) -> DataFrame:
         t("$.orderInfo.relatedId").alias("relatedId"),
         t("$.orderInfo.relatedType").alias("relatedType"),
         F.coalesce(J.get(e, "$.orderInfo.expiredAt", "string"), F.lit("0")).alias("expiredAt"),
-    )
+    ]
+
+
+def order_detail(decoded: DataFrame) -> DataFrame:
+    """The detail of every good order; see ``detail_columns``."""
+    return good_orders(decoded).select(*S.ARRIVAL, *detail_columns())
+
+
+def response_orders(responses: DataFrame) -> DataFrame:
+    """Every order of single response documents, whatever their page, code or
+    status: ``message`` of the document, and either the order's ``detail`` or
+    the ``reason`` and ``raw`` text of a reject.
+
+    An order without ``orderInfo`` counts, with blank fields. A document that
+    is not a JSON object is one reject, 'bad_json', without a ``row_pos``.
+    """
+    keys = ["run_file", "entry_pos", "row_pos"]
+    elements = order_elements(responses, require_page=False).withColumn(
+        "message", F.coalesce(J.get(F.col("doc"), "$.message", "string"), F.lit("")))
+    reason = F.when(~F.col("is_object"), "not_object").when(~F.col("is_order") | F.col("wrong_type"), "wrong_type")
+    orders = decode_orders(elements, keep=("message",), blank_info=True).select(
+        *keys, "message", reason.alias("reason"), F.when(reason.isNotNull(), F.to_json("element")).alias("raw"),
+        F.when(reason.isNull(), F.struct(*detail_columns())).alias("detail"))
+    unread = where_decoded(parse_pages(responses.where("body is not null")), F.col("doc").isNull()).select(
+        "run_file", "entry_pos", F.lit("bad_json").alias("reason"), F.col("body").alias("raw"))
+    return orders.unionByName(unread, allowMissingColumns=True)
+
+
+def response_summary(orders: DataFrame) -> DataFrame:
+    """Per response document with an order list: its message, the number of
+    orders extracted and their number per status label, '' for none."""
+    label = F.col("detail.status.name")
+    counted = orders.where("row_pos is not null").groupBy("run_file", "entry_pos", label.alias("label")).agg(
+        F.max("message").alias("message"), F.count("detail").alias("n"))
+    return counted.groupBy("run_file", "entry_pos").agg(
+        F.max("message").alias("message"), F.sum("n").alias("total_orders"),
+        F.map_from_entries(F.filter(F.array_sort(F.collect_list(F.when(F.col("n") > 0, F.struct("label", "n")))),
+                                    lambda e: e.isNotNull())).alias("status_counts"))

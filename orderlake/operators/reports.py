@@ -81,12 +81,14 @@ select (select count(*) from lines) as line_count,
 def order_lines(orders: DataFrame, latest: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     """One report line per purchased product; orders without products give none.
 
-    ``orders`` are good orders carrying ``products`` with decimal prices;
+    ``orders`` are good orders carrying ``products``, or a slim order table;
     ``latest`` has one logistics row per order ID. ``unit_price`` is the
     product's ``price`` and ``line_amount`` = price x amount, exact. If
     ``price`` were really a line total, multi-unit lines would be overstated;
     the captures do not settle which it is.
     """
+    # A slim table's prices are doubles, exact to the cent.
+    price = F.col("p.price").cast("decimal(18,2)")
     enriched = enrich_logistics(
         orders.select(*S.ARRIVAL, "order_id", "created_at", "status_name", "products"), latest
     )
@@ -101,8 +103,8 @@ def order_lines(orders: DataFrame, latest: DataFrame, tz: str = DEFAULT_TZ) -> D
         "express_no", "company_name",
         F.col("p.product_name").alias("product_name"),
         F.col("p.amount").alias("quantity"),
-        F.col("p.price").alias("unit_price"),
-        (F.col("p.price") * F.col("p.amount").cast("decimal(10,0)")).cast("decimal(28,2)")
+        price.alias("unit_price"),
+        (price * F.col("p.amount").cast("decimal(10,0)")).cast("decimal(28,2)")
         .alias("line_amount"),
     )
 

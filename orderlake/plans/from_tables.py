@@ -366,6 +366,13 @@ def slim_orders_build(spark: SparkSession, tables_dir: str) -> DataFrame:
                                   _archives(spark, tables_dir), out).slim
 
 
+def response_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Message, number of orders and number per status of every captured
+    response that lists orders; their details are written beside it."""
+    result = jobs.response_extract(spark, read_captures(spark, tables_dir), new_folder(spark, "response_extract"))
+    return result.summary.select("run_file", "entry_pos", "message", "total_orders", "status_counts")
+
+
 def size_reduction(spark: SparkSession, tables_dir: str, written: list[str] | str) -> DataFrame:
     """Bytes of the landed archives against those of the Parquet files under
     ``written``, the slim table's folders."""

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake import schemas as S
+from orderlake.functions import json as J
 from orderlake.functions.times import DEFAULT_TZ
 from orderlake.operators import current as C
 from orderlake.operators import explore as X
@@ -28,6 +29,7 @@ from orderlake.operators.display import order_display
 from orderlake.operators.sequence import number_rows
 from orderlake.sinks import writers as W
 from orderlake.sources.archive_files import read_archive_files, read_logistics_document
+from orderlake.sources.array_documents import read_array_documents
 from orderlake.sources.progress import scan_status_index
 from orderlake.sources.tracking import scan_express_responses
 
@@ -228,6 +230,60 @@ def report_from_files(spark: SparkSession, archives: str | Sequence[str], logist
     return line_item_report(spark, files.captures, results, out, tz)
 
 
+@dataclass
+class SlimLoad:
+    slim: DataFrame
+    rejects: DataFrame
+
+
+def slim_documents_load(spark: SparkSession, documents: str | Sequence[str], out: str,
+                        run_file: Column | None = None) -> SlimLoad:
+    """Load slim order documents, each a JSON array of orders, into the slim
+    order table, from which filters, display and reports can start.
+
+    ``run_file`` names a document from its ``source_file`` (by default its file
+    name), and an order's place in it is ``row_pos``. Rejects are documents
+    that hold no JSON array, and elements that are no slim order.
+    """
+    read = read_array_documents(spark, documents)
+    name = run_file if run_file is not None else F.url_decode(F.substring_index("source_file", "/", -1))
+    elements = read.elements.select(
+        name.alias("run_file"), F.lit("").alias("feed"), F.lit(0).alias("entry_pos"),
+        J.get(F.col("element"), "$.page", "int").alias("page"), F.lit(None).cast("string").alias("fetched_at"),
+        F.lit(None).cast("int").alias("http_status"), F.col("pos").alias("row_pos"), "element")
+    W.write_parquet(O.element_units(elements), f"{out}/units")
+    units = spark.read.parquet(f"{out}/units")
+    W.write_parquet(units.where("reason is null").drop("reason", "raw"), f"{out}/slim")
+    unread = read.rejects.select(name.alias("run_file"), F.lit("not_array").alias("reason"))
+    W.write_parquet(units.where("reason is not null").select("run_file", "row_pos", "reason", "raw").unionByName(
+        unread, allowMissingColumns=True), f"{out}/rejects")
+    return SlimLoad(spark.read.parquet(f"{out}/slim"), spark.read.parquet(f"{out}/rejects"))
+
+
+@dataclass
+class ResponseExtract:
+    orders: DataFrame
+    rejects: DataFrame
+    summary: DataFrame
+
+
+def response_extract(spark: SparkSession, responses: DataFrame, out: str, run_time: str | None = None) -> ResponseExtract:
+    """Extract the orders of single response documents into order details.
+
+    ``responses`` has the columns of captured pages, one document per row. The
+    summary holds, per document, when it was extracted, its message, how many
+    orders it gave and how many of each status. Rejected are documents that do
+    not parse and elements that are no orders.
+    """
+    W.write_parquet(O.response_orders(responses), f"{out}/units")
+    units = spark.read.parquet(f"{out}/units")
+    W.write_parquet(units.where("detail is not null").select(*S.ARRIVAL, "detail.*"), f"{out}/orders")
+    W.write_parquet(Q.rejected(units), f"{out}/rejects")
+    stamp = F.lit(run_time) if run_time is not None else F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss")
+    W.write_parquet(O.response_summary(units).withColumn("extracted_at", stamp), f"{out}/summary")
+    return ResponseExtract(*(spark.read.parquet(f"{out}/{name}") for name in ("orders", "rejects", "summary")))
+
+
 def current_orders_merge(spark: SparkSession, captures: DataFrame, out: str,
                          stored: str | None = None) -> DataFrame:
     """Merge captured archives into a current-orders table.

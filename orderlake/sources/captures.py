@@ -161,6 +161,17 @@ def _slim_product(p: Column) -> Column:
     )
 
 
+def where_decoded(decoded: DataFrame, condition: Column) -> DataFrame:
+    """Rows of a decoded table that meet a condition on decoded values.
+
+    A plain filter would be moved below the projection that decodes, where the
+    decoder's expressions are evaluated again, once for each place that names
+    them. The one-row outer generate keeps the test on the decoded values.
+    """
+    tested = F.inline_outer(F.array(F.struct(condition.alias("_keep"))))
+    return decoded.select("*", tested).where("_keep").drop("_keep")
+
+
 _BUILT: dict = {}
 
 
@@ -228,7 +239,7 @@ def _decoded_columns() -> list[Column]:
     ]
 
 
-def decode_orders(elements: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def decode_orders(elements: DataFrame, keep: tuple[str, ...] = (), blank_info: bool = False) -> DataFrame:
     """Order elements with their type check and typed fields.
 
     Adds ``is_object`` (the element is a JSON object), ``is_order`` (its
@@ -236,10 +247,14 @@ def decode_orders(elements: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     wrong JSON type), ``raw_order_id`` (orderId as text, null when absent) and
     the slim fields, with '' for absent text and 0 for absent money, plus
     ``products`` (typed, slim defaults) and raw values needed elsewhere.
-    Columns named in ``keep`` pass through.
+    Columns named in ``keep`` pass through. With ``blank_info`` an object
+    without ``orderInfo`` is an order too, with an empty one.
     """
+    info = F.col("order.orderInfo")
+    if blank_info:
+        info = F.when(F.col("order").isNotNull() & J.absent_or_null(info), F.parse_json(F.lit("{}"))).otherwise(info)
     staged = elements.withColumn("order", J.fields(F.col("element"), S.ORDER_SHAPE)).withColumn(
-        "info", J.fields(F.col("order.orderInfo"), S.ORDER_INFO_SHAPE)
+        "info", J.fields(info, S.ORDER_INFO_SHAPE)
     )
     staged = staged.select("*", *_once("stage", _stage_columns))
     return staged.select(*keep, *_once("decoded", _decoded_columns))

@@ -1,11 +1,8 @@
 """Reading files that each hold one top-level JSON array, keeping element order.
 
-Merged-page and slim-order documents are single JSON arrays. Spark's JSON
-reader gives no element index, so each file is read whole as text, parsed
-once into VARIANT, and its array exploded with positions; every element
-becomes a row tagged with its file and position. One file is read by one
-task, so scale comes from many files; write JSON Lines or Parquet downstream
-and never rebuild one merged file.
+Merged-page and slim-order documents are single JSON arrays. Every element
+becomes a row tagged with its file and position; large files are read by many
+tasks (see ``array_documents``).
 """
 
 from __future__ import annotations
@@ -15,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.sources.array_documents import read_array_documents
+
 # Shape of an element of a merged-pages document.
 MERGED_PAGE_SHAPE = "struct<page:int, response:variant>"
 
@@ -28,16 +27,7 @@ def scan_json_array(spark: SparkSession, paths: str | Sequence[str],
     each element when given. A file that does not parse, or whose top level is
     not an array, gives no rows.
     """
-    reader = spark.read
-    if recursive:
-        reader = reader.option("recursiveFileLookup", True)
-    files = reader.text(paths if isinstance(paths, str) else list(paths), wholetext=True).select(
-        F.col("_metadata.file_path").alias("source_file"),
-        F.try_variant_get(F.try_parse_json("value"), "$", "array<variant>").alias("items"),
-    )
-    rows = files.select(
-        "source_file", F.posexplode_outer("items").alias("pos", "element")
-    ).where(F.col("pos").isNotNull())
+    rows = read_array_documents(spark, paths, recursive).elements
     if shape is None:
         return rows
     return rows.withColumn("_fields", F.try_variant_get("element", "$", shape)).select(
