@@ -38,6 +38,10 @@ CURRENT_COLUMNS = [
     "order_id", "run_file", "entry_pos", "row_pos", "fetched_at", "status_name",
     "status_key", "paid_price", "capture_count",
 ]
+CURRENT_ORDERS = (
+    "order_id string, run_file string, entry_pos int, row_pos int, fetched_at string, status_name string, "
+    "status_key string, paid_price decimal(18,2), capture_count bigint"
+)
 _CAPTURE = ["fetched_at", "run_file", "entry_pos", "row_pos", "status_name", "status_key",
             "paid_price"]
 
@@ -73,9 +77,10 @@ def latest_capture(orders: DataFrame, columns: list[str]) -> DataFrame:
 
 def merge_current_orders(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     """The current-orders table after merging a batch of captured orders."""
-    incoming = capture_rows(batch)
-    if current is None:
-        return _reduce(incoming)
-    return _reduce(current.select(*CURRENT_COLUMNS).unionByName(
-        incoming.select(*CURRENT_COLUMNS)
-    ))
+    incoming = _reduce(capture_rows(batch))
+    return incoming if current is None else join_current_orders(current, incoming)
+
+
+def join_current_orders(one: DataFrame, other: DataFrame) -> DataFrame:
+    """One current-orders table from two that count different captures."""
+    return _reduce(one.select(*CURRENT_COLUMNS).unionByName(other.select(*CURRENT_COLUMNS)))

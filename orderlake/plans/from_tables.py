@@ -267,10 +267,9 @@ def shipment_success_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def upsert_logistics(spark: SparkSession, tables_dir: str, stored: str | None = None) -> DataFrame:
     """Merge freshly resolved shipments into the logistics table at ``stored``,
-    or into the landed lookup results when there is none yet."""
-    target = (spark.read.parquet(stored) if stored is not None
-              else L.latest_logistics(TR.scan_logistics(spark, tables_dir)))
-    return jobs.logistics_merge(spark, target, resolve_shipments(spark, tables_dir), new_folder(spark, "logistics"))
+    or into a new one that starts with the landed lookup results."""
+    landed = L.latest_logistics(TR.scan_logistics(spark, tables_dir))
+    return jobs.logistics_merge(spark, resolve_shipments(spark, tables_dir), stored or new_folder(spark, "logistics"), landed)
 
 
 def parcel_timelines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -338,8 +337,7 @@ def approx_distinct_order_ids(spark: SparkSession, tables_dir: str) -> DataFrame
 def current_orders_upsert(spark: SparkSession, tables_dir: str, stored: str | None = None) -> DataFrame:
     """Merge the captured archives into the current-orders table at ``stored``,
     or into a new one."""
-    return jobs.current_orders_merge(spark, read_captures(spark, tables_dir),
-                                     new_folder(spark, "current_orders"), stored)
+    return jobs.current_orders_merge(spark, read_captures(spark, tables_dir), stored or new_folder(spark, "current_orders"))
 
 
 # Requests and progress.

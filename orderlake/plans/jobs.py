@@ -28,6 +28,7 @@ from orderlake.operators import statuses as ST
 from orderlake.operators.display import order_display
 from orderlake.operators.sequence import number_rows
 from orderlake.sinks import writers as W
+from orderlake.sinks.keyed import KeyedTable
 from orderlake.sources.archive_files import read_archive_files, read_logistics_document
 from orderlake.sources.array_documents import read_array_documents
 from orderlake.sources.progress import scan_status_index
@@ -284,32 +285,39 @@ def response_extract(spark: SparkSession, responses: DataFrame, out: str, run_ti
     return ResponseExtract(*(spark.read.parquet(f"{out}/{name}") for name in ("orders", "rejects", "summary")))
 
 
-def current_orders_merge(spark: SparkSession, captures: DataFrame, out: str,
-                         stored: str | None = None) -> DataFrame:
-    """Merge captured archives into a current-orders table.
+def current_orders_table(spark: SparkSession, stored: str) -> KeyedTable:
+    return KeyedTable(spark, stored, C.CURRENT_ORDERS, ["order_id"])
 
-    ``stored`` is the folder of an earlier merge, ``out`` gets the merged
-    state: ``orders`` with one row per order ID and ``archives`` with the
-    archives counted so far. Archives that were merged before are skipped
-    undecoded, so repeating a batch changes nothing, counts included; an
-    archive must therefore arrive whole.
+
+def current_orders_merge(spark: SparkSession, captures: DataFrame, stored: str) -> DataFrame:
+    """Merge captured archives into the current-orders table at ``stored``, one
+    row per order ID; the first merge creates it.
+
+    Archives that were merged before are skipped undecoded, so repeating a
+    batch changes nothing, counts included; an archive must therefore arrive
+    whole. Only buckets with changed orders are written.
+    """
+    table = current_orders_table(spark, stored)
+    merged = table.beside("run_file string")
+    captures = captures.join(merged, "run_file", "left_anti")
+    archives = captures.select("run_file").distinct().checkpoint()
+    if archives.isEmpty():
+        return table.read()
+    orders = C.merge_current_orders(None, O.good_orders(O.decoded_orders(captures)))
+    return table.merge(orders, C.join_current_orders, beside=archives)
+
+
+def logistics_merge(spark: SparkSession, batch: DataFrame, stored: str, first: DataFrame | None = None) -> DataFrame:
+    """Merge a batch of lookup results into the logistics table at ``stored``.
+
+    A table that does not exist yet starts with the rows of ``first``.
+    Repeating a batch changes nothing, and only buckets with changed rows are
+    written.
     """
-    archives, current = captures.select("run_file").distinct(), None
-    if stored is not None:
-        current, merged = (spark.read.parquet(f"{stored}/{name}") for name in ("orders", "archives"))
-        captures = captures.join(merged, "run_file", "left_anti")
-        archives = archives.union(merged).distinct()
-    orders = C.merge_current_orders(current, O.good_orders(O.decoded_orders(captures)))
-    W.write_parquet(orders, f"{out}/orders")
-    W.write_parquet(archives, f"{out}/archives")
-    return spark.read.parquet(f"{out}/orders")
-
-
-def logistics_merge(spark: SparkSession, stored: DataFrame, batch: DataFrame, out: str) -> DataFrame:
-    """Merge a batch of lookup results into a stored logistics table and write
-    the merged table to ``out``; repeating a batch changes nothing."""
-    W.write_parquet(L.upsert_logistics(stored, batch), out)
-    return spark.read.parquet(out)
+    table = KeyedTable(spark, stored, "order_id string, express_no string, company_name string, from_batch boolean", ["order_id"])
+    if first is not None and table.read().isEmpty():
+        table.replace(first.select("order_id", "express_no", "company_name", F.lit(False).alias("from_batch")))
+    return table.merge(batch, L.upsert_logistics)
 
 
 @dataclass

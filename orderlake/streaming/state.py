@@ -2,18 +2,15 @@
 current tracking numbers.
 
 Each keeps a checkpointed aggregation (one row per feed, label, outcome or
-order ID) and publishes the full result after every micro-batch. The state is
-per key, not per row, so it grows with the number of keys only; the IDs
+order ID) and merges the rows that a micro-batch changed into a stored table
+with that key. The state is per key, not per row, so it grows with the number of keys only; the IDs
 themselves stay in the captured tables.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.operators import orders as O
 from orderlake.operators import pages as P
@@ -21,6 +18,7 @@ from orderlake.operators import statuses as ST
 from orderlake.operators.orders import STATUS_INDEX_SQL
 from orderlake.operators.pages import PAGE_CURSORS_SQL
 from orderlake.operators.quality import CLASSIFY_RESPONSES_SQL, response_outcome
+from orderlake.sinks.keyed import KeyedTable
 from orderlake.sources.captures import parse_pages
 from orderlake.sources.tracking import scan_express_responses
 from orderlake.streaming.archives import (
@@ -80,21 +78,20 @@ from parcels
 PROGRESS_LIMIT = 30
 
 
-def _publish(aggregated: DataFrame, output_dir: str, checkpoint_dir: str, name: str,
-             finish: Callable[[DataFrame], DataFrame] | None = None,
-             available_now: bool = True) -> StreamingQuery:
-    """Write the complete aggregation result to ``output_dir`` after each batch."""
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        table = finish(batch) if finish else batch
-        table.write.mode("overwrite").parquet(output_dir)
+def _publish(aggregated: DataFrame, output_dir: str, checkpoint_dir: str, name: str, key: list[str],
+             buckets: int | None = None) -> DataFrame:
+    """Merge the rows that each micro-batch changed into the keyed table at
+    ``output_dir``, until the stream has caught up. Repeating a micro-batch
+    after a restart changes nothing."""
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in aggregated.schema)
 
-    writer = (
-        aggregated.writeStream.outputMode("complete").foreachBatch(write_batch)
-        .option("checkpointLocation", checkpoint_dir).queryName(name)
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        KeyedTable(batch.sparkSession, output_dir, schema, key, buckets).replace(batch)
+
+    run_until_caught_up(
+        aggregated.writeStream.outputMode("update").foreachBatch(merge)
+        .option("checkpointLocation", checkpoint_dir).queryName(name).trigger(availableNow=True).start())
+    return KeyedTable(aggregated.sparkSession, output_dir, schema, key).read()
 
 
 def progress_state(entries: DataFrame, limit: int = PROGRESS_LIMIT) -> DataFrame:
@@ -124,8 +121,7 @@ def progress_state(entries: DataFrame, limit: int = PROGRESS_LIMIT) -> DataFrame
 def ingest_progress(spark: SparkSession, landing_dir: str, checkpoint_dir: str,
                     output_dir: str, limit: int = PROGRESS_LIMIT, fmt: str = "json") -> DataFrame:
     state = progress_state(read_archive_stream(spark, landing_dir, fmt), limit)
-    run_until_caught_up(_publish(state, output_dir, checkpoint_dir, "ingest_progress"))
-    return spark.read.parquet(output_dir)
+    return _publish(state, output_dir, checkpoint_dir, "ingest_progress", ["feed"], buckets=1)
 
 
 def streaming_status_statistics(spark: SparkSession, landing_dir: str, checkpoint_dir: str,
@@ -134,12 +130,7 @@ def streaming_status_statistics(spark: SparkSession, landing_dir: str, checkpoin
     index = O.status_index(O.decoded_orders(read_archive_stream(spark, landing_dir, fmt)))
     counts = index.groupBy("status_name").agg(F.count("*").alias("n"))
 
-    def with_total(batch: DataFrame) -> DataFrame:
-        return ST.with_totals(batch, [])
-
-    run_until_caught_up(_publish(counts, output_dir, checkpoint_dir,
-                                 "streaming_status_statistics", with_total))
-    return spark.read.parquet(output_dir)
+    return ST.with_totals(_publish(counts, output_dir, checkpoint_dir, "streaming_status_statistics", ["status_name"], buckets=1), [])
 
 
 def streaming_response_triage(spark: SparkSession, landing_dir: str, checkpoint_dir: str,
@@ -149,8 +140,7 @@ def streaming_response_triage(spark: SparkSession, landing_dir: str, checkpoint_
     counts = parsed.select(
         "feed", response_outcome(F.col("http_status"), F.col("body"), F.col("doc")).alias("outcome")
     ).groupBy("feed", "outcome").agg(F.count("*").alias("n"))
-    run_until_caught_up(_publish(counts, output_dir, checkpoint_dir, "streaming_response_triage"))
-    return spark.read.parquet(output_dir)
+    return _publish(counts, output_dir, checkpoint_dir, "streaming_response_triage", ["feed", "outcome"], buckets=1)
 
 
 def shipment_state(replies: DataFrame) -> DataFrame:
@@ -174,6 +164,4 @@ def streaming_shipment_resolution(spark: SparkSession, landing_dir: str, checkpo
                                   output_dir: str, fmt: str = "json") -> DataFrame:
     """Each order's current tracking number, kept as replies stream into the log."""
     state = shipment_state(read_reply_stream(spark, landing_dir, fmt))
-    run_until_caught_up(_publish(state, output_dir, checkpoint_dir,
-                                 "streaming_shipment_resolution"))
-    return spark.read.parquet(output_dir)
+    return _publish(state, output_dir, checkpoint_dir, "streaming_shipment_resolution", ["order_id"])

@@ -164,13 +164,11 @@ def test_merges_into_stored_orders_are_safe_to_repeat(spark, scratch_dir):
     full = jobs.current_orders_merge(spark, captures, f"{scratch_dir}/full")
     names = sorted(r.run_file for r in captures.select("run_file").distinct().collect())
     late = F.col("run_file").isin(names[::2])
-    stored = None
-    for step, batch in enumerate([captures.where(late), captures.where(~late), captures.where(late)]):
-        out = f"{scratch_dir}/step{step}"
-        merged = jobs.current_orders_merge(spark, batch, out, stored)
-        stored = out
+    stored = f"{scratch_dir}/stored"
+    for batch in [captures.where(late), captures.where(~late), captures.where(late)]:
+        merged = jobs.current_orders_merge(spark, batch, stored)
     assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, full.collect()))
-    assert spark.read.parquet(f"{stored}/archives").count() == len(names)
+    assert jobs.current_orders_table(spark, stored).beside("run_file string").count() == len(names)
 
 
 def test_merged_logistics_keep_the_newest_results(spark, scratch_dir):
@@ -178,10 +176,12 @@ def test_merged_logistics_keep_the_newest_results(spark, scratch_dir):
     stored = spark.createDataFrame([("a", "1", "x"), ("b", "2", "y")], "order_id string, express_no string, company_name string")
     batch = spark.createDataFrame([(0, "b", "3", "z"), (1, "b", "", ""), (2, "c", "4", "w")],
                                   "pos long, order_id string, express_no string, company_name string")
-    once = jobs.logistics_merge(spark, stored, batch, f"{scratch_dir}/once")
-    twice = jobs.logistics_merge(spark, once, batch, f"{scratch_dir}/twice")
+    once = jobs.logistics_merge(spark, batch, f"{scratch_dir}/table", stored)
+    files = set(once.inputFiles())
+    twice = jobs.logistics_merge(spark, batch, f"{scratch_dir}/table", stored)
     want = [("a", "1", "x", False), ("b", "", "", True), ("c", "4", "w", True)]
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect())) == want
+    assert set(twice.inputFiles()) == files
 
 
 def test_report_round_trips_odd_text(spark, scratch_dir):
