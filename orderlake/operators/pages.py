@@ -7,11 +7,11 @@ one-row-per-archive tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions import json as J
-from orderlake.operators.sequence import number_rows
+from orderlake.operators.sequence import number_rows, running
 from orderlake.operators.orders import DECODED_ORDERS_CTE, ORDER_IDS_SQL
 from orderlake.sources.captures import parse_pages
 
@@ -148,6 +148,10 @@ def capture_merge(captures: DataFrame) -> DataFrame:
     )
 
 
+#: Pages (some 100 bytes each) whose first numbers are broadcast.
+PAGE_STARTS = 1_000_000
+
+
 def merge_pages(captures: DataFrame) -> DataFrame:
     """UNION ALL of all runs' pages, keeping only page and response; nothing is
     deduplicated, since a page number never identifies a row."""
@@ -210,16 +214,36 @@ def run_summary(captures: DataFrame, limit: int = API_PAGE_LIMIT) -> DataFrame:
         F.count("*").alias("pages"),
         F.sum(F.size("ids")).cast("bigint").alias("run_ids"),
     )
-    so_far = Window.partitionBy("feed").orderBy("run_file").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    runs = per_run.withColumn("total_ids", F.sum("run_ids").over(so_far).cast("bigint"))
+    runs = running(per_run, "feed", F.asc("run_file"), "run_ids", "total_ids")
     return runs.select(
-        "run_file", "feed", "pages", "run_ids", "total_ids",
+        "run_file", "feed", "pages", "run_ids", F.col("total_ids").cast("bigint").alias("total_ids"),
         ((F.col("total_ids") % limit != 0) | (F.col("total_ids") == 0)).alias("is_completed"),
     )
 
 
+def number_page_ids(captures: DataFrame) -> DataFrame:
+    """Every captured order ID of entries with a page, numbered from 1 in
+    arrival order: run_file, entry_pos, row_pos and order_id, '' included.
+
+    Only the number of IDs per page is put in order, over the whole table. Each
+    page then numbers its own IDs, starting from what earlier pages hold, so
+    the IDs stay where they are read unless there are more than ``PAGE_STARTS``
+    pages. An entry occurs once in the captures.
+    """
+    found = F.filter(
+        F.transform("row_list", lambda e, i: F.struct(
+            i.alias("row_pos"), J.get(e, "$.orderInfo.orderId", "string").alias("order_id"))),
+        lambda x: x["order_id"].isNotNull())
+    pages = parse_pages(captures.where(F.col("page").isNotNull())).select("run_file", "entry_pos", found.alias("ids"))
+    counts = pages.select(F.lit(0).alias("all"), "run_file", "entry_pos", F.coalesce(F.size("ids"), F.lit(0)).alias("n"))
+    ends = running(counts, "all", F.struct("run_file", "entry_pos"), "n", "last").where("n > 0")
+    starts = ends.select("run_file", "entry_pos", (F.col("last") - F.col("n")).alias("start")).checkpoint()
+    few = starts.count() <= PAGE_STARTS
+    numbered = pages.join(F.broadcast(starts) if few else starts, ["run_file", "entry_pos"])
+    return numbered.select("run_file", "entry_pos", "start", F.posexplode_outer("ids").alias("at", "id")).select(
+        (F.col("start") + F.col("at") + 1).cast("bigint").alias("seq"), "run_file", "entry_pos", "id.row_pos", "id.order_id")
+
+
 def scan_order_responses(captures: DataFrame) -> DataFrame:
     """Every element of every parsed order list with the response code.
 
@@ -258,10 +282,8 @@ def archive_audit(archives: DataFrame, captures: DataFrame) -> DataFrame:
     """Per archive: entry count, whether it was cut off (no summary), and
     whether a later-named archive of its feed landed before it."""
     entries = captures.groupBy("run_file").agg(F.count("*").alias("entries"))
-    later_names = Window.partitionBy("feed").orderBy(F.col("run_file").desc()).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    audited = archives.withColumn("_earliest_later", F.min("landed_at").over(later_names))
+    # The archive itself is among them, and it did not land before itself.
+    audited = running(archives, "feed", F.desc("run_file"), "landed_at", "_earliest_later", "min")
     cut_off = (
         F.col("total_pages").isNull() & F.col("total_order_ids").isNull()
         & F.col("summary_ts").isNull() & F.col("is_completed").isNull()

@@ -55,6 +55,36 @@ def number_rows(df: DataFrame, order: list[str | Column], name: str = "seq",
     )
 
 
+def _add(earlier: Column, here: Column) -> Column:
+    return F.coalesce(earlier + here, earlier, here)
+
+
+#: Totals that can be carried from one range to the next, and how.
+_TOTALS = {"sum": (F.sum, _add), "min": (F.min, F.least), "max": (F.max, F.greatest)}
+
+
+def running(df: DataFrame, group: str, order: Column, value: str, name: str, total: str = "sum") -> DataFrame:
+    """``df`` with ``name`` = the sum, min or max of ``value`` over the rows of
+    the same group up to and including each row in ``order``.
+
+    A group's rows need not fit one task: they are dealt into ranges of the
+    order, totalled inside each range, and joined with what the group's earlier
+    ranges add up to, a table with one row per range and group in it. ``order``
+    must be unique within a group.
+    """
+    shared_root(df.sparkSession)
+    combine, carry = _TOTALS[total]
+    # A struct is equal to another one even where it holds nulls.
+    ranged = (df.withColumn("_group", F.struct(group)).repartitionByRange("_group", order)
+              .withColumn("_range", F.spark_partition_id()).checkpoint())
+    before = Window.partitionBy("_group").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (ranged.groupBy("_range", "_group").agg(combine(value).alias("_total"))
+               .select("_range", "_group", combine("_total").over(before).alias("_earlier")))
+    inside = Window.partitionBy("_range", "_group").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    return (ranged.withColumn("_inside", combine(value).over(inside)).join(earlier, ["_range", "_group"])
+            .select(*df.columns, carry(F.col("_earlier"), F.col("_inside")).alias(name)))
+
+
 def rank_small(df: DataFrame, order: list[str | Column], name: str = "position") -> DataFrame:
     """1-based ``row_number`` over a result that is small by construction
     (distinct labels, distinct page numbers), where one task is enough."""

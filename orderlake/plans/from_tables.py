@@ -78,7 +78,7 @@ def order_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def number_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return O.number_orders(O.order_ids(_decoded(spark, tables_dir)))
+    return P.number_page_ids(read_captures(spark, tables_dir))
 
 
 def status_index(spark: SparkSession, tables_dir: str) -> DataFrame:

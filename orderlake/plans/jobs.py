@@ -121,7 +121,7 @@ class IdExport:
 def order_id_export(spark: SparkSession, captures: DataFrame, out: str,
                     run_time: str | None = None) -> IdExport:
     """Number every captured order ID and write one ID per line, plus a manifest."""
-    numbered = O.number_orders(O.order_ids(O.decoded_orders(captures)))
+    numbered = P.number_page_ids(captures)
     W.write_parquet(numbered.select("seq", "order_id"), f"{out}/numbered")
     written = spark.read.parquet(f"{out}/numbered")
     W.write_id_lines(written, f"{out}/ids")

@@ -86,7 +86,7 @@ def test_number_orders_ignores_partitioning(spark):
     ids = O.order_ids(O.decoded_orders(captures))
     a = {tuple(r) for r in O.number_orders(ids).collect()}
     b = {tuple(r) for r in O.number_orders(ids.repartition(13)).collect()}
-    assert a == b
+    assert a == b == {tuple(r) for r in T.number_orders(spark, tables_dir("sf0.001")).collect()}
 
 
 def test_wrong_types_are_quarantined_not_kept(spark, captures_of):

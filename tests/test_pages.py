@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
 from conftest import table_rows, tables_dir
 import brute
 from orderlake.operators import pages as P
@@ -154,3 +156,22 @@ def test_scan_progress(spark):
     got = {r.feed: (r.id_count, r.last_id, r.next_page, r.resume)
            for r in PR.scan_progress(progress).collect()}
     assert got == {"a": (45, "44", 2, True), "b": (0, None, 1, False)}
+
+
+def test_running_totals_cross_ranges(spark):
+    """A feed with nearly all rows, spread over several ranges of the order."""
+    from orderlake.operators.sequence import running
+
+    rows = [("hot", k, k % 7) for k in range(500)] + [("b", 1, 5), (None, 2, 3), (None, 1, 4), ("b", 0, None)]
+    table = spark.createDataFrame(rows, "feed string, k int, n int").repartition(5)
+    for total, plain in [("sum", sum), ("min", min), ("max", max)]:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        try:
+            got = {(r.feed, r.k): r.t for r in running(table, "feed", F.asc("k"), "n", "t", total).collect()}
+        finally:
+            spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+        want = {}
+        for feed, k, _ in rows:
+            seen = [n for f, j, n in rows if f == feed and j <= k and n is not None]
+            want[feed, k] = plain(seen) if seen else None
+        assert got == want
