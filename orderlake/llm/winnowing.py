@@ -23,7 +23,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Bits of a packed value that hold the position, counted back from the largest.
-PLACE_BITS = 24
+#: No text that Spark can hold has more words.
+PLACE_BITS = 31
 LAST_PLACE = (1 << PLACE_BITS) - 1
 
 
@@ -38,11 +39,11 @@ def winnow(text: Column, gram: int = 3, window: int = 8) -> Column:
     words = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
 
     def packed(hashes: Column) -> Column:
-        """Per gram: 39 bits of hash above the inverted position, so that the
+        """Per gram: 32 bits of hash above the inverted position, so that the
         smallest value is the smallest hash and the rightmost of equal ones."""
         grams = F.greatest(F.size(hashes) - gram, F.lit(0))
         return F.transform(F.sequence(F.lit(0), grams), lambda k: F.shiftleft(
-            F.shiftrightunsigned(F.xxhash64(*(F.get(hashes, k + j) for j in range(gram))), 25), PLACE_BITS
+            F.shiftrightunsigned(F.xxhash64(*(F.get(hashes, k + j) for j in range(gram))), 32), PLACE_BITS
         ).bitwiseOR((F.lit(LAST_PLACE) - k).cast("long")))
 
     def kept(values: Column) -> Column:
