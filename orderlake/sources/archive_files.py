@@ -4,7 +4,8 @@ A run archive is one JSON document ``{summary, responses}``, whose
 ``responses`` lists ``{page, timestamp, response}`` in the order of fetching. A
 lookup run leaves one document ``{results}`` of ``{orderId, expressNo,
 companyName}``. Each file is parsed whole by one task, so scale comes from many
-archives; a file that does not parse, cut-off ones included, is set aside whole.
+archives; a file that does not parse, cut-off ones included, is set aside whole,
+and so is an archive without ``responses``.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions import json as J
 
-RESPONSE_SHAPE = "struct<page:int, timestamp:string, response:variant>"
+RESPONSE_SHAPE = "struct<page:variant, timestamp:string, response:variant>"
 RESULT_SHAPE = "struct<orderId:string, expressNo:string, companyName:string>"
 
 
@@ -35,8 +36,10 @@ def _documents(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
 
 def read_archive_files(spark: SparkSession, paths: str | Sequence[str],
                        run_file: Column | None = None) -> ArchiveFiles:
-    """The responses of run archives as capture entries, and ``source_file`` of
-    the archives that could not be read.
+    """The responses of run archives as capture entries, and what could not be
+    read: ``source_file``, ``entry_pos`` (null for a whole file) and a ``reason``,
+    'not_json', 'no_responses', or 'bad_page' for an entry whose page is no
+    whole number, which would otherwise lose its orders.
 
     ``run_file`` names an archive from its ``source_file``; by default it is the
     path's last folder and file name, the folder being the feed. ``entry_pos``
@@ -44,15 +47,20 @@ def read_archive_files(spark: SparkSession, paths: str | Sequence[str],
     """
     documents = _documents(spark, paths)
     name = run_file if run_file is not None else F.url_decode(F.regexp_extract("source_file", "([^/]+/[^/]+)$", 1))
+    responses = J.get(F.col("doc"), "$.responses", "array<variant>")
     entries = documents.select(
-        name.alias("run_file"),
-        F.posexplode(J.get(F.col("doc"), "$.responses", "array<variant>")).alias("entry_pos", "entry"),
+        "source_file", name.alias("run_file"), F.posexplode(responses).alias("entry_pos", "entry"),
     ).withColumn("entry", F.try_variant_get("entry", "$", RESPONSE_SHAPE))
+    page = J.get(F.col("entry.page"), "$", "int")
     captures = entries.select(
-        "run_file", F.substring_index("run_file", "/", 1).alias("feed"), "entry_pos", "entry.page",
+        "run_file", F.substring_index("run_file", "/", 1).alias("feed"), "entry_pos", page.alias("page"),
         F.col("entry.timestamp").alias("fetched_at"), F.lit(200).alias("http_status"),
         F.to_json("entry.response").alias("body"))
-    return ArchiveFiles(captures, documents.where("doc is null").select("source_file"))
+    unread = documents.select("source_file", F.lit(None).cast("int").alias("entry_pos"), F.when(
+        F.col("doc").isNull(), "not_json").when(responses.isNull(), "no_responses").alias("reason"))
+    wrong = entries.select("source_file", "entry_pos", F.when(
+        ~J.absent_or_null(F.col("entry.page")) & page.isNull(), "bad_page").alias("reason"))
+    return ArchiveFiles(captures, unread.unionByName(wrong).where("reason is not null"))
 
 
 def read_logistics_document(spark: SparkSession, path: str) -> DataFrame:

@@ -153,7 +153,7 @@ def test_files_on_disk_become_a_report(spark, scratch_dir):
     assert [(r.run_file, r.entry_pos, r.order_id, r.express_no, float(r.line_amount)) for r in line] == [
         ("feed_a/a.json", 1, "7", "2", 5.0)]
     rejects = spark.read.parquet(os.path.join(scratch_dir, "out", "rejects")).collect()
-    assert [os.path.basename(r.source_file) for r in rejects] == ["b.json"]
+    assert sorted((os.path.basename(r.source_file), r.reason) for r in rejects) == [("b.json", "not_json"), ("c.json", "no_responses")]
     assert len(_lines(report.csv_dir, "*.csv")) == 2
     alone = jobs.report_from_files(spark, os.path.join(scratch_dir, "in"), None, os.path.join(scratch_dir, "alone"))
     assert [r.express_no for r in alone.lines.collect()] == [""]
