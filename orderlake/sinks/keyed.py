@@ -69,8 +69,7 @@ class KeyedTable:
         """The table after merging a batch that has the key columns.
 
         ``combine`` gets the stored rows of all touched buckets and the batch,
-        and returns those buckets' new rows; it must keep rows whose keys the
-        batch lacks. ``beside`` is stored in the same step.
+        and returns those buckets' new rows, with all keys of both. ``beside`` is stored in the same step.
         """
         shared_root(self.spark)
         now = self._current()
@@ -79,9 +78,12 @@ class KeyedTable:
         bucket = F.pmod(F.xxhash64(*self.key), F.lit(buckets)).cast("int")
         batch = batch.checkpoint()
         touched = {r.bucket for r in batch.select(bucket.alias("bucket")).distinct().collect()}
-        stored = self._rows({b: place for b, place in now.items() if b in touched})
-        rows = combine(stored, batch).select(*stored.columns).checkpoint()
-        changed = [r.bucket for r in rows.exceptAll(stored).select(bucket.alias("bucket")).distinct().collect()]
+        places = {b: place for b, place in now.items() if b in touched}
+        stored = self._rows(places)
+        rows, changed = combine(stored, batch).select(*stored.columns), sorted(touched)
+        if places:
+            rows = rows.checkpoint()
+            changed = [r.bucket for r in rows.exceptAll(stored).select(bucket.alias("bucket")).distinct().collect()]
         folder = f"{number:08d}-{uuid.uuid4().hex[:8]}"
         if changed:
             rows.withColumn("bucket", bucket).where(F.col("bucket").isin(changed)).repartition("bucket").write.partitionBy(
