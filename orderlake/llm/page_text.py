@@ -21,6 +21,7 @@ from __future__ import annotations
 import html
 import random
 import re
+from collections import Counter
 from functools import lru_cache
 
 import numpy as np
@@ -30,8 +31,14 @@ from pyspark.sql import functions as F
 
 from orderlake.llm.boosting import BoostedTrees, fit_boosted
 
+#: A comment, a declaration, or a tag up to its end or to a quoted ``>``.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+>|[^>]*>)", re.S)
+    r"<!--(?:-?>|.*?(?:-->|\Z))|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\">]*\"|'[^'>]*')*+)(>?)", re.S)
+
+QUOTE_OR_END = re.compile("[>\"']")
+
+#: Elements nested deeper than this count as children of the last one above, as in browsers.
+DEEPEST = 512
 
 #: Elements whose content is not text of the page.
 HIDDEN = {"script", "style", "noscript", "template", "title", "textarea", "select", "iframe", "svg", "object"}
@@ -68,19 +75,46 @@ _PURPOSE_OF = {word: k for k, words in enumerate(PURPOSES.values()) for word in
 def purposes(tag: str, attributes: str) -> int:
     """The purposes that an element's attributes name, one bit each."""
     bits = 0
-    for _, value in re.findall(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", attributes):
-        for word in re.findall(r"[A-Z]?[a-z]+", value):
+    for value in re.findall(r"""(?i)\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", attributes):
+        for word in re.findall(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+", value):
             bits |= 1 << _PURPOSE_OF[word.lower()] if word.lower() in _PURPOSE_OF else 0
     same = {"nav": "nav", "header": "header", "footer": "footer", "aside": "aside", "form": "form", "dialog": "modal"}
     return bits | (1 << _PURPOSE_OF[same[tag]] if tag in same else 0)
 
 
+def _tag_end(page: str, at: int, lost: set[int]) -> int:
+    """Where the tag around ``at`` ends: after the first ``>`` outside quotes,
+    or after the very first where quotes leave none. ``lost`` holds the opening
+    quotes known to leave none, so no stretch is read over and over."""
+    opened, here = [], at
+    while stop := QUOTE_OR_END.search(page, here):
+        if stop[0] == ">":
+            return stop.end()
+        if stop.start() in lost:
+            break
+        opened.append(stop.start())
+        here = page.find(stop[0], stop.end()) + 1
+        if not here:
+            break
+    lost.update(opened)
+    return page.index(">", at) + 1
+
+
 def read_nodes(page: str) -> list[list]:
     """The page's nodes in order: parent, tag, purposes, text parts, link
-    characters. Each run of text in a block is a node of its own."""
+    characters. Each run of text in a block is a node of its own. The time
+    taken grows with the page's length alone, whatever is left unclosed."""
     nodes: list[list] = [[-1, "body", 0, [], 0]]
     open_tags: list[tuple[str, int]] = [("", 0)]
-    links, at, run, end = 0, 0, None, len(page)
+    how_many_open: Counter[str] = Counter()
+    lost: set[int] = set()
+    # No tag ends after the last ">": what follows is text, up to a comment.
+    tags_end = page.rfind(">") + 1
+    comment = page.find("<!--", tags_end)
+    links, at, run, end = 0, 0, None, len(page) if comment < 0 else comment
+
+    def around() -> int:
+        return open_tags[min(len(open_tags) - 1, DEEPEST)][1]
 
     def add(part: str) -> None:
         nonlocal run
@@ -88,24 +122,29 @@ def read_nodes(page: str) -> list[list]:
             if part.isspace():
                 return
             run = len(nodes)
-            nodes.append([open_tags[-1][1], "#text", 0, [], 0])
+            nodes.append([around(), "#text", 0, [], 0])
         nodes[run][3].append(part)
         nodes[run][4] += len(part) if links else 0
 
     while at < end:
-        found = MARKUP.search(page, at)
+        found = MARKUP.search(page, at, tags_end)
         if found is None:
-            add(page[at:])
+            add(page[at:end])
             break
         if found.start() > at:
             add(page[at:found.start()])
         at, tag = found.end(), found[2]
         if tag is None:
+            if at == tags_end and found[0].startswith("<!--") and not found[0].endswith("-->"):
+                break
             continue
-        tag = tag.lower()
+        tag, attributes = tag.lower(), found[3]
+        if not found[4]:
+            at = _tag_end(page, at, lost)
+            attributes = page[found.start(3):at - 1]
         if tag in HIDDEN:
-            if not found[1] and not (tag == "svg" and found[3].endswith("/>")):
-                close = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(page, at)
+            if not found[1] and not (tag == "svg" and attributes.endswith("/")):
+                close = re.compile(rf"</{tag}\b[^>]*>", re.I).search(page, at, tags_end)
                 at = close.end() if close else end
             continue
         if tag in INLINE:
@@ -116,17 +155,19 @@ def read_nodes(page: str) -> list[list]:
             continue
         run, links = None, 0
         if found[1]:
-            for k in range(len(open_tags) - 1, 0, -1):
-                if open_tags[k][0] == tag:
-                    del open_tags[k:]
+            while how_many_open[tag]:
+                closed = open_tags.pop()[0]
+                how_many_open[closed] -= 1
+                if closed == tag:
                     break
             continue
         if open_tags[-1][0] == "p" or (tag in ENDS_ITSELF and open_tags[-1][0] == tag):
-            open_tags.pop()
+            how_many_open[open_tags.pop()[0]] -= 1
         if tag in VOID or tag in ("html", "body", "head"):
             continue
-        nodes.append([open_tags[-1][1], tag, purposes(tag, found[3]), [], 0])
+        nodes.append([around(), tag, purposes(tag, attributes), [], 0])
         open_tags.append((tag, len(nodes) - 1))
+        how_many_open[tag] += 1
     return nodes
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -46,6 +47,37 @@ def test_odd_pages(spark, model):
         assert got[k] is not None and (want is None or got[k] == want), k
 
 
+#: Three made-up pages with a main text of numbered sentences, each laid out in its own way.
+LAYOUTS = {
+    "news with a menu in capitals": """<!DOCTYPE html><HTML><BODY><DIV CLASS="NAV"><A HREF="/a">Home</A> <A HREF="/b">World</A></DIV>
+<DIV ID="CONTENT"><H1>{0}</H1><P>{1}<P>{2}<P>{3}</DIV><DIV CLASS="FOOTER">All rights reserved, Example Press.</DIV></BODY></HTML>""",
+    "blog with a sidebar and comments": """<html><body><header class="siteHeader"><h1>My blog</h1></header><div class="layout">
+<div class="post-body"><h2>{0}</h2><p>{1}</p><blockquote>{2}</blockquote><p>{3}</p></div>
+<aside><h3>Recent</h3><ul><li><a href="/1">One</a></li><li><a href="/2">Two</a></li></ul></aside></div>
+<section id="comments"><h3>2 comments</h3><p>Nice post, thank you.</p><p>I do not agree at all.</p></section></body></html>""",
+    "manual with lists and a notice": """<body><div class="cookie-notice">We use cookies. <button>Accept</button></div>
+<nav><ul><li><a href="#1">Setup</a><li><a href="#2">Use</a></ul></nav><main><h1>{0}</h1><p>{1}</p><ul><li>{2}</li></ul><p>{3}</p></main>
+<form action="/search"><label>Search</label><input name=q></form><footer><p>Version 3</p></footer></body>""",
+}
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_main_text_of_pages_in_other_layouts(model, layout):
+    parts = ["How the mill was saved", *(f"Part {k} tells, in some detail, how the wheel was mended by the river people. " * 4
+                                         for k in range(3))]
+    got = page_text.main_texts([LAYOUTS[layout].format(*parts)], model)[0]
+    assert got == " ".join(p.strip() for p in parts)
+
+
+@pytest.mark.parametrize("page", [
+    "<" + "a" * 10 ** 6, "<a " * 300_000, "<!" * 500_000, "<div>" * 200_000, "<div>" * 90_000 + "</ul>" * 100_000,
+    '<a ">"' * 160_000, "<script>" + "</script " * 100_000])
+def test_long_pages_of_unclosed_markup_are_read_in_linear_time(page):
+    start = time.process_time()
+    page_text.node_features([page_text.read_nodes(page)])
+    assert time.process_time() - start < 5
+
+
 def plain_nearest(rows, k):
     """Query ids divisible by 10 against all others, by comparing every pair."""
     good = [(i, np.array(v, float)) for i, v in rows
