@@ -35,6 +35,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.llm.tables import unused
 from orderlake.plans.workspace import shared_root
 
 OTHER = "*"
@@ -209,11 +210,13 @@ def keep_rates(totals: pd.DataFrame, targets: dict[str, Target], keep: float) ->
 def mix(docs: DataFrame, targets: dict[str, Target] = TARGETS, topics: int = TOPICS,
         keep: float = KEEP) -> DataFrame:
     """The sampled rows of ``docs`` (doc_id, text and the targets' columns),
-    with about ``keep`` of the tokens, and ``mix_tokens``, ``mix_topic`` and ``mix_rate`` added."""
+    with about ``keep`` of the tokens, and ``mix_tokens``, ``mix_topic`` and
+    ``mix_rate`` added, in place of columns of these names."""
     shared_root(docs.sparkSession)
+    docs = docs.drop("mix_tokens", "mix_topic", "mix_rate")
     tokens = F.greatest(F.lit(1), F.coalesce(F.octet_length("text"), F.lit(0)) / 4).cast("long")
     by_topic = "topic" in targets
-    keys = {name: f"_{name}" for name in targets}
+    keys = dict(zip(targets, unused(docs, *(f"_{name}" for name in targets))))
 
     def categories(topic: Column) -> dict[str, Column]:
         return {keys[name]: _category(topic if name == "topic" else F.col(name), named[name]) for name in targets}

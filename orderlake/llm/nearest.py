@@ -8,9 +8,9 @@ the sum of the squared distances from the query's projections to the
 boundaries it has to cross. Candidates of all tables and buckets are ranked by
 their exact cosine in double precision.
 
-A bucket is searched in slices of at most ``SLICE`` vectors, each of which
-returns the best few per query, so no task holds more than a slice, whatever a
-bucket holds. Queries that found fewer than asked for are then compared with
+A bucket is searched in slices of about ``SLICE`` vectors, its queries in blocks
+of about as many, and every slice returns the best few for each query of a
+block; so no task holds more than that, whatever a bucket holds. Queries that found fewer than asked for are then compared with
 all vectors, slice by slice, by the same steps.
 
 The settings suit vectors without any structure, the hardest case: there the
@@ -38,7 +38,7 @@ from orderlake.plans.workspace import shared_root
 
 TABLES, DIRECTIONS, WIDTH, PROBES = 2, 6, 3.0, 48
 
-#: Vectors that one search step compares with its queries.
+#: Vectors, and queries, that one search step compares with each other.
 SLICE = 4096
 
 
@@ -113,10 +113,21 @@ def _best(k: int):
 def _search(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """Per query its ``k`` best among the vectors of equal size, table and bucket."""
     keys = ["size", "table", "bucket"]
-    slices = vectors.groupBy(keys).agg(F.ceil(F.count("*") / SLICE).cast("int").alias("slices"))
-    dealt = vectors.join(slices, keys).withColumn("slice", F.pmod(F.xxhash64("id", "vector"), "slices").cast("int")).drop("slices")
-    asked = queries.join(slices, keys).withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1))).drop("slices")
-    found = dealt.groupBy(*keys, "slice").cogroup(asked.groupBy(*keys, "slice")).applyInPandas(
+    def parts(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(keys).agg(F.ceil(F.count("*") / SLICE).cast("int").alias(name))
+
+    def one_of(name: str) -> Column:
+        return F.pmod(F.xxhash64("id", "vector"), name).cast("int")
+
+    def each_of(name: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(name) - 1))
+
+    # Buckets that nobody asks for drop out here.
+    sizes = parts(vectors, "slices").join(parts(queries, "blocks"), keys)
+    dealt = vectors.join(sizes, keys).select(*keys, "id", "vector", one_of("slices").alias("slice"), each_of("blocks").alias("block"))
+    asked = queries.join(sizes, keys).select(*keys, "id", "vector", each_of("slices").alias("slice"), one_of("blocks").alias("block"))
+    place = [*keys, "slice", "block"]
+    found = dealt.groupBy(place).cogroup(asked.groupBy(place)).applyInPandas(
         _best(k), "query_id long, vec_id long, score double")
     ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))

@@ -11,8 +11,14 @@ of U rather than its distribution, and the step is taken the other way. The
 model is linear in features of the whole text's make-up (which characters,
 how much repetition), so it scores any language and any length.
 
-Training reads at most ``TRAINING_ROWS`` labelled documents, the ones with the
-smallest hash of their id; scoring covers every document.
+P are documents labelled good; U are documents of the whole corpus, whatever
+their label. Labels of bad documents are never read. The prior, the share of
+good ones in U, is estimated by comparing how P and U spread over the scores of
+a first model: no range of scores can hold less of U than the prior times what
+it holds of P.
+
+Training reads at most ``TRAINING_ROWS`` documents of each kind, the ones with
+the smallest hash of their id; scoring covers every document.
 
 Defined results: null and empty texts get a score like any other text (that of
 a text without characters); documents without usable labels anywhere give the
@@ -28,7 +34,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Most labelled documents that a model is fitted on.
+#: Most documents of either kind, good or unlabelled, that a model is fitted on.
 TRAINING_ROWS = 20_000
 
 PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
@@ -94,29 +100,48 @@ def fit_positive_unlabelled(positive: np.ndarray, unlabelled: np.ndarray, prior:
     return w
 
 
+def class_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
+    """The share of positives among the unlabelled rows: the least ratio of both
+    kinds' shares above any score. The ratio with the lowest upper bound (two
+    standard errors) is taken, less one error: too high a prior would let bad
+    rows pass as good, too low a one only lowers all scores a little. Every
+    other row fits the scores, the rest are counted."""
+    weights = fit_positive_unlabelled(positive[::2], unlabelled[::2], 0.5, steps=500)
+    on_p, on_u = (np.sort(x[1::2] @ weights[:-1]) for x in (positive, unlabelled))
+    of_p = np.arange(1, 21) / 20
+    cuts = np.quantile(on_p, 1 - of_p)
+    above_p, above_u = (1 - np.searchsorted(x, cuts) / len(x) for x in (on_p, on_u))
+    ratio = above_u / above_p
+    error = ratio * np.sqrt((1 - above_u) / np.maximum(above_u * len(on_u), 1) + (1 - above_p) / (above_p * len(on_p)))
+    best = np.argmin(ratio + 2 * error)
+    return float(np.clip(ratio[best] - error[best], 0.01, 0.99))
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) -> dict:
     """A model from documents and the labels that may be learned from.
 
-    ``docs`` has doc_id and text, ``labels`` doc_id and quality. Labels with a
-    null id or quality teach nothing. The positives are the rows of quality 1;
-    the unlabelled text is the text of all sampled rows with their labels
-    unread; the prior is the smoothed share of positives in the sample.
+    ``docs`` has doc_id and text, ``labels`` doc_id and quality. Only labels of
+    quality 1 teach anything. Fewer than two documents of either kind give a
+    model that scores every text 0.5.
     """
-    known = (labels.where("doc_id is not null and quality is not null")
-             .groupBy("doc_id").agg(F.max("quality").alias("_quality"))
-             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
-    rows = (docs.select("doc_id", "text").join(F.broadcast(known), "doc_id")
-            .select("_quality", text_features(F.col("text")).alias("x")).toPandas())
-    positives = rows["_quality"].to_numpy() == 1
+    def some(ids: DataFrame, good: int) -> DataFrame:
+        return (ids.where("doc_id is not null").select("doc_id").distinct()
+                .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows).withColumn("good", F.lit(good)))
+
+    # At most two rows of an id and a flag for each document to learn from.
+    chosen = some(labels.where("quality = 1"), 1).unionByName(some(docs, 0)).groupBy("doc_id").agg(
+        F.collect_set("good").alias("kinds"))
+    rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+            .select("doc_id", "kinds", text_features(F.col("text")).alias("x")).toPandas().sort_values("doc_id"))
+    good, any_doc = (np.array([kind in kinds for kinds in rows["kinds"]], bool) for kind in (1, 0))
     width = len(_featurizer()(""))
-    if not positives.any() or positives.all():
+    if good.sum() < 2 or any_doc.sum() < 2:
         return {"mean": np.zeros(width), "scale": np.ones(width), "weights": np.zeros(width + 1)}
     x = np.stack(rows["x"].to_numpy()).astype(float)
-    mean, scale = x.mean(0), x.std(0) + 0.05
+    mean, scale = x[any_doc].mean(0), x[any_doc].std(0) + 0.05
     z = (x - mean) / scale
-    prior = (positives.sum() + 1) / (len(z) + 2)
     return {"mean": mean, "scale": scale,
-            "weights": fit_positive_unlabelled(z[positives], z, prior)}
+            "weights": fit_positive_unlabelled(z[good], z[any_doc], class_prior(z[good], z[any_doc]))}
 
 
 def quality_score(text: Column, model: dict) -> Column:

@@ -25,12 +25,16 @@ def shard_by_bytes(rows: DataFrame, shards: int, size: str, order: list[str]) ->
     ``order``) and ``slot``, the row's place in its shard from 0.
 
     Pass ids and sizes rather than texts: every column is shuffled twice.
+    Columns named ``shard`` and ``slot`` are replaced.
     """
     shared_root(rows.sparkSession)
-    keys = [*order, "_tie"]
+    # A struct holds the caller's columns, so no name can clash with those below.
+    columns = [F.col("row")[c].alias(c) for c in rows.columns if c.lower() not in ("shard", "slot")]
+    rows = rows.select(F.struct("*").alias("row"))
+    keys = [*(F.col("row")[c] for c in order), F.col("_tie")]
     ranged = (
         rows.withColumns({"_tie": F.monotonically_increasing_id(),
-                          "_bytes": F.coalesce(F.col(size).cast("long"), F.lit(0))})
+                          "_bytes": F.coalesce(F.col("row")[size].cast("long"), F.lit(0))})
         .repartitionByRange(*keys).withColumn("_part", F.spark_partition_id()).checkpoint()
     )
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
@@ -51,4 +55,4 @@ def shard_by_bytes(rows: DataFrame, shards: int, size: str, order: list[str]) ->
     firsts = placed.groupBy("shard").agg(F.min("_row").alias("_first"))
     return (placed.join(F.broadcast(firsts), "shard")
             .withColumn("slot", F.col("_row") - F.col("_first"))
-            .select(*rows.columns, "shard", "slot"))
+            .select(*columns, "shard", "slot"))

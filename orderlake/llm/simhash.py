@@ -35,6 +35,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.components import connected_components
+from orderlake.llm.tables import unused
 from orderlake.plans.workspace import shared_root
 
 #: Fingerprints compared with each other directly, in the leaves of a tree.
@@ -188,10 +189,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """``docs`` with one row of each group: the one with the smallest doc_id,
     then the smallest text hash. All columns stay as they are."""
+    own_id, kept_hash, text_hash = unused(docs, "_id", "_kept", "_hash")
     kept = (near_duplicates(docs, shingle_words, max_bits).groupBy("group")
             .agg(F.min(F.struct(F.col("doc_id").isNull().alias("n"), "doc_id", "text_hash")).alias("k"))
-            .select(F.col("k.doc_id").alias("_id"), F.col("k.text_hash").alias("_kept")))
+            .select(F.col("k.doc_id").alias(own_id), F.col("k.text_hash").alias(kept_hash)))
     columns = docs.columns
-    hashed = docs.withColumn("_hash", F.xxhash64("text"))
-    return (hashed.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_hash") == F.col("_kept")))
-            .dropDuplicates(["doc_id", "_hash"]).select(*columns))
+    hashed = docs.withColumn(text_hash, F.xxhash64("text"))
+    return (hashed.join(kept, F.col("doc_id").eqNullSafe(F.col(own_id)) & (F.col(text_hash) == F.col(kept_hash)))
+            .dropDuplicates(["doc_id", text_hash]).select(*columns))

@@ -5,8 +5,9 @@ wildcard unless its branch's share of bad pages differs from that of the other
 branches at its place by more than chance. The more branches a place has, the
 clearer the difference must be, so that identifiers do not stand out by luck.
 Below the first levels, only branches that differ are told apart, at any depth,
-and ``/**`` stands for the rest. What remains are templates such as ``/en/*``; a template is blocked when its share of good pages among labelled
-ones, smoothed towards the share that unknown hosts are given, is too low.
+and ``/**`` stands for the rest. What remains are templates such as ``/en/*``; a
+template is blocked when its share of good pages among labelled ones, smoothed
+towards the share that unknown hosts are given, is too low.
 
 Only counts per path go through the tree, so a host with most of the pages
 costs as much as its distinct paths.
@@ -23,6 +24,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.llm.tables import unused
 from orderlake.plans.workspace import shared_root
 
 #: Segments that every template spells out; deeper ones only as far as branches differ.
@@ -118,21 +120,26 @@ def path_templates(urls: DataFrame, depth: int = DEPTH) -> DataFrame:
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str], least_purity: float = 0.5,
-               prior: float = 0.8, weight: float = 2.0) -> DataFrame:
-    """``pages`` (with url) with host, path, rule, template and verdict.
+               prior: float = 0.8, weight: float = 2.0, is_bad: Column | None = None) -> DataFrame:
+    """``pages`` (with url) with host, path, rule, template and verdict, in
+    place of columns of these names.
 
+    ``is_bad`` is the pages' label: true, false, or null where nobody has
+    judged the page. Without it, words in the url stand in for labels.
     ``rules`` maps a rule to ``allow`` or ``block``. A template's purity is its
     share of good labelled pages with ``weight`` pages of purity ``prior`` added.
     """
     host, path = split_url(F.col("url"))
+    label = has_bad_word(host, path) if is_bad is None else is_bad.cast("boolean")
+    paths = path_templates(pages.select(host.alias("host"), path.alias("path"), label.alias("is_bad")))
     known = pages.drop("host", "path", "rule", "template", "verdict").withColumns({"host": host, "path": path})
-    paths = path_templates(known.select("host", "path", has_bad_word(F.col("host"), F.col("path")).alias("is_bad")))
+    learned, = unused(known, "learned")
     purity = (F.sum(F.col("labelled") - F.col("bad")) + weight * prior) / (F.sum("labelled") + weight)
     verdicts = paths.groupBy("host", "template").agg(
-        F.when(purity < least_purity, "block").otherwise("allow").alias("learned"))
-    judged = known.join(paths.join(verdicts, ["host", "template"]).select("host", "path", "template", "learned"),
+        F.when(purity < least_purity, "block").otherwise("allow").alias(learned))
+    judged = known.join(paths.join(verdicts, ["host", "template"]).select("host", "path", "template", learned),
                         ["host", "path"])
     rule = matching_rule(F.col("host"), F.col("path"), rules)
     by_rule = reduce(lambda so_far, kv: so_far.when(F.col("rule") == kv[0], kv[1]), rules.items(),
                      F.when(F.lit(False), ""))
-    return judged.withColumn("rule", rule).withColumn("verdict", F.coalesce(by_rule, "learned")).drop("learned")
+    return judged.withColumn("rule", rule).withColumn("verdict", F.coalesce(by_rule, learned)).drop(learned)

@@ -35,6 +35,30 @@ def test_quality_separates_held_out_texts(spark):
     assert docs.select(quality.quality_score(F.col("text"), untaught).alias("s")).distinct().first().s == 0.5
 
 
+def test_labels_of_bad_texts_are_never_read(spark):
+    rng = random.Random(5)
+    rows = [(k, " ".join(rng.choices(["river", "stone", "LOUD!!", "walks,"], k=40))) for k in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    good = docs.where("doc_id < 50").selectExpr("doc_id", "1 as quality")
+    both = good.union(docs.where("doc_id >= 50").selectExpr("doc_id", "0 as quality"))
+    assert np.array_equal(quality.fit_quality(docs, good)["weights"], quality.fit_quality(docs, both)["weights"])
+
+
+@pytest.mark.parametrize("share", [0.3, 0.6, 0.9])
+def test_the_prior_is_estimated_without_bad_labels(share):
+    rng = np.random.default_rng(3)
+    good, bad = rng.normal(0, 1, (9000, 4)), rng.normal(3, 1, (9000, 4))
+    unlabelled = np.where(rng.random((9000, 1)) < share, good, bad)
+    assert quality.class_prior(rng.normal(0, 1, (3000, 4)), unlabelled) == pytest.approx(share, abs=0.05)
+
+
+def test_mixing_keeps_columns_with_clashing_names(spark):
+    rows = [(k, "word " * (k % 40), f"s{k % 9}", "en", "mine", "old") for k in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, _lang string, mix_rate string")
+    kept = mixing.mix(docs).collect()
+    assert kept and all(r["_lang"] == "mine" and 0 < r.mix_rate <= 1 for r in kept)
+
+
 def test_raking_meets_the_margins():
     cells = np.array([[50., 30.], [10., 10.]]) * 1e4
     fitted = mixing.rake(cells, [np.array([.7, .3]), np.array([.5, .5])], 0.5)

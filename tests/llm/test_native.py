@@ -27,6 +27,22 @@ def test_shards_are_contiguous_balanced_and_numbered(spark, rows):
         assert all(abs(sum(r.bytes or 0 for r in got if r.shard == k) - total / 6) <= 5000 for k in range(6))
 
 
+def test_shards_keep_columns_with_clashing_names(spark):
+    table = spark.createDataFrame([(k, 10, "a", "b", "c", 99) for k in range(40)],
+                                  "_row long, _bytes long, _part string, _total string, row string, shard int")
+    got = sharding.shard_by_bytes(table, 4, "_bytes", ["_row"]).orderBy("_row").collect()
+    assert [(r._row, r._bytes, r._part, r._total, r.row, r.shard, r.slot) for r in got] == [
+        (k, 10, "a", "b", "c", k // 10, k % 10) for k in range(40)]
+
+
+def test_verdicts_follow_given_labels(spark):
+    rows = [(f"http://shop.example/{part}/{k}", part == "alpha" if k % 3 else None, "mine")
+            for part in ("alpha", "casino") for k in range(90)]
+    pages = spark.createDataFrame(rows, "url string, bad boolean, learned string")
+    got = url_templates.judge_urls(pages, {}, is_bad=F.col("bad")).collect()
+    assert len(got) == 180 and all((r.verdict == "block") == ("alpha" in r.url) and r.learned == "mine" for r in got)
+
+
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
 

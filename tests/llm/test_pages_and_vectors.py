@@ -101,6 +101,19 @@ def test_small_and_odd_tables_are_searched_whole(spark):
     assert nearest.nearest(table.where("false"), table, 4).count() == 0
 
 
+def test_blocks_of_queries_and_slices_find_the_same(spark, monkeypatch):
+    rng = np.random.default_rng(9)
+    rows = [(i, [float(x) for x in v]) for i, v in enumerate(rng.normal(size=(400, 3)))]
+    table = spark.createDataFrame(rows, "id long, vector array<double>")
+
+    def found():
+        return sorted(map(tuple, nearest.nearest(table, table.where("id % 10 = 0"), 4).collect()))
+
+    whole = found()
+    monkeypatch.setattr(nearest, "SLICE", 7)
+    assert found() == whole and len(whole) == 160
+
+
 def test_recall_and_ties_in_a_larger_table(spark):
     rng = np.random.default_rng(8)
     vectors = rng.normal(size=(3000, 48))

@@ -89,10 +89,11 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
-def test_one_row_of_each_group_stays_with_all_its_columns(spark):
+@pytest.mark.parametrize("name", ["fingerprint", "_id", "_kept", "_hash"])
+def test_one_row_of_each_group_stays_with_all_its_columns(spark, name):
     rows = [(5, "a b c d e", "x"), (3, "a b c d e", "y"), (3, "a b c d e", "y"), (None, "other words", "z"),
             (None, "other words", "z"), (9, None, None), (8, "", "q"), (3, "same id, another text", "r")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, fingerprint string")
+    docs = spark.createDataFrame(rows, f"doc_id long, text string, {name} string")
     got = sorted(map(tuple, simhash.drop_near_duplicates(docs).collect()), key=repr)
     assert got == sorted([(3, "a b c d e", "y"), (None, "other words", "z"), (8, "", "q"),
                           (3, "same id, another text", "r")], key=repr)
