@@ -34,9 +34,9 @@ def literal_walk(rows, limit):
         cursor = page[-1][0]
 
 
-def _walk(spark, rows, limit, block_ids=200_000):
+def _walk(spark, rows, limit, block_ids=200_000, fan=256):
     slim = spark.createDataFrame(rows, SLIM)
-    got = keyset_walk(slim, limit, block_ids).select(
+    got = keyset_walk(slim, limit, block_ids, fan).select(
         "walk_page", "rank", "order_id", "run_file", "entry_pos", "row_pos")
     return sorted(tuple(r) for r in got.collect())
 
@@ -50,6 +50,18 @@ def test_walk_with_repeated_ids(spark, limit, block_ids):
     assert _walk(spark, rows, limit, block_ids) == sorted(literal_walk(rows, limit))
 
 
+@pytest.mark.parametrize("limit,block_ids,fan", [(4, 3, 2), (7, 5, 3), (30, 1, 4)])
+def test_walk_over_a_tree_of_blocks(spark, limit, block_ids, fan):
+    rng = random.Random(limit)
+    rows = [(str(rng.randrange(95, 200)), f"f/{i // 50:02d}.json", i % 50, 0) for i in range(300)]
+    rows += [("150", "g/0.json", i, 0) for i in range(100)]  # one ID on far more rows than a page holds
+    assert _walk(spark, rows, limit, block_ids, fan) == sorted(literal_walk(rows, limit))
+
+
+def test_walk_over_no_orders(spark):
+    assert _walk(spark, [("", "f/a.json", 0, 0)], 3) == []
+
+
 def test_walk_ends_with_empty_page_when_exact(spark):
     rows = [(str(100 + i), "f/a.json", i, 0) for i in range(6)]
     got = _walk(spark, rows, 3)
