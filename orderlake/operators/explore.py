@@ -1,8 +1,9 @@
 """Browsing slim orders: filters, totals, facets and paging.
 
 Filters are plain predicates, so Catalyst folds unset terms away and pushes
-what it can into the scan. A display page is an ordered window with an offset
-and a limit, which Spark answers with a top-k of offset and size rows.
+what it can into the scan. A display page is found by counting the filtered
+orders of every archive, so that only the archives it lies in are read and
+sorted, however late the page.
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 from orderlake import schemas as S
 from orderlake.functions.text import strip_unicode_space
 from orderlake.operators.orders import DECODED_ORDERS_CTE, ORDER_SLIM_SQL
-from orderlake.operators.sequence import rank_small
+from orderlake.operators.sequence import number_rows, rank_small, running
+from orderlake.plans.workspace import shared_root
 
 
 def _slim_sql(columns: str) -> str:
@@ -190,7 +192,7 @@ def status_facet(slim: DataFrame) -> DataFrame:
 def page_facet(slim: DataFrame) -> DataFrame:
     """Distinct capture page numbers in ascending order."""
     pages = slim.where(F.col("page").isNotNull()).select("page").distinct()
-    return rank_small(pages, ["page"]).select("position", "page")
+    return number_rows(pages, ["page"], "position").select("position", "page")
 
 
 def page_slice(filtered: DataFrame, p: int = 1, size: int = DISPLAY_PAGE_SIZE) -> DataFrame:
@@ -198,22 +200,27 @@ def page_slice(filtered: DataFrame, p: int = 1, size: int = DISPLAY_PAGE_SIZE) -
 
     ``display_pos`` is the 1-based position in the filtered set; ``total_pages``,
     ``has_prev`` and ``has_next`` repeat on every row. p past the end gives no rows.
+    The orders are counted when this is called.
     """
     if p < 1:
         raise ValueError(f"display page must be at least 1, got {p}")
     if size < 1:
         raise ValueError(f"page size must be at least 1, got {size}")
-    first = (p - 1) * size
-    window = filtered.orderBy(*S.ARRIVAL).offset(first).limit(size)
-    rows = window.withColumn(
-        "display_pos",
-        (F.row_number().over(Window.orderBy(*S.ARRIVAL)) + F.lit(first)).cast("bigint"),
-    )
-    # The page count is a scalar subquery over the filtered rows, run once.
-    total_pages = order_totals(filtered, size).select("display_pages").scalar()
-    return rows.select(
-        "display_pos", *filtered.columns, total_pages.alias("total_pages"),
-        F.lit(p > 1).alias("has_prev"), (F.lit(p) < total_pages).alias("has_next"),
+    # Arrival order goes by archive first, so running totals over archives tell where each one's orders stand.
+    shared_root(filtered.sparkSession)
+    counts = filtered.groupBy("run_file").agg(F.count("*").alias("n")).withColumn("table", F.lit("orders")).checkpoint()
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    ends = running(counts, "table", F.col("run_file"), "n", "end")
+    total_pages, first = max(1, -(-total // size)), (p - 1) * size
+    # An archive listed here holds an order of the page, so there are at most ``size``.
+    start = F.col("end") - F.col("n")
+    archives = ends.where((F.col("end") > first) & (start < first + size)).select("run_file", start.alias("start")).collect()
+    before = min((a["start"] for a in archives), default=0)
+    rows = filtered.where(F.col("run_file").isin([a["run_file"] for a in archives])).orderBy(*S.ARRIVAL)
+    return rows.offset(first - before if archives else 0).limit(size).select(
+        (F.row_number().over(Window.orderBy(*S.ARRIVAL)) + F.lit(first)).cast("bigint").alias("display_pos"),
+        *filtered.columns, F.lit(total_pages).cast("bigint").alias("total_pages"),
+        F.lit(p > 1).alias("has_prev"), F.lit(p < total_pages).alias("has_next"),
     )
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+import re
 from decimal import Decimal
 
 import pytest
@@ -87,6 +89,25 @@ def test_facets(sample):
     assert pages == [(1, 1), (2, 2)]
 
 
+@pytest.mark.parametrize("size", [1, 7, 30])
+def test_every_page_holds_its_own_stretch_of_the_orders(spark, size):
+    rng = random.Random(size)
+    keys = [(f"a/{rng.randrange(9)}.json", k % 5, k) for k in range(60)]
+    slim = spark.createDataFrame(keys, "run_file string, entry_pos int, row_pos int")
+    want, pages = sorted(keys), -(-60 // size)
+    for p in {1, 2, pages // 2 + 1, pages, pages + 1}:
+        got = X.page_slice(slim, p, size).orderBy("display_pos").collect()
+        assert [tuple(r)[1:4] for r in got] == want[(p - 1) * size:p * size]
+        assert [r.display_pos for r in got] == list(range((p - 1) * size + 1, (p - 1) * size + 1 + len(got)))
+        assert all((r.total_pages, r.has_prev, r.has_next) == (pages, p > 1, p < pages) for r in got)
+
+
+def test_a_page_reads_its_own_archives_only(spark):
+    slim = X.page_slice(T.order_slim(spark, tables_dir("sf0.001")), 2, 30)
+    plan = slim._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PushedFilters: \[[^\]]*(In|EqualTo)\(run_file", plan)
+
+
 def test_page_slice_windows(spark):
     rows = [("f/%03d.json" % (i // 10), i % 10, 0, 1, str(1000 - i), "x", "", "", "1") for i in range(61)]
     slim = _slim(spark, rows)
