@@ -1,7 +1,7 @@
-"""Sales totals over captured orders: per product, seller and day, and an audit
-of what the products' prices stand for.
+"""Sales totals over captured orders: per product, seller, buyer and day, and an
+audit of what the products' prices stand for.
 
-Everything here is one or two aggregations with map-side partial sums, so a
+Everything but the buyers' scores is one or two aggregations with map-side partial sums, so a
 product or seller that recurs across all data collapses before the shuffle.
 """
 
@@ -15,6 +15,8 @@ from orderlake.functions.times import DEFAULT_TZ, epoch_text_to_date
 from orderlake.operators.current import CURRENT_ORDERS_UPSERT_SQL, latest_capture
 from orderlake.operators.orders import DECODED_ORDERS_CTE, ORDER_SLIM_SQL, good_orders
 from orderlake.operators.reports import ORDER_LINES_SQL
+from orderlake.operators.sequence import running
+from orderlake.plans.workspace import shared_root
 
 # The one status that the order display shows as shipped.
 SHIPPED = "WAIT_BUYER_CONFIRM_GOODS"
@@ -45,6 +47,25 @@ select case when year(local) between 1 and 9999 then cast(local as date) end as
 from timed group by 1
 """
 
+# DuckDB SQL stating what buyer_segments returns in the default zone.
+BUYER_SEGMENTS_SQL = DECODED_ORDERS_CTE + f"""
+, current_orders as ({CURRENT_ORDERS_UPSERT_SQL}), timed as (
+  select json_extract_string(g.e, '$.orderInfo.buyer.id') as buyer_id, c.paid_price,
+         case when regexp_full_match(s.created_at, '[0-9]+') and try_cast(s.created_at as bigint) <= 253402387199
+              then timezone('Asia/Shanghai', to_timestamp(try_cast(s.created_at as bigint))) end as local
+  from current_orders c join ({ORDER_SLIM_SQL}) s using (run_file, entry_pos, row_pos)
+  join good g on g.run_file = c.run_file and g.entry_pos = c.entry_pos and g.row_pos = c.row_pos
+), buyers as (
+  select buyer_id, count(*) as order_count, cast(sum(paid_price) as decimal(28,2)) as paid_total,
+         max(case when year(local) between 1 and 9999 then cast(local as date) end) as last_order_date
+  from timed where buyer_id <> '' group by buyer_id
+)
+select *, cast(1 + 5 * (rank() over (order by last_order_date nulls first) - 1) // count(*) over () as integer),
+       cast(1 + 5 * (rank() over (order by order_count) - 1) // count(*) over () as integer),
+       cast(1 + 5 * (rank() over (order by paid_total) - 1) // count(*) over () as integer)
+from buyers
+"""
+
 # DuckDB SQL stating what price_basis_audit returns.
 PRICE_BASIS_AUDIT_SQL = DECODED_ORDERS_CTE + """
 , priced as (
@@ -88,6 +109,29 @@ def daily_sales(orders: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
         F.count("*").alias("order_count"), F.sum("paid_price").cast("decimal(28,2)").alias("paid_total"))
 
 
+def buyer_segments(orders: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Orders, paid amount and latest order date per buyer ID, each rated from 1
+    to 5 by the share of buyers with a smaller value. Equal values rate alike; a
+    buyer without any readable date rates below all dates.
+
+    Each order ID counts once with its current capture. Ranks come from the
+    number of buyers per distinct value, so no task sees all buyers.
+    """
+    shared_root(orders.sparkSession)
+    current = latest_capture(orders, ["created_at", "buyer_id"]).where("buyer_id != ''")
+    buyers = current.groupBy("buyer_id").agg(
+        F.count("*").alias("order_count"), F.sum("paid_price").cast("decimal(28,2)").alias("paid_total"),
+        F.max(epoch_text_to_date(F.col("created_at"), tz)).alias("last_order_date")).checkpoint()
+    total, rated = buyers.count(), buyers
+    for value, score in (("last_order_date", "recency_score"), ("order_count", "frequency_score"),
+                         ("paid_total", "value_score")):
+        alike = buyers.groupBy(F.col(value).alias("same")).agg(F.count("*").alias("n")).withColumn("table", F.lit("buyers"))
+        below = running(alike, "table", F.col("same"), "n", "upto").select(
+            "same", F.expr(f"cast(1 + 5 * (upto - n) div {max(total, 1)} as int)").alias(score))
+        rated = rated.join(below, F.col(value).eqNullSafe(F.col("same"))).drop("same")
+    return rated
+
+
 def price_basis_audit(decoded: DataFrame) -> DataFrame:
     """Whether prices of products bought twice or more are unit prices or line
     totals, and by how much price x amount overstates the latter."""

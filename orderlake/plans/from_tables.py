@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from orderlake import schemas as S
 from orderlake.functions.times import DEFAULT_TZ
 from orderlake.operators import explore as X
+from orderlake.operators import gaps as G
 from orderlake.operators import history as H
 from orderlake.operators import logistics as L
 from orderlake.operators import orders as O
@@ -290,6 +291,15 @@ def daily_sales(spark: SparkSession, tables_dir: str, tz: str = DEFAULT_TZ) -> D
     return SA.daily_sales(O.good_orders(_decoded(spark, tables_dir)), tz)
 
 
+def buyer_segments(spark: SparkSession, tables_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    return SA.buyer_segments(O.good_orders(_decoded(spark, tables_dir)), tz).select(
+        "buyer_id", "order_count", "paid_total", "last_order_date", "recency_score", "frequency_score", "value_score")
+
+
+def capture_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return G.capture_gaps(read_captures(spark, tables_dir))
+
+
 def price_basis_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SA.price_basis_audit(_decoded(spark, tables_dir))
 

@@ -11,6 +11,7 @@ from conftest import table_rows, tables_dir
 import brute
 from orderlake.operators import pages as P
 from orderlake.operators import quality as Q
+from orderlake.operators.gaps import capture_gaps
 from orderlake.plans import from_tables as T
 from orderlake.sources import progress as PR
 from orderlake.sources import requests as RQ
@@ -175,3 +176,15 @@ def test_running_totals_cross_ranges(spark):
             seen = [n for f, j, n in rows if f == feed and j <= k and n is not None]
             want[feed, k] = plain(seen) if seen else None
         assert got == want
+
+
+def test_gaps_between_fetched_pages(spark, captures_of):
+    refused = json.dumps({"errCode": "SIG.FAIL"})
+    pages = [(0, refused), (1, refused), (3, _page(["9", "8", ""])), (4, None), (5, refused), (5, refused),
+             (7, _page([""])), (8, _page([])), (11, refused), (12, refused)]
+    captures = captures_of([("a/1.json", k, page, 405 if text == refused else 200, text)
+                            for k, (page, text) in enumerate(pages)])
+    whole = captures_of([("b/1.json", k, k + 1, 200, _page([str(k)])) for k in range(5)], feed="feed_b")
+    got = sorted(map(tuple, capture_gaps(captures.union(whole)).collect()))
+    assert got == [("feed_a", 1, 2, 1, None), ("feed_a", 4, 6, 3, "8"), ("feed_a", 9, 12, 2, "8")]
+    assert capture_gaps(captures.where("false")).count() == 0

@@ -7,7 +7,7 @@ import pytest
 
 from conftest import tables_dir
 from orderlake.operators import (
-    current, display, explore, history, logistics, orders, pages, quality, reports, sales, statuses,
+    current, display, explore, gaps, history, logistics, orders, pages, quality, reports, sales, statuses,
 )
 from orderlake.plans import from_tables as T
 from orderlake.plans import jobs
@@ -68,7 +68,9 @@ CASES = [
     ("product_sales", sales.PRODUCT_SALES_SQL),
     ("seller_totals", sales.SELLER_TOTALS_SQL),
     ("daily_sales", sales.DAILY_SALES_SQL),
+    ("buyer_segments", sales.BUYER_SEGMENTS_SQL),
     ("price_basis_audit", sales.PRICE_BASIS_AUDIT_SQL),
+    ("capture_gaps", gaps.CAPTURE_GAPS_SQL),
     ("order_status_history", history.ORDER_STATUS_HISTORY_SQL),
     ("lost_order_ids", history.LOST_ORDER_IDS_SQL),
     ("parcel_timelines", logistics.PARCEL_TIMELINES_SQL),
