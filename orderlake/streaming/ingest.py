@@ -16,9 +16,15 @@ from pyspark.sql.streaming import StreamingQuery
 from orderlake import schemas as S
 from orderlake.operators import orders as O
 from orderlake.operators import quality as Q
+from orderlake.sources.captures import where_decoded
 from orderlake.streaming.archives import read_archive_stream, run_until_caught_up
 
 
+def ingest_units(entries: DataFrame) -> DataFrame:
+    """The orders and rejects of capture entries, each decoded once."""
+    return where_decoded(O.order_units(entries), F.col("unit") != "other")
+
+
 def start_incremental_ingest(spark: SparkSession, landing_dir: str, checkpoint_dir: str,
                              output_dir: str, available_now: bool = True,
                              fmt: str = "json") -> StreamingQuery:
@@ -29,7 +35,7 @@ def start_incremental_ingest(spark: SparkSession, landing_dir: str, checkpoint_d
     ``output_dir`` see only committed files, so a batch replayed after a
     failure is written once, its rejects together with its orders.
     """
-    units = O.order_units(read_archive_stream(spark, landing_dir, fmt)).where("unit != 'other'")
+    units = ingest_units(read_archive_stream(spark, landing_dir, fmt))
     writer = (
         units.writeStream.format("parquet").partitionBy("unit")
         .option("checkpointLocation", checkpoint_dir)

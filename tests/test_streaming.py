@@ -51,6 +51,12 @@ def test_incremental_ingest_with_restarts_equals_batch(spark, scratch_dir):
     assert _same(I.ingested_rejects(spark, out), Q.quarantine_records(units))
 
 
+def test_ingest_decodes_every_element_once(spark):
+    """Leaving out what is no order must not run the decoder again."""
+    plan = I.ingest_units(read_captures(spark, FOLDER))._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("schemaOfVariant" in line for line in plan.splitlines()) == 1
+
+
 def test_ingest_of_an_empty_landing_folder_gives_typed_tables(spark, scratch_dir):
     landing, out = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "out")
     os.makedirs(landing)
