@@ -16,7 +16,9 @@ import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -52,8 +54,8 @@ def _chunker(limit: int):
         # document gets one too many, which shows in the number of bytes.
         body = b"}".join(rows) + b"}"
         quoted = re.sub(rb"\\.", b"", body, flags=re.S).split(b'"')
-        changes = [sum(part.count(b"{") + part.count(b"[") - part.count(b"}") - part.count(b"]") for part in quoted[k::2])
-                   for k in (0, 1)]
+        changes = [text.count(b"{") + text.count(b"[") - text.count(b"}") - text.count(b"]")
+                   for text in (b"".join(quoted[k::2]) for k in (0, 1))]
         return dict(zip(["source_file", "size", "block", "chunk"], place),
                     flips=(len(quoted) - 1) % 2, outside=changes[0], inside=changes[1], body=body)
 
@@ -62,15 +64,27 @@ def _chunker(limit: int):
                             ("flips", pa.int32()), ("outside", pa.int64()), ("inside", pa.int64()), ("body", pa.binary())])
         source, number, rows, length = None, 0, [], 0
         for batch in batches:
-            places = zip(*(batch.column(c).to_pylist() for c in ("source_file", "size", "block")))
-            for place, row in zip(places, batch.column("value").cast(pa.binary()).to_pylist()):
-                if rows and (place != source or length >= limit):
-                    yield pa.RecordBatch.from_pylist([summary((*source, number), rows)], schema)
-                    number, rows, length = number + 1, [], 0
+            columns = [batch.column(c) for c in ("source_file", "size", "block")]
+            values = batch.column("value").cast(pa.binary())
+            ends = np.cumsum(pc.binary_length(values).to_numpy(zero_copy_only=False).astype("int64") + 1)
+            # Rows of one block of a file stand together and are joined as a whole.
+            changed = [pc.not_equal(c[1:], c[:-1]).to_numpy(zero_copy_only=False).astype(bool) for c in columns]
+            at = 0
+            for stop in [*(np.flatnonzero(np.logical_or.reduce(changed)) + 1).tolist(), len(values)][:len(values)]:
+                place = tuple(c[at].as_py() for c in columns)
                 if place != source:
-                    source, number = place, 0
-                rows.append(row)
-                length += len(row) + 1
+                    if rows:
+                        yield pa.RecordBatch.from_pylist([summary((*source, number), rows)], schema)
+                    source, number, rows, length = place, 0, [], 0
+                while at < stop:
+                    before = int(ends[at - 1]) if at else 0
+                    upto = min(int(np.searchsorted(ends, before + limit - length)) + 1, stop)
+                    piece = pa.ListArray.from_arrays(pa.array([0, upto - at], pa.int32()), values[at:upto])
+                    rows.append(pc.binary_join(piece, b"}")[0].as_py())
+                    length, at = length + int(ends[upto - 1]) - before, upto
+                    if length >= limit:
+                        yield pa.RecordBatch.from_pylist([summary((*source, number), rows)], schema)
+                        number, rows, length = number + 1, [], 0
         if rows:
             yield pa.RecordBatch.from_pylist([summary((*source, number), rows)], schema)
 
@@ -81,23 +95,27 @@ def cut(body: bytes, in_string: bool, depth: int) -> tuple[list[bytes], int, int
     """The parts of a chunk between the array's own commas, how often an array
     opens and closes at the top level, and whether nothing else stands there."""
     parts, start, opened, closed, sound = [], 0, 0, 0, True
-    at = re.compile(rb'(?:[^"\\]|\\.)*+"?', re.S).match(body).end() if in_string else 0
-    for sign in re.compile(rb'"(?:[^"\\]|\\.)*+"?|[\[\]{},]', re.S).finditer(body, at):
-        mark = sign[0]
+    string = rb'"[^"\\]*+(?:\\.[^"\\]*+)*+"?'
+    # Inside an element only brackets count, so all between them is passed at once.
+    inner = re.compile(rb'(?:[^"\[\]{}]++|' + string + rb')*+([\[\]{}])', re.S)
+    outer = re.compile(string + rb'|([\[\]{},])', re.S)
+    at = re.compile(rb'[^"\\]*+(?:\\.[^"\\]*+)*+"?', re.S).match(body).end() if in_string else 0
+    while sign := inner.match(body, at) if depth > 1 else outer.search(body, at):
+        mark, at = sign[1], sign.end()
         if mark == b"," and depth == 1:
-            parts.append(body[start:sign.start()])
-            start = sign.end()
+            parts.append(body[start:at - 1])
+            start = at
         elif mark in (b"[", b"{"):
             if depth == 0:
-                sound = sound and mark == b"[" and not body[start:sign.start()].strip()
-                start, opened = sign.end(), opened + 1
+                sound = sound and mark == b"[" and not body[start:at - 1].strip()
+                start, opened = at, opened + 1
             depth += 1
         elif mark in (b"]", b"}"):
             depth -= 1
             if depth == 0:
-                parts.append(body[start:sign.start()])
+                parts.append(body[start:at - 1])
                 sound = sound and mark == b"]"
-                start, closed = sign.end(), closed + 1
+                start, closed = at, closed + 1
     if depth > 0:
         parts.append(body[start:])
     else:
