@@ -89,13 +89,17 @@ def order_lines(orders: DataFrame, latest: DataFrame, tz: str = DEFAULT_TZ) -> D
     """
     # A slim table's prices are doubles, exact to the cent.
     price = F.col("p.price").cast("decimal(18,2)")
+    # Only what a line shows goes through the join.
+    products = F.transform("products", lambda p: F.struct(p["product_name"], p["amount"], p["price"]))
     enriched = enrich_logistics(
-        orders.select(*S.ARRIVAL, "order_id", "created_at", "status_name", "products"), latest
+        orders.select(*S.ARRIVAL, "order_id", "created_at", "status_name", products.alias("products")), latest
     )
+    # A plain explode would make Spark infer a non-empty-list filter, move it
+    # below the decoder and decode every product twice.
     lines = enriched.select(
         *S.ARRIVAL, "order_id", "created_at", "status_name", "express_no", "company_name",
-        F.posexplode("products").alias("line_pos", "p"),
-    )
+        F.posexplode_outer("products").alias("line_pos", "p"),
+    ).where("line_pos is not null")
     return lines.select(
         *S.ARRIVAL, "line_pos", "order_id",
         epoch_text_to_local(F.col("created_at"), tz).alias("order_time"),

@@ -157,6 +157,12 @@ def test_no_python_udfs_in_decoding(spark):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
+def test_report_lines_decode_products_once(spark):
+    """Leaving out orders without products must not run the decoder again."""
+    plan = T.order_lines(spark, tables_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Filter" in line and "try_variant_get" in line]
+
+
 def test_decoding_shuffles_only_when_asked_to(spark):
     def exchanges():
         plan = T.order_slim(spark, tables_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
